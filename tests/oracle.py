@@ -49,5 +49,9 @@ def assert_matches(df, con, sql: str) -> None:
     assert df.columns == cols, (df.columns, cols)
     got = rows_of_spark(df)
     assert len(got) == len(expected), (len(got), len(expected))
-    diff = [r for r in got if r not in set(expected)][:5]
-    assert got == expected, diff
+    if got != expected:
+        want = set(expected)
+        have = set(got)
+        extra = [r for r in got if r not in want][:5]
+        missing = [r for r in expected if r not in have][:5]
+        raise AssertionError(f"unexpected rows {extra}; missing rows {missing}")
