@@ -128,28 +128,28 @@ def merge_hubs(adj: DataFrame, deg: DataFrame, placed: DataFrame) -> DataFrame:
     status = (hubs.join(deg.select(F.col("id").alias("hub"), "k"), "hub")
               .join(earlier, "hub", "left")
               .withColumn("merges", F.coalesce(F.col("earlier"), F.lit(0)) * 2 > F.col("k")))
-    # community of each hub as the rank of its founder; non-merging hubs found their own
-    resolved = status.where(~F.col("merges")).select("hub_rank", F.col("hub_rank").alias("comm_rank"))
-    resolved = cut_lineage(resolved)
-    pending = status.where(F.col("merges")).select("hub", "hub_rank")
-    pending = cut_lineage(pending)
-    while pending.count() > 0:
-        v = votes.join(pending.select("hub"), "hub", "left_semi")
-        ready_hubs = (v.join(resolved.select(F.col("hub_rank").alias("owner_rank"), F.lit(1).alias("_ok")),
-                             "owner_rank", "left")
-                      .groupBy("hub", "hub_rank").agg(F.min(F.coalesce("_ok", F.lit(0))).alias("_all")))
-        ready = ready_hubs.where(F.col("_all") == 1).select("hub", "hub_rank")
-        tallies = (v.join(ready.select("hub"), "hub", "left_semi")
-                   .join(resolved.select(F.col("hub_rank").alias("owner_rank"), "comm_rank"), "owner_rank")
+    # community of each hub as the rank of its founder: its own for non-merging hubs, null until resolved
+    table = cut_lineage(status.select(
+        "hub", "hub_rank", F.when(~F.col("merges"), F.col("hub_rank")).alias("comm_rank")))
+    votes = cut_lineage(votes)
+    while table.where(F.col("comm_rank").isNull()).count() > 0:
+        known = table.where(F.col("comm_rank").isNotNull()).select(
+            F.col("hub_rank").alias("owner_rank"), "comm_rank")
+        waiting_hubs = table.where(F.col("comm_rank").isNull()).select("hub")
+        annotated = cut_lineage(votes.join(waiting_hubs, "hub", "left_semi").join(known, "owner_rank", "left"))
+        blocked = annotated.where(F.col("comm_rank").isNull()).select("hub_rank").distinct()
+        tallies = (annotated.where(F.col("comm_rank").isNotNull())
+                   .join(blocked, "hub_rank", "left_anti")
                    .groupBy("hub_rank", "comm_rank").agg(F.sum("votes").alias("n")))
         best = tallies.groupBy("hub_rank").agg(
             F.min(F.struct((-F.col("n")).alias("neg"), F.col("comm_rank"))).alias("b")).select(
-            "hub_rank", F.col("b.comm_rank").alias("comm_rank"))
+            "hub_rank", F.col("b.comm_rank").alias("new_rank"))
         best = cut_lineage(best)
-        if best.count() == 0:
+        if best.isEmpty():
             raise RuntimeError("hub merge resolution made no progress")
-        resolved = cut_lineage(resolved.unionByName(best))
-        pending = cut_lineage(pending.join(best.select("hub_rank"), "hub_rank", "left_anti"))
+        table = cut_lineage(table.join(best, "hub_rank", "left").select(
+            "hub", "hub_rank", F.coalesce("comm_rank", "new_rank").alias("comm_rank")))
+    resolved = table.select("hub_rank", "comm_rank")
     founders = placed.where(F.col("stage") == "hub").select(
         F.col("hub_rank").alias("comm_rank"), F.col("id").alias("community"))
     comm = resolved.join(founders, "comm_rank").select("hub_rank", "community")
@@ -233,7 +233,7 @@ def assign_by_gain(adj: DataFrame, deg: DataFrame, labels: DataFrame, m: int,
         accepted = (props.join(touch.select(F.col("x").alias("v"), F.col("best").alias("bv")), "v")
                     .join(touch.select(F.col("x").alias("u"), F.col("best").alias("bu")), "u")
                     .where((F.col("prio") == F.col("bv")) & (F.col("prio") == F.col("bu"))))
-        pairs = accepted.select(F.col("v").alias("id"), F.col("v").alias("community")).unionByName(
+        pairs = accepted.select(F.col("v").alias("id"), (F.col("v") + F.lit(0)).alias("community")).unionByName(
             accepted.select(F.col("u").alias("id"), F.col("v").alias("community")))
         new = cut_lineage(joins.unionByName(pairs))
         placed = new if placed is None else placed.unionByName(new)

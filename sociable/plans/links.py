@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sociable.operators import community as cd
 from sociable.operators import evaluation as ev
 from sociable.operators import links as lk
-from sociable.operators.aggregates import adjacency
 from sociable.plans.common_sql import CIRCLE_LABELS_CTE, FRIEND_GRAPH_CTE, with_ctes
 from sociable.sources.circles import circle_labels
 from sociable.sources.friends import friend_graph
@@ -383,11 +382,3 @@ SELECT community, CAST(P AS BIGINT) AS positives, CAST(N AS BIGINT) AS negatives
        sum(pos * ((N - fp) + neg / 2.0)) / (P * N) AS auc
 FROM cum_ GROUP BY community, P, N
 """
-
-
-def weights_of(c: Community) -> DataFrame:
-    return lk.community_weights(c.members, c.inner)
-
-
-def adjacency_of(c: Community) -> DataFrame:
-    return adjacency(c.graph.edges)
