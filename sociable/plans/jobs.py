@@ -434,3 +434,10 @@ WRITE_ROC_LINES_SQL = LINK_PREDICTION_ROWS_SQL.replace(
     "SELECT community, src, dst, label, score FROM rows_", "SELECT label, score FROM rows_")
 
 GRAPH_EXPORT_JOB_SQL = with_ctes(FRIEND_GRAPH_CTE) + "SELECT id, CAST(0 AS BIGINT) AS community FROM fgv"
+
+
+def split_friend_edges_written(spark: SparkSession, data_dir: str, train_pct: int = 90, seed: int = 42) -> DataFrame:
+    """Seeded train/test split of every friend edge, written as one folder partitioned by side."""
+    split = cut_lineage(link_plans.split_friend_edges(spark, data_dir, train_pct, seed))
+    split.write.mode("overwrite").partitionBy("split").parquet(output_dir(spark, "friend_edge_split"))
+    return split

@@ -154,11 +154,11 @@ class KeyedLog:
     batch adds nothing and the batch order does not matter.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], partition_by: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.schema = schema
+        self.partition_by = list(partition_by or [])
 
     def batches(self) -> list[int]:
         return _numbered_children(self.spark, self.path, "batch=")
@@ -172,17 +172,25 @@ class KeyedLog:
         except AnalysisException:
             return None
 
-    def append(self, rows: DataFrame) -> int:
-        """Adds the new keys of ``rows``; returns the number of rows written."""
+    def append(self, rows: DataFrame, scope: list[str] | None = None) -> int:
+        """Adds the new keys of ``rows``; returns the number of rows written.
+
+        ``scope`` names partition columns that every copy of a key shares
+        (such as the event day); the lookup of stored keys is then limited
+        to the partitions the batch touches.
+        """
         fresh = rows.dropDuplicates(self.key)
         existing = self.read()
         if existing is not None:
-            fresh = fresh.join(existing.select(*self.key), self.key, "left_anti")
+            stored = existing
+            if scope:
+                stored = stored.join(rows.select(*scope).distinct(), scope, "left_semi")
+            fresh = fresh.join(stored.select(*self.key), self.key, "left_anti")
         nums = self.batches()
         target = f"{self.path}/batch={(nums[-1] if nums else 0) + 1}"
         staged = fresh.persist()
         written = staged.count()
         if written or not nums:
-            staged.write.mode("overwrite").parquet(target)
+            staged.write.mode("overwrite").partitionBy(*self.partition_by).parquet(target)
         staged.unpersist()
         return written
