@@ -238,12 +238,11 @@ def assign_by_gain(adj: DataFrame, deg: DataFrame, labels: DataFrame, m: int,
         new = cut_lineage(joins.unionByName(pairs))
         placed = new if placed is None else placed.unionByName(new)
         current = cut_lineage(current.unionByName(new))
-    leftovers = best_moves(modularity_gains(adj, deg, current, m))
-    if not leftovers.isEmpty():
-        attached = leftovers.select(F.col("v").alias("id"), "community")
-        labelled_nbr = (modularity_gains(adj, deg, current, m).where(F.col("community").isNotNull()))
-        best_lab = best_moves(labelled_nbr).select(F.col("v").alias("id"), F.col("community").alias("c2"))
-        final = attached.join(best_lab, "id", "left").select(
+    rest = cut_lineage(modularity_gains(adj, deg, current, m))
+    if not rest.isEmpty():
+        best_lab = best_moves(rest.where(F.col("community").isNotNull())).select(
+            F.col("v").alias("id"), F.col("community").alias("c2"))
+        final = rest.select(F.col("v").alias("id")).distinct().join(best_lab, "id", "left").select(
             "id", F.coalesce("c2", F.col("id")).alias("community"))
         final = cut_lineage(final)
         placed = final if placed is None else placed.unionByName(final)
@@ -293,8 +292,10 @@ def detect_communities(vertices: DataFrame, edges: DataFrame, coverage: float =
     ``edges`` hold each undirected edge once as ``src < dst`` without loops.
     Stages: hub, absorbed, greedy, leaf, none.
     """
+    vertices = cut_lineage(vertices.select("id"))
+    edges = cut_lineage(edges.select("src", "dst"))
     deg = cut_lineage(graph_degrees(vertices, edges))
-    adj = adjacency(edges.select("src", "dst"))
+    adj = cut_lineage(adjacency(edges))
     n, m = graph_size(vertices, edges)
     if m == 0:
         return vertices.select("id", F.lit(0).cast("bigint").alias("community"), F.lit("none").alias("stage"))
@@ -376,7 +377,7 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, steps: int = 5) ->
     among its neighbours, the smallest on ties; a vertex without neighbours
     keeps its own. Neighbour counts are pre-aggregated per (vertex, label).
     """
-    adj = adjacency(edges.select("src", "dst"))
+    adj = cut_lineage(adjacency(edges.select("src", "dst")))
     labels = cut_lineage(vertices.select("id", F.col("id").alias("label")))
     for _ in range(steps):
         heard = adj.join(labels.select(F.col("id").alias("nbr"), "label"), "nbr")

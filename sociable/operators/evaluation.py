@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sociable.operators.ordering import grouped_running_total
+from sociable.session import cut_lineage
 
 SCORE_DIGITS = 9
 
@@ -36,6 +37,7 @@ def score_counts(labeled: DataFrame, zero_bucket: DataFrame | None = None) -> Da
 
 
 def _cumulative(counts: DataFrame) -> DataFrame:
+    counts = cut_lineage(counts)
     totals = counts.groupBy("community").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     cum = grouped_running_total(counts, ["community"], [F.desc("threshold")], {"tp": "pos", "fp": "neg"})
     return cum.join(totals, "community").where((F.col("P") > 0) & (F.col("N") > 0))

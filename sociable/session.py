@@ -9,6 +9,7 @@ Job outputs go to ``spark.sociable.output.dir`` when it is set, otherwise to an
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for the written results of job ``name``."""
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder for the written results of job ``name``.
+
+    With ``source`` (the input folder) the results of different inputs go to
+    different sub-folders, so that persistent tables and stream progress of
+    one input are never merged with another's.
+    """
     root = _conf(spark, OUTPUT_DIR_CONF)
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/outputs"
-    return f"{root.rstrip('/')}/{name}"
+    path = f"{root.rstrip('/')}/{name}"
+    if source is not None:
+        path += "/input-" + hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -188,6 +188,9 @@ class KeyedLog:
             fresh = fresh.join(stored.select(*self.key), self.key, "left_anti")
         nums = self.batches()
         target = f"{self.path}/batch={(nums[-1] if nums else 0) + 1}"
+        if self.partition_by:
+            # each task writes a few partitions' files; a hot partition still spreads over tasks
+            fresh = fresh.repartitionByRange(_partitions(fresh), *self.partition_by, *self.key)
         staged = fresh.persist()
         written = staged.count()
         if written or not nums:

@@ -82,7 +82,7 @@ def start_trust_counts(stream: DataFrame, table: str, checkpoint: str) -> Stream
 
 def trust_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the received-counts stream over the trust events until it is caught up; returns the table."""
-    out = output_dir(spark, "trust_stream_counts")
+    out = output_dir(spark, "trust_stream_counts", data_dir)
     query = start_trust_counts(read_trust_stream(spark, data_dir, "trust_events.parquet"), f"{out}/table", f"{out}/_checkpoint")
     query.processAllAvailable()
     query.stop()
@@ -155,7 +155,7 @@ def start_daily_activity(stream: DataFrame, tables: DailyTables, checkpoint: str
 
 def daily_trust_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the daily-totals stream over the trust events until it is caught up; returns the table."""
-    out = output_dir(spark, "daily_trust_activity")
+    out = output_dir(spark, "daily_trust_activity", data_dir)
     tables = DailyTables(f"{out}/events", f"{out}/days")
     query = start_daily_activity(read_trust_stream(spark, data_dir, "trust_events.parquet"), tables, f"{out}/_checkpoint")
     query.processAllAvailable()
