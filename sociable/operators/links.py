@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from sociable.functions.columns import md5_bucket
 from sociable.operators.aggregates import adjacency, degrees
+from sociable.operators.ordering import global_rank
+from sociable.session import cut_lineage
 
 DEFAULT_BLOCK = 2048
 SCORE_DIGITS = 9
@@ -211,8 +213,8 @@ def recommend_concat(members: DataFrame, edges: DataFrame, inner: DataFrame, k:
     therefore joins only that many ranked rows, via an equi-join on
     ``(community, position)``, instead of every member of its community.
     """
-    weights = community_weights(members, inner)
-    sums = neighbour_weight_sums(members, inner, weights)
+    weights = cut_lineage(community_weights(members, inner))
+    sums = cut_lineage(neighbour_weight_sums(members, inner, weights))
     internal_deg = weights.select("id", "degree")
     ranked = _rank_within_community(sums)
     users = sums.join(internal_deg, "id").select(
@@ -234,8 +236,6 @@ def _rank_within_community(sums: DataFrame) -> DataFrame:
     Uses a range-partitioned global numbering and subtracts each community's
     first position, so a very large community is numbered by many tasks.
     """
-    from sociable.operators.ordering import global_rank
-
     ranked = global_rank(sums, [F.asc("community"), F.desc(F.round("s", SCORE_DIGITS)), F.asc("id")], "_g")
     first = ranked.groupBy("community").agg(F.min("_g").alias("_first"))
     return ranked.join(first, "community").withColumn(

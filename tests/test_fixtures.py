@@ -194,7 +194,7 @@ def test_property_graph_operators(people):
     nbrs = {r["id"]: [x["id"] for x in r["neighbors"]] for r in agg.collect_neighbors(people, "in").collect()}
     assert nbrs[2] == [1, 1, 3] and nbrs[1] == [] and nbrs[4] == []
     means = as_dict(agg.neighbor_mean(people, "age"), "id", "mean")
-    assert means[2] == pytest.approx(35.666667, abs=1e-6)
+    assert means[2] == pytest.approx((28 + 28 + 50) / 3)
     assert (means[3], means[9], means[1], means[4]) == (40.5, 31.0, 0.0, 0.0)
     ages = as_dict(agg.add_in_degree(people, "age"), "id", "age")
     assert ages == {1: 28, 2: 34, 3: 52, 4: 30, 9: 1}

@@ -88,3 +88,25 @@ def test_trust_merge_replay_adds_nothing(spark, tmp_path):
     again = jobs.merge_trust_events(df, table).count()
     assert first == again == 2
     assert spark.read.parquet(table + "_quarantine/*").count() == 1
+
+
+def test_text_edge_and_vertex_readers(spark, tmp_path):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from sociable.sources.text import read_edges, read_vertices
+
+    edges_file = tmp_path / "edges.txt"
+    edges_file.write_text("# comment\n1 2\n3 4 7 extra\n\n5\t6\n")
+    got = sorted(tuple(r) for r in read_edges(spark, str(edges_file), sep="[ \t]+", comment="#").collect())
+    assert got == [(1, 2, 1), (3, 4, 1), (5, 6, 1)]
+    with_attr = read_edges(spark, str(edges_file), sep="[ \t]+", attr_type="int", comment="#", on_error="drop")
+    assert sorted(tuple(r) for r in with_attr.collect()) == [(1, 2, None), (3, 4, 7), (5, 6, None)]
+    users = tmp_path / "users.txt"
+    users.write_text("1,ann,28\n2,bo,31\n")
+    v = read_vertices(spark, str(users), "id bigint, name string, age int", sep=",")
+    assert sorted(tuple(r) for r in v.collect()) == [(1, "ann", 28), (2, "bo", 31)]
+    bad = tmp_path / "bad.txt"
+    bad.write_text("1 2\nx y\n")
+    with pytest.raises(PySparkException):
+        read_edges(spark, str(bad)).collect()
