@@ -204,10 +204,57 @@ def best_moves(gains: DataFrame) -> DataFrame:
     return best.select("v", "kv", F.col("b.u").alias("u"), F.col("b.community").alias("community"))
 
 
+def _apply_moves(moves: DataFrame) -> DataFrame:
+    """New ``(id, community)`` rows from best moves: joins, and pairs founding ``{v, u}``."""
+    joins = moves.where(F.col("community").isNotNull()).select(F.col("v").alias("id"), "community")
+    pairs = moves.where(F.col("community").isNull())
+    founded = pairs.select(F.col("v").alias("id"), (F.col("v") + F.lit(0)).alias("community")).unionByName(
+        pairs.select(F.col("u").alias("id"), F.col("v").alias("community")))
+    return joins.unionByName(founded)
+
+
+def assign_in_visit_order(adj: DataFrame, deg: DataFrame, labels: DataFrame, m: int) -> DataFrame:
+    """Phase 2 with exactly the result of visiting vertices one at a time in visit order.
+
+    Deterministic reservation: a pending vertex reads and may write only its
+    footprint, itself plus its unlabelled neighbours. In each round every
+    unlabelled vertex is reserved by the first pending vertex (degree
+    descending, id ascending) whose footprint holds it, and a pending vertex
+    acts when it holds all of its own footprint. Acting vertices cannot affect
+    one another or any earlier pending vertex, so applying their moves together
+    equals the sequential order. The first pending vertex always acts; the
+    number of rounds is at most the number of pending vertices.
+    """
+    current = cut_lineage(labels.select("id", "community"))
+    placed = None
+    while True:
+        gains = cut_lineage(modularity_gains(adj, deg, current, m))
+        if gains.isEmpty():
+            break
+        prio = F.struct((-F.col("kv")).alias("nk"), F.col("v").alias("vid"))
+        mine = gains.select("v", prio.alias("prio")).distinct()
+        foot = mine.select("v", F.col("v").alias("x"), "prio").unionByName(
+            gains.where(F.col("community").isNull()).select("v", F.col("u").alias("x"), prio.alias("prio")))
+        owner = foot.groupBy("x").agg(F.min("prio").alias("owner"))
+        acting = (foot.join(owner, "x").groupBy("v", "prio")
+                  .agg(F.min((F.col("owner") == F.col("prio")).cast("int")).alias("free"))
+                  .where(F.col("free") == 1).select("v"))
+        moves = best_moves(gains.join(acting, "v", "left_semi"))
+        new = cut_lineage(_apply_moves(moves))
+        placed = new if placed is None else placed.unionByName(new)
+        current = cut_lineage(current.unionByName(new))
+    if placed is None:
+        return labels.select("id", "community", F.lit("greedy").alias("stage")).limit(0)
+    return placed.select("id", "community", F.lit("greedy").alias("stage"))
+
+
 def assign_by_gain(adj: DataFrame, deg: DataFrame, labels: DataFrame, m: int,
-                   max_rounds: int = 8) -> DataFrame:
+                   max_rounds: int = 8, schedule: str = "synchronous") -> DataFrame:
     """Phase 2 in synchronous rounds: ``(id, community, stage)`` of the vertices it places.
 
+    ``schedule='ordered'`` gives the exact one-at-a-time result instead, see
+    :func:`assign_in_visit_order`; it can need many more rounds.
+
     In each round every pending vertex picks its best move from the labels at
     the start of the round. Joins to existing communities all apply. A pair
     proposal ``v -> u`` founds the community ``{v, u}`` (named after ``v``)
@@ -218,6 +265,10 @@ def assign_by_gain(adj: DataFrame, deg: DataFrame, labels: DataFrame, m: int,
     vertices join their best labelled neighbour's community, or found their
     own. Labels are checkpointed every round.
     """
+    if schedule == "ordered":
+        return assign_in_visit_order(adj, deg, labels, m)
+    if schedule != "synchronous":
+        raise ValueError(f"unknown schedule {schedule!r}")
     current = cut_lineage(labels.select("id", "community"))
     placed = None
     for _ in range(max_rounds):
@@ -286,7 +337,7 @@ def renumber(labels: DataFrame, deg: DataFrame) -> DataFrame:
 
 
 def detect_communities(vertices: DataFrame, edges: DataFrame, coverage: float = 0.8,
-                       max_rounds: int = 8) -> DataFrame:
+                       max_rounds: int = 8, schedule: str = "synchronous") -> DataFrame:
     """``(id, community, stage)`` for every vertex; community 0 means unassigned.
 
     ``edges`` hold each undirected edge once as ``src < dst`` without loops.
@@ -300,7 +351,7 @@ def detect_communities(vertices: DataFrame, edges: DataFrame, coverage: float =
     if m == 0:
         return vertices.select("id", F.lit(0).cast("bigint").alias("community"), F.lit("none").alias("stage"))
     seeded = cut_lineage(seed_hubs(adj, deg, n, m, coverage))
-    greedy = assign_by_gain(adj, deg, seeded.select("id", "community"), m, max_rounds)
+    greedy = assign_by_gain(adj, deg, seeded.select("id", "community"), m, max_rounds, schedule)
     labels = seeded.unionByName(greedy)
     labelled = attach_leaves(vertices, adj, deg, labels)
     return renumber(cut_lineage(labelled), deg)

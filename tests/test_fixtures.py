@@ -203,3 +203,61 @@ def test_property_graph_operators(people):
     assert sorted((r["src"], r["dst"]) for r in older.edges.collect()) == [(2, 3), (3, 2), (3, 3)]
     twice = gr.reverse(gr.reverse(people)).edges
     assert sorted(twice.collect()) == sorted(people.edges.collect())
+
+
+def sequential_greedy(edges, labels=None):
+    """Test model: visit vertices one at a time (degree descending, id ascending)."""
+    adj = {}
+    for a, b in edges:
+        adj.setdefault(a, set()).add(b)
+        adj.setdefault(b, set()).add(a)
+    m = len(edges)
+    k = {v: len(n) for v, n in adj.items()}
+    lab = dict(labels or {})
+    for v in sorted(adj, key=lambda x: (-k[x], x)):
+        if v in lab or k[v] <= 1:
+            continue
+        best = None
+        for u in adj[v]:
+            c = lab.get(u)
+            e = 1 if c is None else sum(1 for w in adj[v] if lab.get(w) == c)
+            gain = 2 * m * e - k[u] * k[v]
+            key = (-gain, c is None, c if c is not None else 0, u)
+            if best is None or key < best[0]:
+                best = (key, u, c)
+        _, u, c = best
+        if c is None:
+            lab[v] = v
+            lab[u] = v
+        else:
+            lab[v] = c
+    return lab
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_ordered_schedule_matches_sequential_model(spark, seed):
+    import itertools
+    import random
+
+    rnd = random.Random(seed)
+    edges = [(a, b) for a, b in itertools.combinations(range(30), 2) if rnd.random() < 0.12]
+    e = spark.createDataFrame(edges, "src bigint, dst bigint")
+    v = gr.endpoint_ids(e)
+    deg = cd.graph_degrees(v, e)
+    empty = spark.createDataFrame([], "id bigint, community bigint")
+    got = {r["id"]: r["community"] for r in
+           cd.assign_by_gain(adjacency(e), deg, empty, len(edges), schedule="ordered").collect()}
+    assert got == sequential_greedy(edges)
+
+
+def test_small_graph_ordered_partition(spark, small):
+    vertices, edges, _ = small
+    deg = cd.graph_degrees(vertices, edges)
+    seeded = cd.seed_hubs(adjacency(edges), deg, 13, 18)
+    assert [(r["id"], r["stage"]) for r in seeded.collect()] == [(3, "hub")]
+    greedy = cd.assign_by_gain(adjacency(edges), deg, seeded.select("id", "community"), 18, schedule="ordered")
+    got = {r["id"]: r["community"] for r in seeded.unionByName(greedy).collect()}
+    groups = {}
+    for vid, c in got.items():
+        groups.setdefault(c, set()).add(vid)
+    assert sorted(map(sorted, groups.values())) == [[1, 2, 4], [3, *range(5, 14)]]
