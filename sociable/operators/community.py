@@ -58,15 +58,18 @@ def graph_size(vertices: DataFrame, edges: DataFrame) -> tuple[int, int]:
 def hub_candidates(deg: DataFrame, n: int, m: int) -> DataFrame:
     """``(id, degree, rank, threshold)`` of the prefix of the degree order above ``T(i)``.
 
-    Candidates at ranks ``0..H-1`` have ``k > 5i``, so ``5H(H-1)/2 < 2m``;
-    hence only the first ``floor(sqrt(4m/5)) + 2`` vertices of the order can
-    qualify, and only those are taken (a bounded top-k, not a global sort).
+    Candidates at ranks ``0..H-1`` have ``k > 5i``, so ``5H(H-1)/2 < 2m`` and
+    ``H < max_degree / 5 + 1``; hence only the first ``min(sqrt(4m/5),
+    max_degree/5) + 2`` vertices of the order can qualify, and only those are
+    taken (a bounded top-k, not a global sort).
     """
     if n == 0 or m == 0:
         return deg.select(F.col("id"), F.col("k").alias("degree"), F.lit(0).alias("rank"),
                           F.lit(0).cast("bigint").alias("threshold")).limit(0)
     base = max(2, (2 * m) // n - 5)
-    bound = int(math.isqrt(4 * m // 5)) + 2
+    # candidate i has k > 5i: at most sqrt(4m/5) + 1 of them, and at most max_degree / 5 + 1
+    max_degree = deg.agg(F.max("k")).first()[0] or 0
+    bound = min(int(math.isqrt(4 * m // 5)) + 2, max_degree // 5 + 2)
     order = [F.desc("k"), F.asc("id")]
     head = deg.where(F.col("k") > 0).orderBy(*order).limit(bound)
     ranked = head.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))

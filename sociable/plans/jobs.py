@@ -344,18 +344,31 @@ def link_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friend_recommendation_run(lines: DataFrame, k: int = 10, coverage: float = 0.8,
-                              max_rounds: int = 8, large_only: bool = False) -> DataFrame:
-    """Detects communities, then recommends each member's ``k`` best non-friends in its community."""
+                              max_rounds: int = 8, large_only: bool = False, neighbors: str = "concat",
+                              labels: DataFrame | None = None) -> DataFrame:
+    """Recommends each member's ``k`` best non-friends in its community.
+
+    Communities are detected unless ``labels`` ``(id, community)`` are given;
+    ``large_only`` keeps only communities larger than the average size;
+    ``neighbors`` is ``concat`` (popularity-like, as the original scoring) or
+    ``common`` (shared neighbours only, better for personal recommendations).
+    """
     fg = friend_graph(lines)
     vertices = cut_lineage(fg.vertices)
     edges = cut_lineage(fg.edges)
-    labels = cut_lineage(cd.detect_communities(vertices, edges, coverage, max_rounds))
-    assigned = labels.where(F.col("community") != 0).select("id", "community")
+    if labels is None:
+        labels = cut_lineage(cd.detect_communities(vertices, edges, coverage, max_rounds))
+        labels = labels.where(F.col("community") != 0)
+    assigned = labels.select("id", "community")
     if large_only:
         large = cd.large_communities(vertices, assigned).select("community")
         assigned = assigned.join(large, "community", "left_semi")
     c = labelled_graph(fg.__class__(vertices, edges), assigned)
-    return lk.recommend_concat(c.members, edges, c.inner, k)
+    if neighbors == "concat":
+        return lk.recommend_concat(c.members, edges, c.inner, k)
+    if neighbors == "common":
+        return lk.recommend_common(c.inner, lk.community_weights(c.members, c.inner), edges, k)
+    raise ValueError(f"unknown neighbors {neighbors!r}")
 
 
 def friend_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
