@@ -21,6 +21,7 @@ from sociable.sources.circles import circle_labels
 from sociable.sources.friends import friend_graph
 from sociable.sources.tables import read_table
 from sociable.operators.graph import Graph
+from sociable.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -226,7 +227,7 @@ def held_out_scores(c: Community, train_pct: int = 90, seed: int = 42) -> HeldOu
     (same-label pair that is not a training edge) with a positive raw score;
     scores are divided by the community's best, and label 1 marks test edges.
     """
-    split = lk.split_edges(c.inner, train_pct, seed)
+    split = cut_lineage(lk.split_edges(c.inner, train_pct, seed))
     train = split.where(F.col("split") == "train").select("community", "src", "dst")
     test = split.where(F.col("split") == "test").select("community", "src", "dst")
     weights = lk.community_weights(c.members, train)
@@ -338,7 +339,7 @@ def common_auc(c: Community, train_pct: int = 90, seed: int = 42) -> DataFrame:
     bucket is counted: candidates are the ``s (s - 1) / 2`` same-label pairs
     minus the training edges, and positives are the test edges.
     """
-    split = lk.split_edges(c.inner, train_pct, seed)
+    split = cut_lineage(lk.split_edges(c.inner, train_pct, seed))
     train = split.where(F.col("split") == "train").select("community", "src", "dst")
     test = split.where(F.col("split") == "test").select("community", "src", "dst")
     weights = lk.community_weights(c.members, train)

@@ -267,6 +267,14 @@ def collect_trusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.collect_neighbors(_graph(spark, data_dir), "in", ("name",))
 
 
+COLLECT_TRUSTERS_SQL = with_ctes(TRUST_VERTICES_CTE) + """,
+nb_ AS (SELECT te.dst AS id,
+               list({'id': te.src, 'name': s.name} ORDER BY te.src, s.name NULLS FIRST) AS neighbors
+        FROM te JOIN tv s ON s.id = te.src GROUP BY te.dst)
+SELECT tv.id, COALESCE(nb_.neighbors, []) AS neighbors FROM tv LEFT JOIN nb_ USING (id)
+"""
+
+
 def strongest_trust_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest weight and message count of the positive trust edges each member receives."""
     g = gr.Graph(member_vertices(spark, data_dir), _te(spark, data_dir))
