@@ -24,6 +24,7 @@ lineage with a checkpoint in the shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -35,6 +36,8 @@ from sociable.session import cut_lineage
 
 BROADCAST_ROWS = 1_000_000
 
+log = logging.getLogger("sociable.community")
+
 
 def small(df: DataFrame, bound: int) -> DataFrame:
     """Broadcast hint for a table whose row count is proven to be at most ``bound``."""
@@ -230,10 +233,12 @@ def assign_in_visit_order(adj: DataFrame, deg: DataFrame, labels: DataFrame, m:
     """
     current = cut_lineage(labels.select("id", "community"))
     placed = None
+    rounds = 0
     while True:
         gains = cut_lineage(modularity_gains(adj, deg, current, m))
         if gains.isEmpty():
             break
+        rounds += 1
         prio = F.struct((-F.col("kv")).alias("nk"), F.col("v").alias("vid"))
         mine = gains.select("v", prio.alias("prio")).distinct()
         foot = mine.select("v", F.col("v").alias("x"), "prio").unionByName(
@@ -246,6 +251,7 @@ def assign_in_visit_order(adj: DataFrame, deg: DataFrame, labels: DataFrame, m:
         new = cut_lineage(_apply_moves(moves))
         placed = new if placed is None else placed.unionByName(new)
         current = cut_lineage(current.unionByName(new))
+    log.info("ordered greedy phase: %d rounds", rounds)
     if placed is None:
         return labels.select("id", "community", F.lit("greedy").alias("stage")).limit(0)
     return placed.select("id", "community", F.lit("greedy").alias("stage"))
@@ -274,9 +280,10 @@ def assign_by_gain(adj: DataFrame, deg: DataFrame, labels: DataFrame, m: int,
         raise ValueError(f"unknown schedule {schedule!r}")
     current = cut_lineage(labels.select("id", "community"))
     placed = None
-    for _ in range(max_rounds):
+    for rounds in range(max_rounds):
         moves = cut_lineage(best_moves(modularity_gains(adj, deg, current, m)))
         if moves.isEmpty():
+            log.info("synchronous greedy phase: done after %d rounds", rounds)
             break
         joins = moves.where(F.col("community").isNotNull()).select(F.col("v").alias("id"), "community")
         props = moves.where(F.col("community").isNull()).select(

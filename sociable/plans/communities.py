@@ -20,6 +20,7 @@ from sociable.plans.common_sql import CIRCLE_LABELS_CTE, FRIEND_GRAPH_CTE, with_
 from sociable.sources.circles import circle_labels, current_circle_members
 from sociable.sources.friends import friend_graph
 from sociable.sources.tables import read_table
+from sociable.session import cut_lineage
 
 
 def _fg(spark: SparkSession, data_dir: str) -> gr.Graph:
@@ -351,3 +352,21 @@ l{i} AS (SELECT p.id, COALESCE(b.label, p.label) AS label FROM l{i-1} p LEFT JOI
 
 
 LABEL_PROPAGATION_SQL = _label_propagation_sql(5)
+
+
+def detected_community_modularity(spark: SparkSession, data_dir: str, coverage: float = 0.8,
+                                  max_rounds: int = 8) -> DataFrame:
+    """Size and modularity term of every detected community (unassigned vertices excluded).
+
+    Tracks detection quality run over run: the terms sum to the partition's
+    modularity, and small or negative terms point at communities worth merging.
+    """
+    fg = _fg(spark, data_dir)
+    vertices = cut_lineage(fg.vertices)
+    edges = cut_lineage(fg.edges)
+    labels = cut_lineage(cd.detect_communities(vertices, edges, coverage, max_rounds))
+    assigned = labels.where(F.col("community") != 0).select("id", "community")
+    deg = cd.graph_degrees(vertices, edges)
+    terms = cd.community_modularity(deg, edges, assigned, edges.count())
+    sizes = assigned.groupBy("community").agg(F.count("*").alias("size"))
+    return terms.join(sizes, "community").select("community", "size", "internal_edges", "degree_sum", "q")
