@@ -126,15 +126,21 @@ def _merge_days(tables: DailyTables):
         spark = batch.sparkSession
         stored = sinks.KeyedLog(spark, tables.events, ["event_id"], partition_by=["day"])
         existing = stored.read()
+        # the newest event time stored so far, kept as a one-row table instead of scanning all events
+        marks = sinks.Snapshots(spark, tables.events.rstrip("/") + "_newest")
+        mark = marks.read()
+        newest = mark.first()["newest"] if mark is not None else None
         fresh = batch.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).dropDuplicates(["event_id"])
-        if existing is not None:
-            newest = existing.agg(F.max("event_time")).first()[0]
-            if newest is not None:
-                horizon = F.lit(newest) - F.expr(f"INTERVAL {tables.lateness_days} DAYS")
-                fresh = fresh.where(F.col("event_time") >= horizon)
+        if newest is not None:
+            horizon = F.lit(newest) - F.expr(f"INTERVAL {tables.lateness_days} DAYS")
+            fresh = fresh.where(F.col("event_time") >= horizon)
         fresh = _with_day(fresh)
-        if stored.append(fresh, scope=["day"]) == 0 and existing is not None:
+        added = stored.append(fresh, scope=["day"])
+        if added == 0 and existing is not None:
             return
+        batch_newest = fresh.agg(F.max("event_time").alias("newest")).first()["newest"]
+        if batch_newest is not None and (newest is None or batch_newest > newest):
+            marks.commit(spark.createDataFrame([(batch_newest,)], "newest timestamp"))
         everything = stored.read()
         touched = fresh.select("day").distinct()
         recomputed = daily_totals(everything.join(touched, "day", "left_semi"))
