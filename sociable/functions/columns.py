@@ -54,3 +54,14 @@ def xml_escape(col: Column | str) -> Column:
     for raw, escaped in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
         c = F.replace(c, F.lit(raw), F.lit(escaped))
     return c
+
+
+def utc_day(ts: str = "event_time") -> Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    day_number = F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(day_number)
+
+
+def utc_month(ts: str = "event_time") -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_day(ts), "month")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sociable.functions.columns import normalize_label
+from sociable.functions.columns import normalize_label, utc_month
 from sociable.operators import aggregates as agg
 from sociable.operators import graph as gr
 from sociable.operators import ranking
@@ -370,6 +370,41 @@ SELECT id FROM ra_ WHERE r <= (SELECT floor(count(*) * 0.05 + 0.5) FROM act_)
 """
 
 
+def trust_ranking_history(spark: SparkSession, data_dir: str, paid: int = 50,
+                          trusted_fraction: float = 0.03, leader_fraction: float = 0.05) -> DataFrame:
+    """Paid, trusted and leaderboard members of every UTC calendar month of event time.
+
+    The trust ranking is applied to each month's trust edges on their own, so
+    the result shows how the ranking moves over time. One row per member that
+    is paid or trusted in a month: ``(month, id, in_degree, rank, paid,
+    trusted, activity, leaderboard)``.
+    """
+    te = _te(spark, data_dir).withColumn("month", utc_month())
+    return ranking.ranking_by_period(te, "month", paid, trusted_fraction, leader_fraction)
+
+
+TRUST_RANKING_HISTORY_SQL = with_ctes(TRUST_EDGES_CTE) + """,
+tm_ AS (SELECT CAST(date_trunc('month', CAST(timezone('UTC', event_time) AS DATE)) AS DATE) AS month, src, dst
+        FROM te),
+pop_ AS (SELECT month, count(*) AS n FROM (SELECT month, src AS id FROM tm_ UNION SELECT month, dst FROM tm_)
+         GROUP BY month),
+ind_ AS (SELECT month, dst AS id, count(*) AS in_degree FROM tm_ GROUP BY month, dst),
+rk_ AS (SELECT month, id, in_degree,
+               row_number() OVER (PARTITION BY month ORDER BY in_degree DESC, id DESC) AS rank,
+               floor(p.n * 0.03 + 0.5) AS nt
+        FROM ind_ JOIN pop_ p USING (month)),
+kept_ AS (SELECT month, id, in_degree, rank, rank <= 50 AS paid, rank <= nt AS trusted FROM rk_
+          WHERE rank <= 50 OR rank <= nt),
+act_ AS (SELECT t.month, t.src AS id, count(*) AS activity FROM tm_ t
+         JOIN kept_ k ON k.month = t.month AND k.id = t.src AND k.trusted GROUP BY t.month, t.src),
+ra_ AS (SELECT month, id, row_number() OVER (PARTITION BY month ORDER BY activity DESC, id DESC) AS r,
+               count(*) OVER (PARTITION BY month) AS na FROM act_)
+SELECT k.month, k.id, k.in_degree, k.rank, k.paid, k.trusted, COALESCE(a.activity, 0) AS activity,
+       COALESCE(r.r <= floor(r.na * 0.05 + 0.5), false) AS leaderboard
+FROM kept_ k LEFT JOIN act_ a USING (month, id) LEFT JOIN ra_ r USING (month, id)
+"""
+
+
 # ---------------------------------------------------------------- summaries
 
 def role_trust_summary(spark: SparkSession, data_dir: str) -> DataFrame:

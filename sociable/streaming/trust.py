@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sociable.functions.columns import normalize_label
+from sociable.functions.columns import normalize_label, utc_day
 from sociable.sources import sinks
 from sociable.session import output_dir
 
@@ -111,12 +111,6 @@ def daily_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def utc_day(ts: str = "event_time"):
-    """UTC calendar date of a timestamp, independent of the session time zone."""
-    day_number = F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int")
-    return F.date_from_unix_date(day_number)
-
-
 def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", utc_day())
 

@@ -132,3 +132,53 @@ def test_label_propagation_against_brute_force(spark):
             new[x] = min(label for label, c in counts.items() if c == best)
         lab = new
     assert got == lab
+
+
+def _brute_period_ranking(edges, paid, trusted_fraction, leader_fraction):
+    out = {}
+    for period in {p for p, _, _ in edges}:
+        mine = [(s, d) for p, s, d in edges if p == period]
+        population = len({v for e in mine for v in e})
+        indeg = {}
+        for _, d in mine:
+            indeg[d] = indeg.get(d, 0) + 1
+        order = sorted(indeg, key=lambda v: (-indeg[v], -v))
+        n_trusted = int(population * trusted_fraction + 0.5)
+        rank = {v: i + 1 for i, v in enumerate(order)}
+        trusted = {v for v in order if rank[v] <= n_trusted}
+        activity = {}
+        for s, _ in mine:
+            if s in trusted:
+                activity[s] = activity.get(s, 0) + 1
+        leaders = sorted(activity, key=lambda v: (-activity[v], -v))[: int(len(activity) * leader_fraction + 0.5)]
+        for v in order:
+            if rank[v] <= paid or v in trusted:
+                out[(period, v)] = (indeg[v], rank[v], rank[v] <= paid, v in trusted,
+                                    activity.get(v, 0), v in leaders)
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_ranking_by_period_against_brute_force(spark, seed):
+    from sociable.operators.ranking import ranking_by_period
+
+    rnd = random.Random(seed)
+    # one hot period holds most edges; in-degree ties are frequent
+    edges = [(rnd.choice([1, 1, 1, 2, 3]), rnd.randrange(30), rnd.randrange(12)) for _ in range(400)]
+    df = spark.createDataFrame(edges, "period int, src bigint, dst bigint")
+    got = {(r["period"], r["id"]): (r["in_degree"], r["rank"], r["paid"], r["trusted"], r["activity"],
+                                    r["leaderboard"])
+           for r in ranking_by_period(df, "period", paid=4, trusted_fraction=0.2, leader_fraction=0.5).collect()}
+    assert got == _brute_period_ranking(edges, 4, 0.2, 0.5)
+
+
+def test_utc_month_at_midnight_boundary(spark):
+    import datetime as dt
+
+    from sociable.functions.columns import utc_month
+
+    utc = dt.timezone.utc
+    rows = [(dt.datetime(2025, 1, 31, 23, 59, 59, tzinfo=utc),), (dt.datetime(2025, 2, 1, 0, 0, 0, tzinfo=utc),)]
+    df = spark.createDataFrame(rows, "event_time timestamp")
+    got = [r[0] for r in df.select(utc_month()).collect()]
+    assert got == [dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
