@@ -379,6 +379,19 @@ def friend_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def recommend_friends_detected(spark: SparkSession, data_dir: str, k: int = 10, coverage: float = 0.8,
+                               max_rounds: int = 8) -> DataFrame:
+    """Ten best non-friends per member of a large detected community, by concat NDCC.
+
+    Communities come from detection over the whole friend graph; only those
+    larger than the average community size (unassigned vertices counted in the
+    average) are kept, as the community export does, so members of small,
+    loosely knit groups get no suggestions instead of weak ones.
+    """
+    return friend_recommendation_run(read_table(spark, data_dir, "friend_lines"), k, coverage, max_rounds,
+                                     large_only=True)
+
+
 def detection_summary(labels: DataFrame) -> DataFrame:
     """Vertices per stage of a detection run."""
     return labels.groupBy("stage").agg(F.count("*").alias("vertices"))

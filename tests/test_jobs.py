@@ -7,6 +7,7 @@ import xml.etree.ElementTree as ET
 
 from pyspark.sql import functions as F
 
+from sociable.operators import community as cd
 from sociable.plans import jobs
 from sociable.sources.friends import friend_graph
 from tests.conftest import data_root
@@ -56,3 +57,20 @@ def test_graph_export_keeps_loop_only_vertices(spark, tmp_path):
     edges = list(root.iter("{http://www.gexf.net/1.2draft}edge"))
     assert all(e.get("source") != e.get("target") for e in edges)
     assert len(list(root.iter("{http://www.gexf.net/1.2draft}node"))) == vertices.count()
+
+
+def test_large_only_recommendations_are_the_large_communities_share(spark):
+    fg = friend_graph(lines_of(spark))
+    labels = cd.detect_communities(fg.vertices, fg.edges).where(F.col("community") != 0).select("id", "community")
+    labels = spark.createDataFrame(labels.collect(), labels.schema)
+    large = cd.large_communities(fg.vertices, labels).select("community")
+    everything = jobs.friend_recommendation_run(lines_of(spark), k=3, labels=labels)
+    restricted = jobs.friend_recommendation_run(lines_of(spark), k=3, labels=labels, large_only=True)
+    want = everything.join(large, "community", "left_semi").select(*restricted.columns)
+
+    def rows(df):
+        # sums taken in a different order may differ in the last bit
+        return sorted(df.withColumn("score", F.round("score", 9)).collect())
+
+    assert rows(restricted) == rows(want)
+    assert restricted.join(large, "community", "left_anti").count() == 0
