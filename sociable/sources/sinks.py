@@ -2,8 +2,9 @@
 
 Every writer replaces its target folder (overwrite mode), so a rerun never
 duplicates output. Keyed tables that must survive across runs are stored
-as append-only batch folders (see :class:`KeyedLog`) or as numbered
-snapshots (see :class:`Snapshots`).
+as append-only batch folders (see :class:`KeyedLog`), as numbered
+snapshots (see :class:`Snapshots`) or as change sets with periodic compaction
+(see :class:`LatestRows`).
 """
 
 from __future__ import annotations
@@ -147,6 +148,54 @@ class Snapshots:
         return self.spark.read.parquet(target)
 
 
+class LatestRows:
+    """A table of the newest row of each key, written as change sets with periodic compaction.
+
+    ``commit(changes, n)`` writes only the changed rows, as ``<path>/batch=n``;
+    every ``compact_every``-th commit also writes the whole current table once
+    as ``<path>/base=n``. A read takes the newest complete base and the change
+    sets after it and keeps each key's row from the highest number. The write
+    per commit is therefore the size of the change plus an amortised share of
+    one full rewrite, not a full rewrite each time. Committing the same ``n``
+    again rewrites the same folder, so a retried micro-batch is harmless.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], compact_every: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.compact_every = max(1, compact_every)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current rows; with ``before``, only bases numbered below it are used."""
+        bases = [n for n in _numbered_children(self.spark, self.path, "base=") if before is None or n < before]
+        base = bases[-1] if bases else None
+        later = [n for n in _numbered_children(self.spark, self.path, "batch=") if base is None or n > base]
+        if before is not None:
+            later = [n for n in later if n <= before]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.path}/base={base}").withColumn("_seq", F.lit(base)))
+        for n in later:
+            parts.append(self.spark.read.parquet(f"{self.path}/batch={n}").withColumn("_seq", F.lit(n)))
+        if not parts:
+            return None
+        if len(parts) == 1 and base is not None:
+            return parts[0].drop("_seq")
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        values = [c for c in rows.columns if c not in self.key and c != "_seq"]
+        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col("_seq")).alias("_row"))
+        return newest.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def commit(self, changes: DataFrame, number: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
+        if number % self.compact_every == 0:
+            current = self.read(before=number)
+            current.write.mode("overwrite").parquet(f"{self.path}/base={number}")
+
+
 class KeyedLog:
     """An append-only table of rows unique on ``key``, stored as ``<path>/batch=N`` folders.
 

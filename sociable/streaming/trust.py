@@ -3,8 +3,8 @@
 * :func:`start_trust_counts` keeps per-member received trust counts current.
   Events are deduplicated by event_id in the stream's state store for the
   whole stream (however far apart copies arrive), counted per dst with a
-  streaming aggregation in update mode, and every micro-batch's updated rows
-  are merged into a snapshot table keyed by member.
+  streaming aggregation in update mode, and every micro-batch writes only
+  the members it changed; the table is compacted every few batches.
 * :func:`start_daily_activity` keeps daily totals by event day. Each
   micro-batch adds its new events to a day-partitioned event table (keys
   already stored are skipped), recomputes only the days it touched, and
@@ -58,25 +58,30 @@ def received_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def _merge_counts(table: str):
+def counts_table(spark: SparkSession, table: str, compact_every: int = 16) -> sinks.LatestRows:
+    """The per-member counts table written by :func:`start_trust_counts`."""
+    return sinks.LatestRows(spark, table, ["member_id"], compact_every)
+
+
+def _merge_counts(table: str, compact_every: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        snaps = sinks.Snapshots(batch.sparkSession, table)
-        current = snaps.read()
-        updates = batch.select(*COUNT_COLUMNS)
-        merged = updates if current is None else current.join(
-            updates.select("member_id"), "member_id", "left_anti").unionByName(updates)
-        snaps.commit(merged)
+        # update mode emits the new totals of the members touched by this batch only
+        counts_table(batch.sparkSession, table, compact_every).commit(batch.select(*COUNT_COLUMNS), batch_id)
     return merge
 
 
-def start_trust_counts(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Starts the query that keeps ``table`` (snapshots keyed by member) current."""
+def start_trust_counts(stream: DataFrame, table: str, checkpoint: str, compact_every: int = 16) -> StreamingQuery:
+    """Starts the query that keeps ``table`` (newest totals per member) current.
+
+    Every ``compact_every``-th micro-batch also rewrites the whole table once;
+    the others write only the members whose totals changed.
+    """
     kept = stream.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     unique = kept.dropDuplicates(["event_id"])
     counts = received_counts(unique)
     return (counts.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_merge_counts(table))
+            .foreachBatch(_merge_counts(table, compact_every))
             .start())
 
 
@@ -86,7 +91,7 @@ def trust_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_trust_counts(read_trust_stream(spark, data_dir, "trust_events.parquet"), f"{out}/table", f"{out}/_checkpoint")
     query.processAllAvailable()
     query.stop()
-    return sinks.Snapshots(spark, f"{out}/table").read()
+    return counts_table(spark, f"{out}/table").read()
 
 
 # ---------------------------------------------------------------- daily totals

@@ -110,3 +110,23 @@ def test_text_edge_and_vertex_readers(spark, tmp_path):
     bad.write_text("1 2\nx y\n")
     with pytest.raises(PySparkException):
         read_edges(spark, str(bad)).collect()
+
+
+def test_latest_rows_keep_the_newest_row_of_each_key(spark, tmp_path):
+    import random
+
+    from sociable.sources.sinks import LatestRows
+
+    rnd = random.Random(3)
+    table = LatestRows(spark, str(tmp_path / "latest"), ["k"], compact_every=3)
+    want = {}
+    for n in range(8):
+        rows = {rnd.randrange(12): (rnd.choice([None, rnd.randrange(100)]), f"v{n}") for _ in range(6)}
+        df = spark.createDataFrame([(k, a, b) for k, (a, b) in rows.items()], "k bigint, a bigint, b string")
+        table.commit(df, n)
+        if n == 4:
+            table.commit(df, n)  # a retried commit writes the same change set again
+        want.update(rows)
+        got = {r["k"]: (r["a"], r["b"]) for r in table.read().collect()}
+        assert got == want
+    assert table.read().columns == ["k", "a", "b"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sociable.streaming import friends as friend_stream
@@ -47,23 +48,22 @@ def test_friend_ingest_restart(spark, tmp_path):
     assert got.exceptAll(want).count() == 0
 
 
-def test_trust_counts_across_batches(spark, tmp_path):
+@pytest.mark.parametrize("parts,compact_every", [(2, 16), (5, 2)])
+def test_trust_counts_across_batches(spark, tmp_path, parts, compact_every):
     src = tmp_path / "in"
-    split_into_files(spark, "trust_events", str(src), 2)
+    split_into_files(spark, "trust_events", str(src), parts)
     landing = tmp_path / "landing"
     os.makedirs(landing)
-    for part in ("part0", "part1"):
+    for part in (f"part{i}" for i in range(parts)):
         for f in os.listdir(src / part):
             if f.endswith(".parquet"):
                 os.link(src / part / f, landing / f"{part}-{f}")
     table = str(tmp_path / "counts")
     q = trust_stream.start_trust_counts(trust_stream.read_trust_stream(spark, str(landing)), table,
-                                        str(tmp_path / "ckpt"))
+                                        str(tmp_path / "ckpt"), compact_every)
     q.processAllAvailable()
     q.stop()
-    from sociable.sources import sinks
-
-    got = sinks.Snapshots(spark, table).read()
+    got = trust_stream.counts_table(spark, table).read()
     te = trust_edges(spark.read.parquet(os.path.join(data_root(), "odd", "trust_events.parquet")))
     want = trust_stream.received_counts(te)
     assert got.count() == want.count()
