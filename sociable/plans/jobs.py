@@ -211,14 +211,9 @@ def community_files(c: Community, large: DataFrame) -> tuple[DataFrame, DataFram
     return vertex_lines, edge_lines
 
 
-def _circle_community(spark: SparkSession, data_dir: str) -> Community:
-    fg = friend_graph(read_table(spark, data_dir, "friend_lines"))
-    return labelled_graph(fg, circle_labels(read_table(spark, data_dir, "circle_members")))
-
-
 def write_community_vertex_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """'id k t' lines of every large circle community's members, one folder per community."""
-    c = _circle_community(spark, data_dir)
+    c = link_plans.circle_community(spark, data_dir)
     large = cd.large_communities(c.graph.vertices, c.members)
     vertex_lines, _ = community_files(c, large)
     vertex_lines = cut_lineage(vertex_lines)
@@ -228,7 +223,7 @@ def write_community_vertex_files(spark: SparkSession, data_dir: str) -> DataFram
 
 def write_community_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """'u v 1' lines of every large circle community's internal friendships, one folder per community."""
-    c = _circle_community(spark, data_dir)
+    c = link_plans.circle_community(spark, data_dir)
     large = cd.large_communities(c.graph.vertices, c.members)
     _, edge_lines = community_files(c, large)
     edge_lines = cut_lineage(edge_lines)
@@ -338,7 +333,7 @@ def link_prediction_run(c: Community, out: str, train_pct: int = 90, seed: int =
 def link_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled, normalised candidate scores of the held-out split; AUC per community is written."""
     out = output_dir(spark, "link_prediction", data_dir)
-    rows, areas = link_prediction_run(_circle_community(spark, data_dir), out)
+    rows, areas = link_prediction_run(link_plans.circle_community(spark, data_dir), out)
     areas.write.mode("overwrite").parquet(f"{out}/auc")
     return rows
 

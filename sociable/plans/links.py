@@ -38,9 +38,16 @@ def labelled_graph(graph: Graph, labels: DataFrame) -> Community:
     return Community(graph, members, lk.internal_edges(graph.edges, labels))
 
 
-def _community(spark: SparkSession, data_dir: str) -> Community:
+def circle_community(spark: SparkSession, data_dir: str) -> Community:
+    """The circle-labelled friend graph, materialised once.
+
+    Scoring reads the graph several times across lineage cuts; without this
+    every cut would parse and deduplicate the raw lines again.
+    """
     fg = friend_graph(read_table(spark, data_dir, "friend_lines"))
-    return labelled_graph(fg, circle_labels(read_table(spark, data_dir, "circle_members")))
+    fg = Graph(cut_lineage(fg.vertices), cut_lineage(fg.edges))
+    labels = cut_lineage(circle_labels(read_table(spark, data_dir, "circle_members")))
+    return labelled_graph(fg, labels)
 
 
 # ---------------------------------------------------------------- features
@@ -120,7 +127,7 @@ _CIRCLE_SCORES = with_ctes(FRIEND_GRAPH_CTE, CIRCLE_LABELS_CTE, _INTERNAL_CTE)
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All same-community pairs (src < dst) of friend-graph vertices that are not friends."""
-    c = _community(spark, data_dir)
+    c = circle_community(spark, data_dir)
     return lk.candidate_pairs(c.members, c.graph.edges).select("community", "src", "dst")
 
 
@@ -129,7 +136,7 @@ CANDIDATE_PAIRS_SQL = _CIRCLE_SCORES + "SELECT community, src, dst FROM cand_"
 
 def ndcc_concat_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concat NDCC score S(src) + S(dst) of every candidate pair with a positive score."""
-    c = _community(spark, data_dir)
+    c = circle_community(spark, data_dir)
     return lk.concat_scores(c.members, c.graph.edges, c.inner)
 
 
@@ -138,7 +145,7 @@ NDCC_CONCAT_SCORES_SQL = _CIRCLE_SCORES + "SELECT community, src, dst, score FRO
 
 def ndcc_common_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common-neighbour NDCC score of every non-adjacent same-community pair sharing a neighbour."""
-    c = _community(spark, data_dir)
+    c = circle_community(spark, data_dir)
     weights = lk.community_weights(c.members, c.inner)
     return lk.common_neighbour_scores(c.inner, weights, c.graph.edges).select("community", "src", "dst", "score")
 
@@ -148,7 +155,7 @@ NDCC_COMMON_SCORES_SQL = _CIRCLE_SCORES + "SELECT community, src, dst, score FRO
 
 def ndcc_large_communities(spark: SparkSession, data_dir: str, min_degree: int = 9) -> DataFrame:
     """Concat scores inside large communities for pairs whose internal degrees are at least ``min_degree``."""
-    c = _community(spark, data_dir)
+    c = circle_community(spark, data_dir)
     labels = c.members
     large = cd.large_communities(c.graph.vertices, labels).select("community")
     scores = lk.concat_scores(c.members, c.graph.edges, c.inner).join(large, "community", "left_semi")
@@ -184,7 +191,7 @@ SELECT community, src, dst, score / max(score) OVER (PARTITION BY community) AS
 
 def recommend_friends(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each member's ``k`` best non-friends of its circle community by concat score."""
-    c = _community(spark, data_dir)
+    c = circle_community(spark, data_dir)
     return lk.recommend_concat(c.members, c.graph.edges, c.inner, k)
 
 
@@ -201,7 +208,7 @@ RECOMMEND_FRIENDS_SQL = _CIRCLE_SCORES + _RECOMMEND_TAIL.format(t="concat_")
 
 def recommend_friends_common(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each member's ``k`` best non-friends of its circle community by common-neighbour score."""
-    c = _community(spark, data_dir)
+    c = circle_community(spark, data_dir)
     weights = lk.community_weights(c.members, c.inner)
     return lk.recommend_common(c.inner, weights, c.graph.edges, k)
 
@@ -245,7 +252,7 @@ def held_out_scores(c: Community, train_pct: int = 90, seed: int = 42) -> HeldOu
 
 
 def _held_out(spark: SparkSession, data_dir: str) -> HeldOut:
-    return held_out_scores(_community(spark, data_dir))
+    return held_out_scores(circle_community(spark, data_dir))
 
 
 def link_prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +369,7 @@ def common_auc(c: Community, train_pct: int = 90, seed: int = 42) -> DataFrame:
 
 def link_prediction_common_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC per community of common-neighbour NDCC on the held-out split, all candidates counted."""
-    return common_auc(_community(spark, data_dir))
+    return common_auc(circle_community(spark, data_dir))
 
 
 LINK_PREDICTION_COMMON_AUC_SQL = with_ctes(FRIEND_GRAPH_CTE, CIRCLE_LABELS_CTE, _HELD_OUT_CTE) + """,
