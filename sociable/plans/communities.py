@@ -224,7 +224,9 @@ FROM fgv JOIN cl USING (id) LEFT JOIN idg_ USING (id)
 # ---------------------------------------------------------------- detection phases
 
 def _fg_parts(spark: SparkSession, data_dir: str):
+    """The friend graph materialised once, its degrees, and its vertex and edge counts."""
     fg = _fg(spark, data_dir)
+    fg = gr.Graph(cut_lineage(fg.vertices), cut_lineage(fg.edges))
     deg = cd.graph_degrees(fg.vertices, fg.edges)
     n, m = cd.graph_size(fg.vertices, fg.edges)
     return fg, deg, n, m
