@@ -142,9 +142,7 @@ SELECT community, count(DISTINCT id) AS size, list_sort(list(DISTINCT id)) AS me
 
 
 def _modularity_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    fg = _fg(spark, data_dir)
-    deg = cd.graph_degrees(fg.vertices, fg.edges)
-    m = fg.edges.count()
+    fg, deg, _, m = _fg_parts(spark, data_dir)
     return cd.community_modularity(deg, fg.edges, _cl(spark, data_dir), m)
 
 
