@@ -339,6 +339,30 @@ FROM cum_ GROUP BY community, P, N
 """
 
 
+def held_out_auc(graph: Graph, labels: DataFrame, train_pct: int = 90, seed: int = 42) -> DataFrame:
+    """``(community, size, positives, negatives, auc)`` of the held-out evaluation under any labelling."""
+    c = labelled_graph(graph, labels)
+    areas = ev.auc(held_out_scores(c, train_pct, seed).rows)
+    sizes = c.members.groupBy("community").agg(F.count("*").alias("size"))
+    return areas.join(sizes, "community").select("community", "size", "positives", "negatives", "auc")
+
+
+def detected_link_prediction_auc(spark: SparkSession, data_dir: str, coverage: float = 0.8,
+                                 max_rounds: int = 8, train_pct: int = 90, seed: int = 42) -> DataFrame:
+    """AUC of held-out concat NDCC link prediction inside each detected community.
+
+    The evaluation of :func:`auc`, with communities found by detection over the
+    whole friend graph instead of circles (unassigned vertices left out), so
+    the two groupings can be compared by how well they predict held-out
+    friendships. As in the original flow, detection sees the held-out edges.
+    """
+    fg = friend_graph(read_table(spark, data_dir, "friend_lines"))
+    fg = Graph(cut_lineage(fg.vertices), cut_lineage(fg.edges))
+    detected = cut_lineage(cd.detect_communities(fg.vertices, fg.edges, coverage, max_rounds))
+    labels = detected.where(F.col("community") != 0).select("id", "community")
+    return held_out_auc(fg, labels, train_pct, seed)
+
+
 def common_auc(c: Community, train_pct: int = 90, seed: int = 42) -> DataFrame:
     """AUC per community of common-neighbour scores over all candidates, unscored ones at 0.
 

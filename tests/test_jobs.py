@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sociable.operators import community as cd
 from sociable.plans import jobs
+from sociable.plans import links as link_plans
 from sociable.sources.friends import friend_graph
 from tests.conftest import data_root
 
@@ -74,3 +75,24 @@ def test_large_only_recommendations_are_the_large_communities_share(spark):
 
     assert rows(restricted) == rows(want)
     assert restricted.join(large, "community", "left_anti").count() == 0
+
+
+def test_held_out_auc_under_circle_labels_is_the_circle_auc(spark):
+    folder = os.path.join(data_root(), "odd")
+    c = link_plans.circle_community(spark, folder)
+    labels = c.members.select("id", "community")
+    got = link_plans.held_out_auc(c.graph, labels)
+    want = link_plans.auc(spark, folder)
+    assert sorted(got.drop("size").collect()) == sorted(want.collect())
+    sizes = {r["community"]: r["size"] for r in labels.groupBy("community").count().withColumnRenamed(
+        "count", "size").collect()}
+    assert all(r["size"] == sizes[r["community"]] for r in got.collect())
+
+
+def test_detected_link_prediction_auc_covers_detected_communities(spark):
+    folder = os.path.join(data_root(), "odd")
+    got = link_plans.detected_link_prediction_auc(spark, folder).collect()
+    fg = friend_graph(lines_of(spark))
+    detected = {r["community"] for r in cd.detect_communities(fg.vertices, fg.edges).collect() if r["community"]}
+    assert {r["community"] for r in got} <= detected
+    assert all(r["positives"] > 0 and r["negatives"] > 0 and 0.0 <= r["auc"] <= 1.0 for r in got)
