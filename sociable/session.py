@@ -4,13 +4,17 @@ On a cluster both folders must live on shared storage. The checkpoint folder is
 read from ``spark.checkpoint.dir``; only a local-mode session without that
 setting gets a fresh folder of its own, so that tests run out of the box.
 Job outputs go to ``spark.sociable.output.dir`` when it is set, otherwise to an
-``outputs`` folder beside the checkpoints.
+``outputs`` folder beside the checkpoints. Nothing already there is replaced:
+batch results go to a new folder per run, and persistent tables only add
+new numbered folders.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +60,16 @@ def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str
     return path
 
 
+def run_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A new folder, below :func:`output_dir`, for the results of one run of job ``name``.
+
+    Named by the UTC start time and a random suffix, so a rerun never writes
+    over an earlier run's results.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    return f"{output_dir(spark, name, source)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 

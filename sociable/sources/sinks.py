@@ -1,7 +1,8 @@
 """Writers for job results: text lines, partitioned folders, GEXF and keyed tables.
 
-Every writer replaces its target folder (overwrite mode), so a rerun never
-duplicates output. Keyed tables that must survive across runs are stored
+No writer replaces anything: a target folder must not exist yet (Spark's
+default save mode), so a rerun writes to a new folder and never duplicates
+or removes earlier output. Keyed tables that must survive across runs are stored
 as append-only batch folders (see :class:`KeyedLog`), as numbered
 snapshots (see :class:`Snapshots`) or as change sets with periodic compaction
 (see :class:`LatestRows`).
@@ -21,24 +22,24 @@ def _partitions(df: DataFrame) -> int:
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
-    """One text line per row of ``column``; the folder is replaced."""
-    lines.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(path)
+    """One text line per row of ``column``, in a new folder."""
+    lines.select(F.col(column).cast("string").alias("value")).write.text(path)
 
 
 def write_partitioned_lines(df: DataFrame, path: str, by: str, column: str = "line") -> None:
-    """Text lines in one sub-folder per value of ``by``; the folder is replaced.
+    """Text lines in one sub-folder per value of ``by``, in a new folder.
 
     Rows are range-partitioned on ``(by, line)`` first: each task writes few
     sub-folders, and a value holding many rows is still written by many tasks.
     """
     ranged = df.select(by, column).repartitionByRange(_partitions(df), by, column)
-    ranged.write.mode("overwrite").partitionBy(by).text(path)
+    ranged.write.partitionBy(by).text(path)
 
 
 def write_edge_shards(shards: DataFrame, path: str) -> None:
-    """Edges as 'src dst' lines in one sub-folder per shard; the folder is replaced."""
+    """Edges as 'src dst' lines in one sub-folder per shard, in a new folder."""
     ranged = shards.repartitionByRange(_partitions(shards), "shard", "src", "dst")
-    ranged.select("shard", "src", "dst").write.mode("overwrite").partitionBy("shard").option(
+    ranged.select("shard", "src", "dst").write.partitionBy("shard").option(
         "sep", " ").csv(path)
 
 
@@ -92,13 +93,13 @@ def write_gexf(rows: DataFrame, path: str) -> None:
     doc = body.unionByName(frame)
     order = ["section", "k1", "k2", "k3"]
     doc = doc.repartitionByRange(_partitions(rows), *order).sortWithinPartitions(*order)
-    doc.select("value").write.mode("overwrite").text(path)
+    doc.select("value").write.text(path)
 
 
 def write_scores(labeled: DataFrame, path: str) -> None:
-    """'label score' lines; the folder is replaced."""
+    """'label score' lines, in a new folder."""
     labeled.select(F.concat_ws(" ", F.col("label").cast("string"), F.col("score").cast("string")).alias("v")) \
-        .write.mode("overwrite").text(path)
+        .write.text(path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -107,7 +108,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
+def _numbered_children(spark: SparkSession, path: str, prefix: str, complete_only: bool = True) -> list[int]:
+    """Numbers ``N`` of the ``<prefix>N`` sub-folders; by default only those whose write completed."""
     fs, p = _hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
@@ -115,7 +117,7 @@ def _numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            done = fs.exists(status.getPath().suffix("/_SUCCESS"))
+            done = not complete_only or fs.exists(status.getPath().suffix("/_SUCCESS"))
             if done:
                 try:
                     out.append(int(name[len(prefix):]))
@@ -142,22 +144,23 @@ class Snapshots:
         return self.spark.read.parquet(f"{self.path}/snapshot={n}")
 
     def commit(self, df: DataFrame) -> DataFrame:
-        n = self.latest_number() + 1
+        n = _next_number(self.spark, self.path, ("snapshot=",))
         target = f"{self.path}/snapshot={n}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.parquet(target)
         return self.spark.read.parquet(target)
 
 
 class LatestRows:
     """A table of the newest row of each key, written as change sets with periodic compaction.
 
-    ``commit(changes, n)`` writes only the changed rows, as ``<path>/batch=n``;
+    ``commit(changes)`` writes only the changed rows, as ``<path>/batch=n``;
     every ``compact_every``-th commit also writes the whole current table once
-    as ``<path>/base=n``. A read takes the newest complete base and the change
+    as ``<path>/base=n+1``. A read takes the newest complete base and the change
     sets after it and keeps each key's row from the highest number. The write
     per commit is therefore the size of the change plus an amortised share of
-    one full rewrite, not a full rewrite each time. Committing the same ``n``
-    again rewrites the same folder, so a retried micro-batch is harmless.
+    one full rewrite, not a full rewrite each time. Commits are numbered in
+    order above every existing folder; a retried micro-batch writes the same
+    rows again under a new number, which leaves every key's newest row as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], compact_every: int = 16):
@@ -189,11 +192,12 @@ class LatestRows:
         newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col("_seq")).alias("_row"))
         return newest.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
-    def commit(self, changes: DataFrame, number: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
+    def commit(self, changes: DataFrame) -> None:
+        number = _next_number(self.spark, self.path, ("batch=", "base="))
+        changes.write.parquet(f"{self.path}/batch={number}")
         if number % self.compact_every == 0:
-            current = self.read(before=number)
-            current.write.mode("overwrite").parquet(f"{self.path}/base={number}")
+            current = self.read(before=number + 1)
+            current.write.parquet(f"{self.path}/base={number + 1}")
 
 
 class KeyedLog:
@@ -236,13 +240,19 @@ class KeyedLog:
                 stored = stored.join(rows.select(*scope).distinct(), scope, "left_semi")
             fresh = fresh.join(stored.select(*self.key), self.key, "left_anti")
         nums = self.batches()
-        target = f"{self.path}/batch={(nums[-1] if nums else 0) + 1}"
+        target = f"{self.path}/batch={_next_number(self.spark, self.path, ('batch=',))}"
         if self.partition_by:
             # each task writes a few partitions' files; a hot partition still spreads over tasks
             fresh = fresh.repartitionByRange(_partitions(fresh), *self.partition_by, *self.key)
         staged = fresh.persist()
         written = staged.count()
         if written or not nums:
-            staged.write.mode("overwrite").partitionBy(*self.partition_by).parquet(target)
+            staged.write.partitionBy(*self.partition_by).parquet(target)
         staged.unpersist()
         return written
+
+
+def _next_number(spark: SparkSession, path: str, prefixes: tuple[str, ...]) -> int:
+    """One above every numbered sub-folder, complete or left over from a failed write."""
+    taken = [n for prefix in prefixes for n in _numbered_children(spark, path, prefix, complete_only=False)]
+    return max(taken, default=0) + 1

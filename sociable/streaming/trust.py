@@ -66,7 +66,7 @@ def counts_table(spark: SparkSession, table: str, compact_every: int = 16) -> si
 def _merge_counts(table: str, compact_every: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         # update mode emits the new totals of the members touched by this batch only
-        counts_table(batch.sparkSession, table, compact_every).commit(batch.select(*COUNT_COLUMNS), batch_id)
+        counts_table(batch.sparkSession, table, compact_every).commit(batch.select(*COUNT_COLUMNS))
     return merge
 
 

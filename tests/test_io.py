@@ -123,9 +123,9 @@ def test_latest_rows_keep_the_newest_row_of_each_key(spark, tmp_path):
     for n in range(8):
         rows = {rnd.randrange(12): (rnd.choice([None, rnd.randrange(100)]), f"v{n}") for _ in range(6)}
         df = spark.createDataFrame([(k, a, b) for k, (a, b) in rows.items()], "k bigint, a bigint, b string")
-        table.commit(df, n)
+        table.commit(df)
         if n == 4:
-            table.commit(df, n)  # a retried commit writes the same change set again
+            table.commit(df)  # a retried micro-batch commits the same change set again
         want.update(rows)
         got = {r["k"]: (r["a"], r["b"]) for r in table.read().collect()}
         assert got == want
