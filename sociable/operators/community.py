@@ -419,6 +419,34 @@ def large_communities(vertices: DataFrame, labels: DataFrame) -> DataFrame:
         "community", F.col("size").cast("bigint").alias("size"), F.lit(threshold).cast("bigint").alias("threshold"))
 
 
+def label_agreement(labels: DataFrame, reference: DataFrame) -> DataFrame:
+    """How well each community of ``labels`` matches a reference labelling.
+
+    Both inputs are ``(id, community)``. For every community of ``labels``:
+    its ``size``, the reference community holding most of its members
+    (``circle``, the smaller id on ties, null when none of its members has a
+    reference label), how many of its members are in it (``circle_members``)
+    and their ``share`` of the size. Counts per (community, reference) pair are
+    aggregated map-side, so a very large community costs no single task more
+    than its number of distinct reference labels.
+    """
+    ref = reference.select("id", F.col("community").alias("_ref"))
+    joined = labels.select("id", "community").join(ref, "id", "left")
+    sizes = joined.groupBy("community").agg(F.count("*").alias("size"))
+    pairs = joined.where(F.col("_ref").isNotNull()).groupBy("community", "_ref").agg(F.count("*").alias("_n"))
+    best = pairs.groupBy("community").agg(
+        F.max(F.struct(F.col("_n"), F.negative(F.col("_ref")).alias("_neg"))).alias("_best"))
+    out = sizes.join(best, "community", "left")
+    matched = F.coalesce(F.col("_best._n"), F.lit(0)).cast("bigint")
+    return out.select(
+        "community",
+        F.col("size").cast("bigint").alias("size"),
+        F.negative(F.col("_best._neg")).alias("circle"),
+        matched.alias("circle_members"),
+        (matched / F.col("size")).alias("share"),
+    )
+
+
 def internal_degrees(vertices: DataFrame, edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(community, id, internal_degree)`` of every labelled vertex, and the internal edges."""
     from sociable.operators.links import internal_edges, labelled_vertices

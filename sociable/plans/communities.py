@@ -370,3 +370,19 @@ def detected_community_modularity(spark: SparkSession, data_dir: str, coverage:
     terms = cd.community_modularity(deg, edges, assigned, edges.count())
     sizes = assigned.groupBy("community").agg(F.count("*").alias("size"))
     return terms.join(sizes, "community").select("community", "size", "internal_edges", "degree_sum", "q")
+
+
+def detection_circle_agreement(spark: SparkSession, data_dir: str, coverage: float = 0.8,
+                               max_rounds: int = 8) -> DataFrame:
+    """For every detected community, its most common circle and the share of its members in that circle.
+
+    Judges detection against the circles members chose themselves: a share
+    near 1 means the community mirrors one circle, a low share that it joins
+    people from many circles or from none.
+    """
+    fg = _fg(spark, data_dir)
+    vertices = cut_lineage(fg.vertices)
+    edges = cut_lineage(fg.edges)
+    labels = cut_lineage(cd.detect_communities(vertices, edges, coverage, max_rounds))
+    assigned = labels.where(F.col("community") != 0).select("id", "community")
+    return cd.label_agreement(assigned, _cl(spark, data_dir))

@@ -182,3 +182,29 @@ def test_utc_month_at_midnight_boundary(spark):
     df = spark.createDataFrame(rows, "event_time timestamp")
     got = [r[0] for r in df.select(utc_month()).collect()]
     assert got == [dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
+
+
+def test_label_agreement_against_brute_force(spark):
+    from sociable.operators.community import label_agreement
+
+    rnd = random.Random(11)
+    # community 1 is large and mixed, community 4 has no reference labels, ties occur
+    labels = [(i, rnd.choice([1, 1, 1, 2, 3, 4])) for i in range(200)]
+    reference = [(i, rnd.choice([7, 8, 9])) for i, c in labels if c != 4 and rnd.random() < 0.8]
+    got = {r["community"]: (r["size"], r["circle"], r["circle_members"], round(r["share"], 9))
+           for r in label_agreement(spark.createDataFrame(labels, "id bigint, community bigint"),
+                                    spark.createDataFrame(reference, "id bigint, community bigint")).collect()}
+    ref = dict(reference)
+    want = {}
+    for c in {c for _, c in labels}:
+        members = [i for i, x in labels if x == c]
+        counts = {}
+        for i in members:
+            if i in ref:
+                counts[ref[i]] = counts.get(ref[i], 0) + 1
+        if counts:
+            top = min(counts, key=lambda r: (-counts[r], r))
+            want[c] = (len(members), top, counts[top], round(counts[top] / len(members), 9))
+        else:
+            want[c] = (len(members), None, 0, 0.0)
+    assert got == want
