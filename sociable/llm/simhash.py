@@ -122,16 +122,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
 
 
 def keep_one(docs: DataFrame, text: str = "text", shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: the first row of each group stays, with all its columns.
+    """The rows of ``docs`` without near duplicates: one row of each group stays, with all its columns.
 
-    Rows are told apart by their place in ``docs``, which must read alike each
-    time, as stored tables do; so repeated and null ids do no harm.
+    Rows are known by 128 bits of hashes of all their columns, and the smallest stays. Nothing depends on the order
+    or the place of rows, which can change when a lost executor's work is done again.
     """
-    place = F.monotonically_increasing_id()
-    rows = docs.select(F.struct("*").alias("doc"), place.alias("id"))
-    groups = near_duplicates(docs.select(place.alias("id"), F.col(text).alias("text")), shingle, max_distance)
-    first = groups.where(F.col("id") == F.col("component_id")).select("id")
-    return rows.join(first, "id", "left_semi").select("doc.*")
+    key = F.struct(F.xxhash64(*docs.columns).alias("h1"), F.xxhash64(F.lit(1), *docs.columns).alias("h2")).alias("id")
+    groups = near_duplicates(docs.select(key, F.col(text).alias("text")), shingle, max_distance)
+    first = cut_lineage(groups.where(F.col("id") == F.col("component_id")).groupBy("id").agg(F.count("*").alias("n")))
+    rows = docs.select(F.struct("*").alias("doc"), key)
+    single = rows.join(first.where("n = 1"), "id", "left_semi").select("doc.*")
+    repeated = rows.join(first.where("n > 1"), "id", "left_semi").groupBy("id").agg(F.first("doc").alias("doc"))
+    return single.unionByName(repeated.select("doc.*"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

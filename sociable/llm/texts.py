@@ -74,3 +74,11 @@ class WordCodes:
         if len(missing) + len(self.codes) > self.limit:
             self.codes = {w: self.codes[w] for w in words if w in self.codes}
         self.codes.update(zip(missing, self.encode(missing)))
+
+    def encode_all(self, words: list) -> bytes:
+        """The codes of ``words`` in a row."""
+        try:
+            return b"".join(map(self.codes.__getitem__, words))
+        except KeyError:
+            self.learn(set(words))
+            return b"".join(map(self.codes.__getitem__, words))
