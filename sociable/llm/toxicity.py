@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from sociable.llm.texts import in_fold, read_table, sample_texts
+from sociable.session import cut_lineage
 
 _WORDS = re.compile(r"\w+")
 #: Beginnings of words are terms too: a stem is known in forms not seen before.
@@ -35,6 +36,11 @@ def text_terms(text: str | None) -> np.ndarray:
     return np.unique(np.array([t for w in words for t in word_terms(w)], np.int64))
 
 
+def _summed(places: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """The sums of the rows of ``values`` by place."""
+    return np.stack([np.bincount(places, column, n) for column in values.T], axis=1)
+
+
 @dataclass
 class FactorizationMachine:
     """Weights and factors of the terms kept; ``places`` maps a term's hash to its row."""
@@ -46,60 +52,40 @@ class FactorizationMachine:
     seen: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], toxic: np.ndarray, terms: int = 3000, rank: int = 8, steps: int = 250,
-            rate: float = 0.05, decay: float = 1e-3, seed: int = 7) -> FactorizationMachine:
-        """Learns from the terms of each text and whether it is toxic, by Adam on the whole sample.
+    def fit(cls, texts: list[np.ndarray], toxic: np.ndarray, rank: int = 8, steps: int = 400, batch: int = 256,
+            rate: float = 0.02, decay: float = 0.1, seed: int = 7) -> FactorizationMachine:
+        """Learns from the terms of each text and whether it is toxic, by Adam with a falling rate, in ``steps`` batches or a few more.
 
-        Only terms whose frequency differs clearly between the classes are
-        kept, the ``terms`` clearest of them. With one class alone, every
-        score is that class.
+        With one class alone, every score is that class.
         """
         n1, n0 = int(toxic.sum()), int((~toxic).sum())
         if not n1 or not n0:
             return cls({}, 20.0 if n1 else -20.0, np.zeros(0), np.zeros((0, rank)))
-        row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        hashes, at = np.unique(np.concatenate(texts), return_inverse=True)
-        in1 = np.bincount(at, toxic[row], len(hashes))
-        total = np.bincount(at, minlength=len(hashes))
-        in0 = total - in1
-        p = (total + 1) / (n1 + n0 + 2)
-        z = (in1 / n1 - in0 / n0) / np.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))
-        best = np.argsort(-np.abs(z), kind="stable")[:terms]
-        best = best[(np.abs(z[best]) >= 2.5) & (total[best] >= 2)]
-        place = np.full(len(hashes), -1)
-        place[best] = np.arange(len(best))
-        row, at = row[place[at] >= 0], place[at][place[at] >= 0]
-        order = np.argsort(at, kind="stable")
-        row, at = row[order], at[order]
-
+        hashes = np.unique(np.concatenate(texts))
+        texts = [np.searchsorted(hashes, own) for own in texts]
         rng = np.random.default_rng(seed)
-        y, n = toxic.astype(float), len(texts)
-        share = np.where(toxic, 0.5 / n1, 0.5 / n0)  # both classes weigh the same
-        x = np.concatenate([np.zeros((len(best) + 1, 1)), rng.normal(0, 0.05, (len(best) + 1, rank))], axis=1)
+        share = np.where(toxic, 0.5 * len(texts) / n1, 0.5 * len(texts) / n0)  # both classes weigh the same
+        x = np.concatenate([np.zeros((len(hashes) + 1, 1)), rng.normal(0, 0.05, (len(hashes) + 1, rank))], axis=1)
         x[-1] = 0  # the bias, at column 0
         m, v = np.zeros_like(x), np.zeros_like(x)
-        by_row = np.argsort(row, kind="stable")
-        first = np.flatnonzero(np.r_[True, np.diff(row[by_row]) > 0]) if len(row) else np.zeros(0, int)
-        present = row[by_row][first] if len(row) else first
-        begins = np.flatnonzero(np.r_[True, np.diff(at) > 0]) if len(at) else np.zeros(0, int)
-        for step in range(1, steps + 1):
-            sums, squares = np.zeros((n, rank + 1)), np.zeros((n, rank))
-            if len(row):
-                picked = x[at[by_row]]
-                sums[present] = np.add.reduceat(picked, first)
-                squares[present] = np.add.reduceat(picked[:, 1:] ** 2, first)
+        parts = -(-len(texts) // batch)
+        batches = [own for _ in range(0, steps, parts) for own in np.array_split(rng.permutation(len(texts)), parts)]
+        for step, own in enumerate(batches, 1):
+            at = np.concatenate([texts[i] for i in own])
+            row = np.repeat(np.arange(len(own)), [len(texts[i]) for i in own])
+            picked = x[at]
+            sums = _summed(row, picked, len(own))
+            squares = _summed(row, picked[:, 1:] ** 2, len(own))
             margin = x[-1, 0] + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2 - squares).sum(axis=1)
-            error = share * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y)
-            slope = decay * x / len(x)
-            slope[-1] = 0
+            error = share[own] * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic[own]) / len(own)
+            each = np.concatenate([np.ones((len(row), 1)), sums[row, 1:] - picked[:, 1:]], axis=1) * error[row, None]
+            slope = decay * x / len(x) + _summed(at, each, len(x))
             slope[-1, 0] = error.sum()
-            if len(row):
-                each = np.concatenate([np.ones((len(row), 1)), sums[row, 1:] - x[at, 1:]], axis=1) * error[row, None]
-                slope[at[begins]] += np.add.reduceat(each, begins)
             m += 0.1 * (slope - m)
             v += 0.001 * (slope**2 - v)
-            x -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-        places = {int(h): i for i, h in enumerate(hashes[best])}
+            left = 1 - (step - 1) / len(batches)
+            x -= rate * left * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        places = {int(h): i for i, h in enumerate(hashes)}
         return cls(places, float(x[-1, 0]), x[:-1, 0].copy(), x[:-1, 1:].copy())
 
     def score(self, text: str | None) -> float:
@@ -122,18 +108,37 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
+def telling_terms(sample: DataFrame, terms: int = 3000, clearness: float = 2.5) -> list[int]:
+    """The up to ``terms`` terms of ``sample`` (``label`` 0 or 1, ``terms``) whose shares in the classes differ most clearly.
+
+    They occur in at least two texts, and the difference is at least ``clearness`` standard errors.
+    """
+    n1, n0 = sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
+    if not n1 or not n0:
+        return []
+    counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.sum("label").alias("in1"), F.sum(1 - F.col("label")).alias("in0")).where("in1 + in0 > 1")
+    p = (F.col("in1") + F.col("in0") + 1) / (n1 + n0 + 2)
+    z = F.abs(F.col("in1") / n1 - F.col("in0") / n0) / F.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))
+    best = counts.withColumn("z", z).where(F.col("z") >= clearness).orderBy(F.desc("z"), "term").limit(terms)
+    return [row["term"] for row in best.collect()]
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 4000) -> FactorizationMachine:
     """Fits the machine on ``(doc_id, text)`` with the marks ``(doc_id, toxic)`` in ``labels``.
 
     It sees about ``texts_per_class`` distinct texts of either class. Of several marks of a
     document the largest counts; null marks, ids and texts teach nothing.
     """
-    marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("label"))
     hashed = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("h"))
     terms = pandas_udf(lambda texts: texts.map(text_terms), "array<long>")
     sample = sample_texts(docs, hashed.join(marks, "doc_id").select("h", "label"), texts_per_class)
-    rows = sample.select("label", terms("text").alias("terms")).toPandas()
-    return FactorizationMachine.fit(list(rows["terms"]), rows["label"].to_numpy(int) > 0)
+    sample = cut_lineage(sample.select(F.col("label").cast("int").alias("label"), terms("text").alias("terms")))
+    telling = F.array(*map(F.lit, telling_terms(sample))).cast("array<long>")
+    rows = sample.select("label", F.array_intersect("terms", telling).alias("terms")).toPandas()
+    texts = [np.asarray(t, np.int64) for t in rows["terms"]]
+    return FactorizationMachine.fit(texts, rows["label"].to_numpy(int) > 0)
 
 
 def toxicity_of(spark: SparkSession, machine: FactorizationMachine, text: Column) -> Column:
