@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from sociable.llm.texts import in_fold, lower_words, read_table
+from sociable.llm.texts import in_fold, in_parts, lower_words, read_table
 from sociable.session import cut_lineage
 
 #: Ends a text and counts as a token; it can't be a word, since words hold no line feed.
@@ -169,7 +169,7 @@ def _averaged(docs: DataFrame, model: LogBilinear, places: dict[bytes, int], pas
         own, rest = LogBilinear(start.rows.copy(), start.noise), len(start.noise) - 1
         rng, step, tokens = np.random.default_rng(5), np.full_like(own.rows, 1e-6), 0
         for batch in batches:
-            classes = encode(batch["text"], known)[1]
+            classes = np.concatenate([encode(texts, known)[1] for texts in in_parts(batch["text"])])
             classes[classes < 0] = rest
             for _ in range(passes):
                 own.train(classes, known[END], rng, step)
@@ -221,7 +221,7 @@ def score_texts(docs: DataFrame, training: str, classes: int = 1000, rank: int =
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, tables, places, logs, seen = shared.value
         logs, seen = np.r_[logs, 0.0], np.r_[seen, False]  # the last is for words not in places
-        for texts in batches:
+        for texts in chain.from_iterable(map(in_parts, batches)):
             tokens, at = encode(texts, places)
             sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
             first = np.cumsum(sizes) - sizes

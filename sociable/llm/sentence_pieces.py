@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from sentencepiece import SentencePieceProcessor
 
-from sociable.llm.texts import WordCodes, read_table
+from sociable.llm.texts import WordCodes, in_parts, read_table
 
 SPACE = "▁"
 #: A run of spaces with the word after it; pieces don't reach from a word into the next space.
@@ -120,7 +121,7 @@ def encode_pieces(spark: SparkSession, model: bytes, text: Column) -> Column:
     @pandas_udf("ids array<int>, lossless boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(shared.value)
-        for texts in batches:
+        for texts in chain.from_iterable(map(in_parts, batches)):
             ids = [own.encode(text) for text in texts]
             yield pd.DataFrame({"ids": ids, "lossless": [own.decode(i) == (t or "") for i, t in zip(ids, texts)]})
 

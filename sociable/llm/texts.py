@@ -6,8 +6,10 @@ vertical tab, form feed and carriage return.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,13 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8").lower().split() if text else []
 
 
+def in_parts(texts: pd.Series, characters: int = 2_000_000) -> Iterator[pd.Series]:
+    """``texts`` in parts of about so many characters, one text at least, to bound what a task holds at once."""
+    filled = texts.str.len().fillna(0).cumsum().to_numpy(float) // characters
+    edges = [0, *np.flatnonzero(np.diff(filled)) + 1, len(texts)]
+    return (texts.iloc[a:b] for a, b in zip(edges, edges[1:]) if a < b)
+
+
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves ``fold`` when divided by ``folds``; false for a null id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
@@ -65,7 +74,7 @@ class WordCodes:
     it, those of the present texts stay and the others are encoded again.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 300_000):
         self.encode, self.limit, self.codes = encode, limit, {}
 
     def learn(self, words: set) -> None:

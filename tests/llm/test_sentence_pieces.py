@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from sociable.llm.sentence_pieces import PieceCodec, document_pieces, piece_model
+from sociable.llm.texts import in_parts
 from tests.llm.conftest import odd_texts, prose
 
 
@@ -44,3 +46,9 @@ def test_documents_round_trip(spark, odd_dir, odd_documents, empty_dir):
     found = document_pieces(spark, odd_dir).collect()
     assert len(found) == odd_documents.count() and all(r.lossless and r.n_pieces == len(r.ids) for r in found)
     assert document_pieces(spark, empty_dir).count() == 0
+
+
+def test_parts_hold_every_text_once():
+    texts = pd.Series([None, "a" * 50, "b" * 5, None, "c" * 5, "", "d" * 200, "e"])
+    parts = list(in_parts(texts, characters=20))
+    assert pd.concat(parts).equals(texts) and len(parts) > 3 and not list(in_parts(texts.iloc[:0].astype(object)))
