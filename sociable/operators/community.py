@@ -258,7 +258,7 @@ def assign_in_visit_order(adj: DataFrame, deg: DataFrame, labels: DataFrame, m:
 
 
 def assign_by_gain(adj: DataFrame, deg: DataFrame, labels: DataFrame, m: int,
-                   max_rounds: int = 8, schedule: str = "synchronous") -> DataFrame:
+                   schedule: str = "synchronous") -> DataFrame:
     """Phase 2 in synchronous rounds: ``(id, community, stage)`` of the vertices it places.
 
     ``schedule='ordered'`` gives the exact one-at-a-time result instead, see
@@ -268,47 +268,35 @@ def assign_by_gain(adj: DataFrame, deg: DataFrame, labels: DataFrame, m: int,
     the start of the round. Joins to existing communities all apply. A pair
     proposal ``v -> u`` founds the community ``{v, u}`` (named after ``v``)
     when ``u`` is not joining a community in the same round and the proposal
-    has the best visit-order priority (degree descending, id ascending) among
-    all proposals touching ``v`` or ``u``; the globally first proposal always
-    wins, so every round makes progress. After ``max_rounds`` the remaining
-    vertices join their best labelled neighbour's community, or found their
-    own. Labels are checkpointed every round.
+    comes first among all proposals touching ``v`` or ``u``. Their order is a
+    hash that changes every round, so that a long chain of proposals breaks up
+    in many places at once. Rounds go on until no vertex has a move left; each
+    makes progress, since its first proposal or a join always applies.
     """
     if schedule == "ordered":
         return assign_in_visit_order(adj, deg, labels, m)
     if schedule != "synchronous":
         raise ValueError(f"unknown schedule {schedule!r}")
-    current = cut_lineage(labels.select("id", "community"))
-    placed = None
-    for rounds in range(max_rounds):
+    current = labels.select("id", "community")
+    placed = current.limit(0)
+    rounds = 0
+    while True:
         moves = cut_lineage(best_moves(modularity_gains(adj, deg, current, m)))
         if moves.isEmpty():
-            log.info("synchronous greedy phase: done after %d rounds", rounds)
             break
+        rounds += 1
         joins = moves.where(F.col("community").isNotNull()).select(F.col("v").alias("id"), "community")
-        props = moves.where(F.col("community").isNull()).select(
-            "v", "u", F.struct((-F.col("kv")).alias("nk"), F.col("v").alias("id")).alias("prio"))
+        order = F.struct(F.xxhash64(F.lit(rounds), "v").alias("hash"), F.col("v").alias("id")).alias("order")
+        props = moves.where(F.col("community").isNull()).select("v", "u", order)
         props = props.join(joins.select(F.col("id").alias("u")), "u", "left_anti")
-        touch = props.select(F.explode(F.array("v", "u")).alias("x"), "prio").groupBy("x").agg(
-            F.min("prio").alias("best"))
-        accepted = (props.join(touch.select(F.col("x").alias("v"), F.col("best").alias("bv")), "v")
-                    .join(touch.select(F.col("x").alias("u"), F.col("best").alias("bu")), "u")
-                    .where((F.col("prio") == F.col("bv")) & (F.col("prio") == F.col("bu"))))
-        pairs = accepted.select(F.col("v").alias("id"), (F.col("v") + F.lit(0)).alias("community")).unionByName(
-            accepted.select(F.col("u").alias("id"), F.col("v").alias("community")))
-        new = cut_lineage(joins.unionByName(pairs))
-        placed = new if placed is None else placed.unionByName(new)
-        current = cut_lineage(current.unionByName(new))
-    rest = cut_lineage(modularity_gains(adj, deg, current, m))
-    if not rest.isEmpty():
-        best_lab = best_moves(rest.where(F.col("community").isNotNull())).select(
-            F.col("v").alias("id"), F.col("community").alias("c2"))
-        final = rest.select(F.col("v").alias("id")).distinct().join(best_lab, "id", "left").select(
-            "id", F.coalesce("c2", F.col("id")).alias("community"))
-        final = cut_lineage(final)
-        placed = final if placed is None else placed.unionByName(final)
-    if placed is None:
-        return labels.select("id", "community", F.lit("greedy").alias("stage")).limit(0)
+        first = props.select(F.explode(F.array("v", "u")).alias("x"), "order").groupBy("x").agg(F.min("order").alias("first"))
+        accepted = (props.join(first.select(F.col("x").alias("v"), F.col("first").alias("at_v")), "v")
+                    .join(first.select(F.col("x").alias("u"), F.col("first").alias("at_u")), "u")
+                    .where((F.col("order") == F.col("at_v")) & (F.col("order") == F.col("at_u"))))
+        pairs = accepted.select(F.explode(F.array("v", "u")).alias("id"), F.col("v").alias("community"))
+        placed = cut_lineage(placed.unionByName(joins).unionByName(pairs))
+        current = labels.select("id", "community").unionByName(placed)
+    log.info("synchronous greedy phase: %d rounds", rounds)
     return placed.select("id", "community", F.lit("greedy").alias("stage"))
 
 
@@ -337,17 +325,18 @@ def attach_leaves(vertices: DataFrame, adj: DataFrame, deg: DataFrame, labels: D
 
 
 def renumber(labels: DataFrame, deg: DataFrame) -> DataFrame:
-    """Community ids renumbered 1, 2, ... in the visit order of their founders; 0 stays 0."""
-    founders = labels.where(F.col("community") != 0).select(F.col("community").alias("id")).distinct()
+    """Community ids renumbered 1, 2, ... in the visit order of their founders; vertices of stage ``none`` get 0."""
+    founders = labels.where(F.col("stage") != "none").select(F.col("community").alias("id")).distinct()
     founders = founders.join(deg, "id")
     numbered = global_rank(founders, [F.desc("k"), F.asc("id")], "number")
     mapping = numbered.select(F.col("id").alias("community"), "number")
     out = labels.join(mapping, "community", "left")
-    return out.select("id", F.coalesce("number", F.lit(0)).cast("bigint").alias("community"), "stage")
+    number = F.when(F.col("stage") == "none", 0).otherwise(F.col("number"))
+    return out.select("id", number.cast("bigint").alias("community"), "stage")
 
 
 def detect_communities(vertices: DataFrame, edges: DataFrame, coverage: float = 0.8,
-                       max_rounds: int = 8, schedule: str = "synchronous") -> DataFrame:
+                       schedule: str = "synchronous") -> DataFrame:
     """``(id, community, stage)`` for every vertex; community 0 means unassigned.
 
     ``edges`` hold each undirected edge once as ``src < dst`` without loops.
@@ -361,7 +350,7 @@ def detect_communities(vertices: DataFrame, edges: DataFrame, coverage: float =
     if m == 0:
         return vertices.select("id", F.lit(0).cast("bigint").alias("community"), F.lit("none").alias("stage"))
     seeded = cut_lineage(seed_hubs(adj, deg, n, m, coverage))
-    greedy = assign_by_gain(adj, deg, seeded.select("id", "community"), m, max_rounds, schedule)
+    greedy = assign_by_gain(adj, deg, seeded.select("id", "community"), m, schedule)
     labels = seeded.unionByName(greedy)
     labelled = attach_leaves(vertices, adj, deg, labels)
     return renumber(cut_lineage(labelled), deg)

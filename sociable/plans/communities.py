@@ -301,13 +301,12 @@ JOIN fdeg ku ON ku.id = mv_.u JOIN fdeg kv ON kv.id = mv_.v
 """
 
 
-def greedy_assignment(spark: SparkSession, data_dir: str, coverage: float = 0.8,
-                      max_rounds: int = 8) -> DataFrame:
+def greedy_assignment(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
     """Labels after the hub phase and the greedy moves: ``(id, community, stage)``."""
     fg, deg, n, m = _fg_parts(spark, data_dir)
     adj = adjacency(fg.edges)
     seeded = cd.seed_hubs(adj, deg, n, m, coverage)
-    greedy = cd.assign_by_gain(adj, deg, seeded.select("id", "community"), m, max_rounds)
+    greedy = cd.assign_by_gain(adj, deg, seeded.select("id", "community"), m)
     return seeded.unionByName(greedy)
 
 
@@ -328,11 +327,10 @@ LEFT JOIN cl nl ON nl.id = a.nbr
 """
 
 
-def detect_communities(spark: SparkSession, data_dir: str, coverage: float = 0.8,
-                       max_rounds: int = 8) -> DataFrame:
+def detect_communities(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
     """A community label for every friend-graph vertex (0 = unassigned), with its stage."""
     fg = _fg(spark, data_dir)
-    return cd.detect_communities(fg.vertices, fg.edges, coverage, max_rounds)
+    return cd.detect_communities(fg.vertices, fg.edges, coverage)
 
 
 def label_propagation(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
@@ -354,8 +352,7 @@ l{i} AS (SELECT p.id, COALESCE(b.label, p.label) AS label FROM l{i-1} p LEFT JOI
 LABEL_PROPAGATION_SQL = _label_propagation_sql(5)
 
 
-def detected_community_modularity(spark: SparkSession, data_dir: str, coverage: float = 0.8,
-                                  max_rounds: int = 8) -> DataFrame:
+def detected_community_modularity(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
     """Size and modularity term of every detected community (unassigned vertices excluded).
 
     Tracks detection quality run over run: the terms sum to the partition's
@@ -364,7 +361,7 @@ def detected_community_modularity(spark: SparkSession, data_dir: str, coverage:
     fg = _fg(spark, data_dir)
     vertices = cut_lineage(fg.vertices)
     edges = cut_lineage(fg.edges)
-    labels = cut_lineage(cd.detect_communities(vertices, edges, coverage, max_rounds))
+    labels = cut_lineage(cd.detect_communities(vertices, edges, coverage))
     assigned = labels.where(F.col("community") != 0).select("id", "community")
     deg = cd.graph_degrees(vertices, edges)
     terms = cd.community_modularity(deg, edges, assigned, edges.count())
@@ -372,8 +369,7 @@ def detected_community_modularity(spark: SparkSession, data_dir: str, coverage:
     return terms.join(sizes, "community").select("community", "size", "internal_edges", "degree_sum", "q")
 
 
-def detection_circle_agreement(spark: SparkSession, data_dir: str, coverage: float = 0.8,
-                               max_rounds: int = 8) -> DataFrame:
+def detection_circle_agreement(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
     """For every detected community, its most common circle and the share of its members in that circle.
 
     Judges detection against the circles members chose themselves: a share
@@ -383,6 +379,6 @@ def detection_circle_agreement(spark: SparkSession, data_dir: str, coverage: flo
     fg = _fg(spark, data_dir)
     vertices = cut_lineage(fg.vertices)
     edges = cut_lineage(fg.edges)
-    labels = cut_lineage(cd.detect_communities(vertices, edges, coverage, max_rounds))
+    labels = cut_lineage(cd.detect_communities(vertices, edges, coverage))
     assigned = labels.where(F.col("community") != 0).select("id", "community")
     return cd.label_agreement(assigned, _cl(spark, data_dir))

@@ -279,8 +279,7 @@ class CommunityRun:
     seconds: float
 
 
-def community_detection_run(lines: DataFrame, out: str, coverage: float = 0.8,
-                            max_rounds: int = 8) -> CommunityRun:
+def community_detection_run(lines: DataFrame, out: str, coverage: float = 0.8) -> CommunityRun:
     """Detects communities of the whole friend graph, scores them and exports them.
 
     Writes '(id,label)' lines (``out/vertex_labels``), 'id k t' and 'u v 1'
@@ -291,14 +290,13 @@ def community_detection_run(lines: DataFrame, out: str, coverage: float = 0.8,
     fg = friend_graph(lines)
     vertices = cut_lineage(fg.vertices)
     edges = cut_lineage(fg.edges)
-    labels = cut_lineage(cd.detect_communities(vertices, edges, coverage, max_rounds))
+    labels = cut_lineage(cd.detect_communities(vertices, edges, coverage))
     assigned = labels.where(F.col("community") != 0).select("id", "community")
     deg = cd.graph_degrees(vertices, edges)
     terms = cd.community_modularity(deg, edges, assigned, edges.count())
     total = cut_lineage(cd.modularity_total(terms))
     c = labelled_graph(fg.__class__(vertices, edges), assigned)
-    large = cd.large_communities(vertices, labels.select("id", "community"))
-    large = cut_lineage(large.where(F.col("community") != 0))
+    large = cut_lineage(cd.large_communities(vertices, assigned))
     vertex_lines, edge_lines = community_files(c, large)
     sinks.write_partitioned_lines(vertex_lines, f"{out}/community_vertices", "community")
     sinks.write_partitioned_lines(edge_lines, f"{out}/community_edges", "community")
@@ -340,8 +338,7 @@ def link_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def friend_recommendation_run(lines: DataFrame, k: int = 10, coverage: float = 0.8,
-                              max_rounds: int = 8, large_only: bool = False, neighbors: str = "concat",
+def friend_recommendation_run(lines: DataFrame, k: int = 10, coverage: float = 0.8, large_only: bool = False, neighbors: str = "concat",
                               labels: DataFrame | None = None) -> DataFrame:
     """Recommends each member's ``k`` best non-friends in its community.
 
@@ -354,7 +351,7 @@ def friend_recommendation_run(lines: DataFrame, k: int = 10, coverage: float = 0
     vertices = cut_lineage(fg.vertices)
     edges = cut_lineage(fg.edges)
     if labels is None:
-        labels = cut_lineage(cd.detect_communities(vertices, edges, coverage, max_rounds))
+        labels = cut_lineage(cd.detect_communities(vertices, edges, coverage))
         labels = labels.where(F.col("community") != 0)
     assigned = labels.select("id", "community")
     if large_only:
@@ -376,8 +373,7 @@ def friend_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def recommend_friends_detected(spark: SparkSession, data_dir: str, k: int = 10, coverage: float = 0.8,
-                               max_rounds: int = 8) -> DataFrame:
+def recommend_friends_detected(spark: SparkSession, data_dir: str, k: int = 10, coverage: float = 0.8) -> DataFrame:
     """Ten best non-friends per member of a large detected community, by concat NDCC.
 
     Communities come from detection over the whole friend graph; only those
@@ -385,7 +381,7 @@ def recommend_friends_detected(spark: SparkSession, data_dir: str, k: int = 10,
     average) are kept, as the community export does, so members of small,
     loosely knit groups get no suggestions instead of weak ones.
     """
-    return friend_recommendation_run(read_table(spark, data_dir, "friend_lines"), k, coverage, max_rounds,
+    return friend_recommendation_run(read_table(spark, data_dir, "friend_lines"), k, coverage,
                                      large_only=True)
 
 

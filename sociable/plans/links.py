@@ -347,8 +347,7 @@ def held_out_auc(graph: Graph, labels: DataFrame, train_pct: int = 90, seed: int
     return areas.join(sizes, "community").select("community", "size", "positives", "negatives", "auc")
 
 
-def detected_link_prediction_auc(spark: SparkSession, data_dir: str, coverage: float = 0.8,
-                                 max_rounds: int = 8, train_pct: int = 90, seed: int = 42) -> DataFrame:
+def detected_link_prediction_auc(spark: SparkSession, data_dir: str, coverage: float = 0.8, train_pct: int = 90, seed: int = 42) -> DataFrame:
     """AUC of held-out concat NDCC link prediction inside each detected community.
 
     The evaluation of :func:`auc`, with communities found by detection over the
@@ -358,7 +357,7 @@ def detected_link_prediction_auc(spark: SparkSession, data_dir: str, coverage: f
     """
     fg = friend_graph(read_table(spark, data_dir, "friend_lines"))
     fg = Graph(cut_lineage(fg.vertices), cut_lineage(fg.edges))
-    detected = cut_lineage(cd.detect_communities(fg.vertices, fg.edges, coverage, max_rounds))
+    detected = cut_lineage(cd.detect_communities(fg.vertices, fg.edges, coverage))
     labels = detected.where(F.col("community") != 0).select("id", "community")
     return held_out_auc(fg, labels, train_pct, seed)
 

@@ -221,7 +221,9 @@ class KeyedLog:
         if not nums:
             return None
         try:
-            return self.spark.read.parquet(*[f"{self.path}/batch={n}" for n in nums])
+            # the common base makes "batch" a partition column, beside those that the rows are partitioned by
+            paths = [f"{self.path}/batch={n}" for n in nums]
+            return self.spark.read.option("basePath", self.path).parquet(*paths).drop("batch")
         except AnalysisException:
             return None
 

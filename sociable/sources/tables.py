@@ -1,4 +1,4 @@
-"""Reading the social-network tables from a folder of Parquet files."""
+"""Reading the social-network tables from a folder of Parquet tables."""
 
 from __future__ import annotations
 
@@ -7,21 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("members", "friend_lines", "trust_events", "circles", "circle_members")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` itself when its scan already yields enough tasks, else spread round-robin.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` stored as ``<data_dir>/<name>.parquet``, a file or a folder of part files."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-    A small table stored as one unsplittable file scans in a single task, and
-    every per-row expression (such as line parsing) would then run on one
-    core. Large inputs scan in many tasks and are returned unchanged, so no
-    shuffle is added where the data is big.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
 
+def streamed_table(data_dir: str, name: str) -> str:
+    """The path of table ``name`` for a streaming read.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` stored as ``<data_dir>/<name>.parquet``, spread over at least the default parallelism."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    A stream takes no single file as its source; the pattern stands for the one file or for the folder of part files.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sociable.functions.columns import normalize_label, utc_day
 from sociable.sources import sinks
+from sociable.sources.tables import streamed_table
 from sociable.session import output_dir
 
 TRUST_EVENT_SCHEMA = (
@@ -34,13 +35,15 @@ TRUST_EVENT_SCHEMA = (
 )
 
 
-def read_trust_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                   files_per_trigger: int = 1) -> DataFrame:
-    """Trust events arriving as Parquet files in ``folder``, taking the files whose names match ``pattern``."""
-    return (spark.readStream.schema(TRUST_EVENT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", pattern)
-            .parquet(folder))
+def read_trust_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Trust events arriving as Parquet files below ``path``, which may be a pattern.
+
+    Without ``files_per_trigger`` a micro-batch takes all files that wait.
+    """
+    reader = spark.readStream.schema(TRUST_EVENT_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 # ---------------------------------------------------------------- received counts
@@ -88,7 +91,7 @@ def start_trust_counts(stream: DataFrame, table: str, checkpoint: str, compact_e
 def trust_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the received-counts stream over the trust events until it is caught up; returns the table."""
     out = output_dir(spark, "trust_stream_counts", data_dir)
-    query = start_trust_counts(read_trust_stream(spark, data_dir, "trust_events.parquet"), f"{out}/table", f"{out}/_checkpoint")
+    query = start_trust_counts(read_trust_stream(spark, streamed_table(data_dir, "trust_events")), f"{out}/table", f"{out}/_checkpoint")
     query.processAllAvailable()
     query.stop()
     return counts_table(spark, f"{out}/table").read()
@@ -124,24 +127,14 @@ def _merge_days(tables: DailyTables):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored = sinks.KeyedLog(spark, tables.events, ["event_id"], partition_by=["day"])
-        existing = stored.read()
-        # the newest event time stored so far, kept as a one-row table instead of scanning all events
-        marks = sinks.Snapshots(spark, tables.events.rstrip("/") + "_newest")
-        mark = marks.read()
-        newest = mark.first()["newest"] if mark is not None else None
-        fresh = batch.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).dropDuplicates(["event_id"])
-        if newest is not None:
-            horizon = F.lit(newest) - F.expr(f"INTERVAL {tables.lateness_days} DAYS")
-            fresh = fresh.where(F.col("event_time") >= horizon)
-        fresh = _with_day(fresh)
-        added = stored.append(fresh, scope=["day"])
-        if added == 0 and existing is not None:
-            return
-        batch_newest = fresh.agg(F.max("event_time").alias("newest")).first()["newest"]
-        if batch_newest is not None and (newest is None or batch_newest > newest):
-            marks.commit(spark.createDataFrame([(batch_newest,)], "newest timestamp"))
+        late = F.col("ingest_time") > F.col("event_time") + F.expr(f"INTERVAL {tables.lateness_days} DAYS")
+        batch = _with_day(batch.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & ~F.coalesce(late, F.lit(False))))
+        stored.append(batch, scope=["day"])
+        # Also when nothing was added: an earlier attempt may have stopped between the events and the totals.
+        touched = batch.select("day").distinct()
         everything = stored.read()
-        touched = fresh.select("day").distinct()
+        if everything is None:
+            return
         recomputed = daily_totals(everything.join(touched, "day", "left_semi"))
         snaps = sinks.Snapshots(spark, tables.days)
         current = snaps.read()
@@ -162,7 +155,7 @@ def daily_trust_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the daily-totals stream over the trust events until it is caught up; returns the table."""
     out = output_dir(spark, "daily_trust_activity", data_dir)
     tables = DailyTables(f"{out}/events", f"{out}/days")
-    query = start_daily_activity(read_trust_stream(spark, data_dir, "trust_events.parquet"), tables, f"{out}/_checkpoint")
+    query = start_daily_activity(read_trust_stream(spark, streamed_table(data_dir, "trust_events")), tables, f"{out}/_checkpoint")
     query.processAllAvailable()
     query.stop()
     return sinks.Snapshots(spark, tables.days).read()

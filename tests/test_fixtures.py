@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,16 +16,30 @@ from sociable.operators import ranking
 from sociable.operators.aggregates import adjacency, degrees
 from sociable.operators.ranking import half_up
 
-# a 13-vertex, 18-edge graph with two natural groups {1..5} and {6..13}
-SMALL_EDGES = [(1, 2), (1, 3), (2, 4), (3, 4), (3, 5), (4, 5), (5, 6), (6, 7), (6, 9), (7, 11), (7, 8),
-               (9, 8), (9, 13), (8, 10), (10, 13), (13, 12), (10, 11), (11, 12)]
+# A wheel (hub 10, rim 11 to 15), a bridge to a square with one diagonal (20 to 23), and a tail (24, 25).
+RIM = [11, 12, 13, 14, 15]
+SMALL_EDGES = [*((10, v) for v in RIM), *zip(RIM, RIM[1:] + RIM[:1]), (20, 15), (20, 21), (21, 22), (23, 22), (23, 20),
+               (20, 22), (23, 24), (25, 24)]
+SMALL_VERTICES = sorted({v for edge in SMALL_EDGES for v in edge})
+NEIGHBOURS = {v: {a + b - v for a, b in SMALL_EDGES if v in (a, b)} for v in SMALL_VERTICES}
+TRIANGLES = {v: sum(b in NEIGHBOURS[a] for a, b in itertools.combinations(own, 2)) for v, own in NEIGHBOURS.items()}
+
+
+def weight(v):
+    """One plus the clustering coefficient, by degree; a single neighbour tells nothing."""
+    k = len(NEIGHBOURS[v])
+    return (1 + 2 * TRIANGLES[v] / (k * (k - 1))) / k if k > 1 else 0.0
+
+
+def strangers():
+    return [(a, b) for a, b in itertools.combinations(SMALL_VERTICES, 2) if b not in NEIGHBOURS[a]]
 
 
 @pytest.fixture(scope="module")
 def small(spark):
     raw = spark.createDataFrame(SMALL_EDGES, "src bigint, dst bigint")
     edges = raw.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    vertices = spark.range(1, 14).select(F.col("id").cast("bigint").alias("id"))
+    vertices = spark.createDataFrame([(v,) for v in SMALL_VERTICES], "id bigint")
     return vertices, edges, raw
 
 
@@ -37,29 +54,18 @@ def as_dict(df, key, value):
 def test_features_and_weights(small):
     vertices, edges, _ = small
     feats = lk.ndcc_weights(lk.vertex_features(vertices, edges))
-    k = as_dict(feats, "id", "degree")
-    t = as_dict(feats, "id", "triangles")
-    assert k == {1: 2, 2: 2, 3: 3, 4: 3, 5: 3, 6: 3, 7: 3, 8: 3, 9: 3, 10: 3, 11: 3, 12: 2, 13: 3}
-    assert {i for i, v in t.items() if v} == {3, 4, 5}
-    assert sum(t.values()) == 3
-    w = as_dict(feats, "id", "weight")
-    assert w[1] == pytest.approx(0.5) and w[3] == pytest.approx(0.444444, abs=1e-6)
-    assert w[6] == pytest.approx(1 / 3)
+    assert as_dict(feats, "id", "degree") == {v: len(own) for v, own in NEIGHBOURS.items()}
+    assert as_dict(feats, "id", "triangles") == TRIANGLES
+    assert as_dict(feats, "id", "weight") == pytest.approx({v: weight(v) for v in SMALL_VERTICES}, abs=1e-6)
 
 
 def test_concat_scores(small):
     vertices, edges, _ = small
     members = one_community(vertices)
     inner = lk.internal_edges(edges, members)
-    scores = lk.concat_scores(members, edges, inner, block_size=3).collect()
-    assert len(scores) == 60
-    assert sum(r["score"] for r in scores) == pytest.approx(128.555556, abs=1e-5)
-    by_pair = {(r["src"], r["dst"]): r["score"] for r in scores}
-    assert by_pair[(1, 4)] == pytest.approx(2.333333, abs=1e-6)
-    assert by_pair[(1, 12)] == pytest.approx(1.611111, abs=1e-6)
-    best = max(by_pair.values())
-    assert best == pytest.approx(2.555556, abs=1e-6)
-    assert {p for p, s in by_pair.items() if abs(s - best) < 1e-9} == {(3, 11), (3, 13), (4, 11), (4, 13)}
+    scores = {(r["src"], r["dst"]): r["score"] for r in lk.concat_scores(members, edges, inner, block_size=3).collect()}
+    around = {v: sum(map(weight, own)) for v, own in NEIGHBOURS.items()}
+    assert scores == pytest.approx({(a, b): around[a] + around[b] for a, b in strangers()}, abs=1e-6)
 
 
 def test_common_scores(small):
@@ -68,46 +74,60 @@ def test_common_scores(small):
     inner = lk.internal_edges(edges, members)
     weights = lk.community_weights(members, inner)
     scores = lk.common_neighbour_scores(inner, weights, edges, block_size=2).collect()
-    by_pair = {(r["src"], r["dst"]): r["score"] for r in scores}
-    assert len(by_pair) == 20
-    assert sum(by_pair.values()) == pytest.approx(11.166667, abs=1e-5)
-    assert by_pair[(1, 4)] == pytest.approx(0.944444, abs=1e-6)
-    assert by_pair[(2, 3)] == pytest.approx(0.944444, abs=1e-6)
-    assert (1, 12) not in by_pair
-
-
-@pytest.mark.parametrize("groups,q_positive,q_total", [
-    ({1: range(1, 6), 2: range(6, 14)}, 0.405864, 0.405864),
-    ({1: range(1, 6), 2: [6], 3: range(7, 14)}, 0.394290, 0.387346),
-    ({1: [3, *range(5, 14)], 2: [1, 2, 4]}, 0.146605, 0.146605),
-])
-def test_modularity(spark, small, groups, q_positive, q_total):
+    shared = {(a, b): NEIGHBOURS[a] & NEIGHBOURS[b] for a, b in strangers()}
+    want = {pair: sum(map(weight, both)) for pair, both in shared.items() if both}
+    assert {(r["src"], r["dst"]): r["score"] for r in scores} == pytest.approx(want, abs=1e-6)
+
+
+@pytest.mark.parametrize("groups", [[[10, *RIM], [20, 21, 22, 23, 24, 25]], [[10, *RIM], [20, 21, 22, 23], [24], [25]],
+                                    [[10, 20, 22], [*RIM, 21, 23, 24, 25]]])
+def test_modularity(spark, small, groups):
     vertices, edges, _ = small
-    labels = spark.createDataFrame([(v, c) for c, vs in groups.items() for v in vs], "id bigint, community bigint")
-    deg = cd.graph_degrees(vertices, edges)
-    total = cd.modularity_total(cd.community_modularity(deg, edges, labels, 18)).first()
-    assert total["q_positive"] == pytest.approx(q_positive, abs=1e-6)
-    assert total["q_total"] == pytest.approx(q_total, abs=1e-6)
+    labels = spark.createDataFrame([(v, c) for c, own in enumerate(groups, 1) for v in own], "id bigint, community bigint")
+    m = len(SMALL_EDGES)
+    terms = [sum(a in own and b in own for a, b in SMALL_EDGES) / m - (sum(len(NEIGHBOURS[v]) for v in own) / (2 * m)) ** 2
+             for own in groups]
+    total = cd.modularity_total(cd.community_modularity(cd.graph_degrees(vertices, edges), edges, labels, m)).first()
+    assert total["q_positive"] == pytest.approx(sum(t for t in terms if t > 0), abs=1e-6)
+    assert total["q_total"] == pytest.approx(sum(terms), abs=1e-6)
 
 
 def test_ties_and_rounding(small):
     vertices, edges, _ = small
     deg = cd.graph_degrees(vertices, edges).withColumnRenamed("k", "degree")
-    top = ranking.top_k(deg, 3, "degree").orderBy("rank").collect()
-    assert [r["id"] for r in top] == [13, 11, 10]
+    top = ranking.top_k(deg, 5, "degree").orderBy("rank").collect()
+    assert [r["id"] for r in top] == [10, 20, 15, 23, 22]
     ext = ranking.degree_extremes(deg).first()
-    assert (ext["max_id"], ext["min_id"]) == (13, 1)
+    assert (ext["max_id"], ext["min_id"]) == (10, 25)
     assert [half_up(n, 0.03) for n in (16, 17, 150)] == [0, 1, 5]
     assert [half_up(n, 0.05) for n in (9, 10, 50)] == [0, 1, 3]
 
 
-def test_split_is_seeded_and_canonical(small):
-    _, edges, raw = small
-    split = lk.split_edges(edges).where(F.col("split") == "test").collect()
-    assert {(r["src"], r["dst"]) for r in split} == {(7, 11), (8, 9), (9, 13)}
-    reversed_edges = raw.select(F.greatest("src", "dst").alias("dst"), F.least("src", "dst").alias("src"))
-    again = lk.split_edges(reversed_edges.select("src", "dst")).where(F.col("split") == "test").count()
-    assert again == 3
+def test_split_is_seeded(spark):
+    edges = spark.createDataFrame([(a, b) for a in range(40) for b in range(a + 1, 40)], "src bigint, dst bigint")
+
+    def held_out(df):
+        return {(min(r[:2]), max(r[:2])) for r in lk.split_edges(df).where("split = 'test'").select("src", "dst").collect()}
+
+    assert held_out(edges) == held_out(edges.orderBy(F.desc("dst"), "src"))
+    assert 0.05 * 780 < len(held_out(edges)) < 0.15 * 780
+
+
+def test_no_pair_is_missed_on_a_long_path(spark):
+    """On a path every vertex can pair or join, so none may end alone."""
+    edges = spark.createDataFrame([(i, i + 1) for i in range(399)], "src bigint, dst bigint")
+    vertices = spark.range(400).select("id")
+    none = spark.createDataFrame([], "id bigint, community bigint")
+    placed = cd.assign_by_gain(adjacency(edges), cd.graph_degrees(vertices, edges), none, 399).collect()
+    sizes = Counter(r["community"] for r in placed)
+    assert len({r["id"] for r in placed}) == len(placed) and min(sizes.values()) >= 2
+    assert {r["id"] for r in placed} >= set(range(1, 399))
+
+
+def test_vertex_zero_can_found_a_community(spark):
+    edges = spark.createDataFrame([(0, i) for i in range(1, 12)], "src bigint, dst bigint")
+    found = cd.detect_communities(spark.range(12).select("id"), edges).collect()
+    assert {r["community"] for r in found} == {1} and all(r["stage"] != "none" for r in found)
 
 
 def test_auc_with_ties(spark):
@@ -236,7 +256,6 @@ def sequential_greedy(edges, labels=None):
 
 @pytest.mark.parametrize("seed", [11, 12, 13])
 def test_ordered_schedule_matches_sequential_model(spark, seed):
-    import itertools
     import random
 
     rnd = random.Random(seed)
@@ -250,14 +269,8 @@ def test_ordered_schedule_matches_sequential_model(spark, seed):
     assert got == sequential_greedy(edges)
 
 
-def test_small_graph_ordered_partition(spark, small):
+def test_small_graph_in_visit_order(spark, small):
     vertices, edges, _ = small
-    deg = cd.graph_degrees(vertices, edges)
-    seeded = cd.seed_hubs(adjacency(edges), deg, 13, 18)
-    assert [(r["id"], r["stage"]) for r in seeded.collect()] == [(3, "hub")]
-    greedy = cd.assign_by_gain(adjacency(edges), deg, seeded.select("id", "community"), 18, schedule="ordered")
-    got = {r["id"]: r["community"] for r in seeded.unionByName(greedy).collect()}
-    groups = {}
-    for vid, c in got.items():
-        groups.setdefault(c, set()).add(vid)
-    assert sorted(map(sorted, groups.values())) == [[1, 2, 4], [3, *range(5, 14)]]
+    none = spark.createDataFrame([], "id bigint, community bigint")
+    placed = cd.assign_by_gain(adjacency(edges), cd.graph_degrees(vertices, edges), none, len(SMALL_EDGES), schedule="ordered")
+    assert as_dict(placed, "id", "community") == sequential_greedy([tuple(sorted(edge)) for edge in SMALL_EDGES])
