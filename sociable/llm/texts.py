@@ -70,24 +70,21 @@ class WordCodes:
     """Encodes texts word by word, keeping the codes of words already seen.
 
     ``encode`` maps a list of words to one byte string each. Texts repeat their
-    words a lot, so most are looked up. At most ``limit`` words are kept; beyond
-    it, those of the present texts stay and the others are encoded again.
+    words a lot, so most are looked up. The first ``limit`` words are kept,
+    which frequent ones are soon among; others are encoded again each time.
     """
 
     def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 300_000):
         self.encode, self.limit, self.codes = encode, limit, {}
 
-    def learn(self, words: set) -> None:
-        """Makes sure that ``codes`` has every one of ``words``."""
-        missing = list(words.difference(self.codes))
-        if len(missing) + len(self.codes) > self.limit:
-            self.codes = {w: self.codes[w] for w in words if w in self.codes}
-        self.codes.update(zip(missing, self.encode(missing)))
-
     def encode_all(self, words: list) -> bytes:
         """The codes of ``words`` in a row."""
         try:
             return b"".join(map(self.codes.__getitem__, words))
         except KeyError:
-            self.learn(set(words))
+            missing = [w for w in set(words) if w not in self.codes]
+        found = dict(zip(missing, self.encode(missing)))
+        if len(self.codes) + len(found) <= self.limit:
+            self.codes.update(found)
             return b"".join(map(self.codes.__getitem__, words))
+        return b"".join([found[w] if w in found else self.codes[w] for w in words])

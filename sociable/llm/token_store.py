@@ -41,7 +41,7 @@ def word_codes(tokenizer: str) -> WordCodes:
         found = model.encode_batch([w.decode("utf-8") for w in words], add_special_tokens=False)
         return (np.array(x.ids, "<u4").tobytes() for x in found)
 
-    return WordCodes(encode)
+    return WordCodes(encode, limit=1_000_000)
 
 
 def text_ids(texts: pd.Series, tokenizer: str) -> Iterator[bytes]:

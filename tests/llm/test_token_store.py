@@ -9,6 +9,7 @@ from zlib import crc32
 import numpy as np
 from tokenizers import Tokenizer
 
+from sociable.llm.texts import WordCodes
 from sociable.llm.token_store import document_tokens, read_store, tokenizer_json, write_store
 
 
@@ -40,3 +41,10 @@ def test_single_documents_are_read_by_the_index(spark, odd_documents, tmp_path):
 
 def test_no_rows(spark, empty_dir):
     assert document_tokens(spark, empty_dir).count() == 0
+
+
+def test_words_beyond_the_limit_are_encoded_again():
+    codes = WordCodes(lambda words: (w.upper() for w in words), limit=3)
+    texts = [[b"a", b"b"], [b"c", b"d", b"a"], [b"a", b"e", b"e"], []]
+    assert [codes.encode_all(text) for text in texts] == [b"".join(text).upper() for text in texts]
+    assert len(codes.codes) <= 3
