@@ -38,7 +38,7 @@ def word_codes(tokenizer: str) -> WordCodes:
     model = Tokenizer.from_str(tokenizer)
 
     def encode(words: list[bytes]) -> Iterator[bytes]:
-        found = model.encode_batch([w.decode("utf-8") for w in words], add_special_tokens=False)
+        found = (model.encode(w.decode("utf-8"), add_special_tokens=False) for w in words)  # a batch would start threads
         return (np.array(x.ids, "<u4").tobytes() for x in found)
 
     return WordCodes(encode, limit=1_000_000)
