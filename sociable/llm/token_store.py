@@ -10,7 +10,9 @@ unsigned 32-bit integers. Documents are in ascending order of their id.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -32,14 +34,47 @@ BLOCKS = ("shard int, first_token long, n_tokens long, dictionary_hash long, doc
           " lengths array<long>, ends array<long>, frames binary")
 
 
+#: How a tokenizer cuts words if a run of letters is one piece and a run of other signs another.
+LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Western letters, then ASCII signs other than ' and |, with which contractions and special tokens are written.
+PLAIN_WORD = re.compile(r"([a-zà-öø-ÿ]*)([!-&(-/:-@\[-`{}~]*)")
+
+
+def byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is visible, else the next free one from 256."""
+    hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+    return {byte: 256 + i for i, byte in enumerate(hidden)}
+
+
+def knows_plain_words(tokenizer: str) -> bool:
+    """Whether ``tokenizer`` (in JSON) lower-cases, cuts by ``LETTERS_APART`` and has a byte-level vocabulary."""
+    parts = json.loads(tokenizer)
+    changes = [x["type"] for x in (parts["normalizer"] or {}).get("normalizers", [])]
+    cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (changes == ["NFC", "Replace", "Lowercase"] and [x["type"] for x in cuts] == ["Split", "ByteLevel"]
+            and cuts[0]["pattern"] == {"Regex": LETTERS_APART} and not cuts[1]["add_prefix_space"])
+
+
 @lru_cache(maxsize=1)
 def word_codes(tokenizer: str) -> WordCodes:
-    """Ids by word, as bytes, for a tokenizer (in JSON) that drops white space and so encodes each word for itself."""
-    model = Tokenizer.from_str(tokenizer)
+    """Ids by word, as bytes, for a tokenizer (in JSON) that drops white space and so encodes each word for itself.
+
+    Most distinct words are plain. Where their pieces are known beforehand, they go straight to the vocabulary's
+    merges, which takes half the time of the whole tokenizer.
+    """
+    whole, characters = Tokenizer.from_str(tokenizer), byte_characters()
+    merges, direct = whole.model, knows_plain_words(tokenizer)
 
     def encode(words: list[bytes]) -> Iterator[bytes]:
-        found = (model.encode(w.decode("utf-8"), add_special_tokens=False) for w in words)  # a batch would start threads
-        return (np.array(x.ids, "<u4").tobytes() for x in found)
+        for word in words:
+            text = word.decode("utf-8")
+            plain = PLAIN_WORD.fullmatch(text.lower()) if direct else None
+            if plain:
+                pieces = [x.encode("utf-8").decode("latin-1").translate(characters) for x in plain.groups() if x]
+                ids = [token.id for piece in pieces for token in merges.tokenize(piece)]
+            else:
+                ids = whole.encode(text, add_special_tokens=False).ids  # a batch would start threads
+            yield np.array(ids, "<u4").tobytes()
 
     return WordCodes(encode, limit=1_000_000)
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 from itertools import groupby
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from sociable.llm.texts import WordCodes
-from sociable.llm.token_store import document_tokens, read_store, tokenizer_json, write_store
+from sociable.llm.token_store import document_tokens, knows_plain_words, read_store, text_ids, tokenizer_json, write_store
 
 
 def expected(rows):
@@ -39,6 +41,17 @@ def test_single_documents_are_read_by_the_index(spark, odd_documents, tmp_path):
     assert {r.doc_id: (r.start, bytes(r.ids)) for r in found} == {i: whole[i] for i in (17, 2**62 + 1)}
 
 
+def test_plain_words_get_the_ids_of_the_whole_tokenizer():
+    tokenizer, rng = tokenizer_json("word_bpe_49k.json"), random.Random(3)
+    assert knows_plain_words(tokenizer)
+    signs = "aeinrstzAEàÀéßüÖíñÿ÷×ſKÅİ.,;!?$#%&<>|'`-_^~09\u0301\xad\x7f"
+    words = ["".join(rng.choices(signs, weights=[9] * 10 + [1] * (len(signs) - 10), k=rng.randint(1, 14))) for _ in range(20_000)]
+    words += [word.rstrip("|'09") + sign for word, sign in zip(words, "...,,,!?$$$" * 900)]
+    model = Tokenizer.from_str(tokenizer)
+    for word, ids in zip(words, text_ids(pd.Series(words), tokenizer)):
+        assert np.frombuffer(ids, "<u4").tolist() == model.encode(word, add_special_tokens=False).ids, word
+
+
 def test_no_rows(spark, empty_dir):
     assert document_tokens(spark, empty_dir).count() == 0
 
