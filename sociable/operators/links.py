@@ -16,7 +16,7 @@ or the neighbourhood of a hub.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sociable.functions.columns import md5_bucket
@@ -25,33 +25,40 @@ from sociable.operators.ordering import global_rank
 from sociable.session import cut_lineage
 
 DEFAULT_BLOCK = 2048
+#: Neighbouring ranks of a community that members are joined with at once.
+RANKS_PER_BLOCK = 64
 SCORE_DIGITS = 9
 
 
 # ---------------------------------------------------------------- pairs
 
 def pairs_within_groups(items: DataFrame, group: list[str], item: str = "id",
-                        block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                        block_size: int = DEFAULT_BLOCK, value: str | None = None) -> DataFrame:
     """All unordered pairs ``(group..., src, dst)``, ``src < dst``, of distinct items in one group.
 
+    With ``value``, a column with one number per item, pairs also have
+    ``score``: the sum of both items' numbers.
+
     A group of ``s`` items is hashed into ``b = ceil(s / block_size)`` blocks;
     every item is copied once per block pair it takes part in, and each block
     pair is its own join key. The work per key is bounded by ``block_size``
     squared while the output is exactly all pairs.
     """
-    base = items.select(*group, F.col(item).alias("_item")).distinct()
+    values = [F.col(value).alias("_v")] if value else []
+    base = items.select(*group, F.col(item).alias("_item"), *values).distinct()
     sizes = base.groupBy(*group).agg(F.count("*").alias("_size"))
     blocks = sizes.select(*group, F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_size)))
                           .cast("int").alias("_nb"))
     keyed = base.join(blocks, group).withColumn(
         "_blk", F.pmod(F.xxhash64("_item"), F.col("_nb")).cast("int"))
-    left = keyed.select(*group, F.col("_item").alias("_a"), F.col("_blk").alias("_bi"),
+    left = keyed.select(*group, F.col("_item").alias("_a"), *[F.col("_v").alias("_va") for _ in values], F.col("_blk").alias("_bi"),
                         F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_bj"))
-    right = keyed.select(*group, F.col("_item").alias("_b"), F.col("_blk").alias("_bj"),
+    right = keyed.select(*group, F.col("_item").alias("_b"), *[F.col("_v").alias("_vb") for _ in values], F.col("_blk").alias("_bj"),
                          F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bi"))
     joined = left.join(right, [*group, "_bi", "_bj"])
     joined = joined.where((F.col("_bi") < F.col("_bj")) | (F.col("_a") < F.col("_b")))
-    return joined.select(*group, F.least("_a", "_b").alias("src"), F.greatest("_a", "_b").alias("dst"))
+    return joined.select(*group, F.least("_a", "_b").alias("src"), F.greatest("_a", "_b").alias("dst"),
+                         *[(F.col("_va") + F.col("_vb")).alias("score") for _ in values])
 
 
 # ---------------------------------------------------------------- features
@@ -129,16 +136,31 @@ def candidate_pairs(members: DataFrame, edges: DataFrame, block_size: int = DEFA
     return pairs.join(edges.select("src", "dst"), ["src", "dst"], "left_anti")
 
 
+def concat_sums(members: DataFrame, inner: DataFrame) -> DataFrame:
+    """``(id, community, s, degree)``: every member's neighbour-weight sum and internal degree, materialised."""
+    weights = cut_lineage(community_weights(members, inner))
+    sums = neighbour_weight_sums(members, inner, weights)
+    return cut_lineage(sums.join(weights.select("id", "degree"), "id"))
+
+
+def scored_pairs(sums: DataFrame, edges: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(community, src, dst, score)`` with ``score = S(src) + S(dst) > 0`` over pairs that are not ``edges``.
+
+    The sums travel with the pairs, so the large set of pairs is shuffled once more only, to drop the edges.
+    """
+    pairs = pairs_within_groups(sums, ["community"], "id", block_size, "s").where(F.col("score") > 0)
+    return pairs.join(edges.select("src", "dst"), ["src", "dst"], "left_anti").select("community", "src", "dst", "score")
+
+
 def concat_scores(members: DataFrame, edges: DataFrame, inner: DataFrame,
                   block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """``(community, src, dst, score)`` with ``score = S(src) + S(dst) > 0`` over candidate pairs."""
-    weights = community_weights(members, inner)
-    sums = neighbour_weight_sums(members, inner, weights).select("id", "s")
-    pairs = candidate_pairs(members, edges, block_size)
-    scored = (pairs.join(sums.select(F.col("id").alias("src"), F.col("s").alias("_ss")), "src")
-              .join(sums.select(F.col("id").alias("dst"), F.col("s").alias("_sd")), "dst"))
-    return (scored.select("community", "src", "dst", (F.col("_ss") + F.col("_sd")).alias("score"))
-            .where(F.col("score") > 0))
+    return scored_pairs(concat_sums(members, inner), edges, block_size)
+
+
+def best_concat_scores(sums: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(community, best)``: the highest positive concat score of each community, without forming its pairs."""
+    return leading_candidates(sums, edges, 2, F.col("s")).groupBy("community").agg(F.max("score").alias("best"))
 
 
 def common_neighbour_scores(inner: DataFrame, weights: DataFrame, exclude: DataFrame,
@@ -149,19 +171,23 @@ def common_neighbour_scores(inner: DataFrame, weights: DataFrame, exclude: DataF
     (``sum of k^2`` pairs in all, blocked for hubs) and pairs listed in
     ``exclude`` are removed.
     """
-    adj = adjacency(inner.select("src", "dst"))
-    around = adj.select(F.col("id").alias("z"), F.col("nbr").alias("id"))
-    pairs = pairs_within_groups(around, ["z"], "id", block_size)
-    weighted = pairs.join(weights.select(F.col("id").alias("z"), "weight", "community"), "z")
-    summed = weighted.groupBy("community", "src", "dst").agg(F.sum("weight").alias("score"))
+    middle = weights.select("id", "community", "weight")
+    around = adjacency(inner.select("src", "dst")).join(middle, "id").select(
+        "community", "weight", F.col("id").alias("z"), F.col("nbr").alias("id"))
+    pairs = pairs_within_groups(around, ["community", "weight", "z"], "id", block_size)
+    summed = pairs.groupBy("community", "src", "dst").agg(F.sum("weight").alias("score"))
     return summed.join(exclude.select("src", "dst"), ["src", "dst"], "left_anti")
 
 
-def normalize_scores(scores: DataFrame, method: str = "max") -> DataFrame:
+def normalize_scores(scores: DataFrame, method: str = "max", best: DataFrame | None = None) -> DataFrame:
     """Scale scores per community: ``s / max`` (default) or ``(s - min) / (max - min)``.
 
-    ``minmax`` gives null when a community's range is zero.
+    ``minmax`` gives null when a community's range is zero. For ``max``, the
+    maxima can be given as ``best`` ``(community, best)``; ``scores`` are then
+    computed once instead of twice.
     """
+    if best is not None and method == "max":
+        return scores.join(best, "community").withColumn("score", F.col("score") / F.col("best")).drop("best")
     stats = scores.groupBy("community").agg(F.max("score").alias("_hi"), F.min("score").alias("_lo"))
     joined = scores.join(stats, "community")
     if method == "max":
@@ -204,39 +230,45 @@ def both_directions(pairs: DataFrame) -> DataFrame:
                                   "community", "score"))
 
 
+def leading_candidates(sums: DataFrame, edges: DataFrame, extra: int, by: Column) -> DataFrame:
+    """``(user, candidate, community, score)``: every member with the first members of its community by ``by`` descending.
+
+    Of the first ``degree + extra`` only the member itself and its friends are
+    left out, so at least ``extra - 1`` candidates stay if the community has
+    them. Ranks are joined in blocks, so that a member with many friends is a
+    few rows more, not a long array. Scores of 0 are left out.
+    """
+    ranked = _rank_within_community(sums, by).select(
+        "community", F.floor((F.col("_pos") - 1) / RANKS_PER_BLOCK).alias("_block"), "_pos",
+        F.col("id").alias("candidate"), F.col("s").alias("_sc"))
+    last = F.col("degree") + F.lit(extra)
+    users = sums.select(F.col("id").alias("user"), "community", F.col("s").alias("_su"), last.alias("_last"),
+                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((last - 1) / RANKS_PER_BLOCK))).alias("_block"))
+    friends = adjacency(edges.select("src", "dst")).select(F.col("id").alias("user"), F.col("nbr").alias("candidate"))
+    picks = users.join(ranked, ["community", "_block"]).where(
+        (F.col("_pos") <= F.col("_last")) & (F.col("user") != F.col("candidate")))
+    return (picks.join(friends, ["user", "candidate"], "left_anti")
+            .select("user", "candidate", "community", (F.col("_su") + F.col("_sc")).alias("score"))
+            .where(F.col("score") > 0))
+
+
 def recommend_concat(members: DataFrame, edges: DataFrame, inner: DataFrame, k: int = 10) -> DataFrame:
     """Each member's ``k`` best non-friends of its community by ``S(user) + S(candidate)``.
 
     Since ``S(user)`` is fixed per user, the best candidates are among the
     first ``k + 1 + internal degree`` members of the community ranked by ``S``
-    (the user itself and its friends are the only ones skipped). Each user
-    therefore joins only that many ranked rows, via an equi-join on
-    ``(community, position)``, instead of every member of its community.
+    (the user itself and its friends are the only ones skipped).
     """
-    weights = cut_lineage(community_weights(members, inner))
-    sums = cut_lineage(neighbour_weight_sums(members, inner, weights))
-    internal_deg = weights.select("id", "degree")
-    ranked = _rank_within_community(sums)
-    users = sums.join(internal_deg, "id").select(
-        F.col("id").alias("user"), "community", F.col("s").alias("_su"),
-        F.explode(F.sequence(F.lit(1), F.col("degree") + F.lit(k + 1))).alias("_pos"))
-    picks = users.join(ranked.select("community", "_pos", F.col("id").alias("candidate"), F.col("s").alias("_sc")),
-                       ["community", "_pos"])
-    friends = adjacency(edges.select("src", "dst")).select(F.col("id").alias("user"), F.col("nbr").alias("candidate"))
-    picks = (picks.where(F.col("user") != F.col("candidate"))
-             .join(friends, ["user", "candidate"], "left_anti")
-             .select("user", "candidate", "community", (F.col("_su") + F.col("_sc")).alias("score"))
-             .where(F.col("score") > 0))
-    return rank_per_user(picks, k)
+    return rank_per_user(leading_candidates(concat_sums(members, inner), edges, k + 1, F.round("s", SCORE_DIGITS)), k)
 
 
-def _rank_within_community(sums: DataFrame) -> DataFrame:
-    """``_pos`` = 1, 2, ... per community by ``s`` (rounded) descending, then id ascending.
+def _rank_within_community(sums: DataFrame, by: Column) -> DataFrame:
+    """``_pos`` = 1, 2, ... per community by ``by`` descending, then id ascending.
 
     Uses a range-partitioned global numbering and subtracts each community's
     first position, so a very large community is numbered by many tasks.
     """
-    ranked = global_rank(sums, [F.asc("community"), F.desc(F.round("s", SCORE_DIGITS)), F.asc("id")], "_g")
+    ranked = global_rank(sums, [F.asc("community"), by.desc(), F.asc("id")], "_g")
     first = ranked.groupBy("community").agg(F.min("_g").alias("_first"))
     return ranked.join(first, "community").withColumn(
         "_pos", (F.col("_g") - F.col("_first") + F.lit(1)).cast("bigint")).drop("_g", "_first")

@@ -156,14 +156,9 @@ NDCC_COMMON_SCORES_SQL = _CIRCLE_SCORES + "SELECT community, src, dst, score FRO
 def ndcc_large_communities(spark: SparkSession, data_dir: str, min_degree: int = 9) -> DataFrame:
     """Concat scores inside large communities for pairs whose internal degrees are at least ``min_degree``."""
     c = circle_community(spark, data_dir)
-    labels = c.members
-    large = cd.large_communities(c.graph.vertices, labels).select("community")
-    scores = lk.concat_scores(c.members, c.graph.edges, c.inner).join(large, "community", "left_semi")
-    internal = lk.community_weights(c.members, c.inner).select("id", "degree")
-    ok = internal.where(F.col("degree") >= F.lit(min_degree)).select("id")
-    return (scores.join(ok.withColumnRenamed("id", "src"), "src", "left_semi")
-            .join(ok.withColumnRenamed("id", "dst"), "dst", "left_semi")
-            .select("community", "src", "dst", "score"))
+    large = cd.large_communities(c.graph.vertices, c.members).select("community")
+    sums = lk.concat_sums(c.members, c.inner).where(F.col("degree") >= F.lit(min_degree))
+    return lk.scored_pairs(sums.join(large, "community", "left_semi"), c.graph.edges)
 
 
 _LARGE_CTE = """
@@ -181,7 +176,10 @@ WHERE a.k >= 9 AND b.k >= 9
 
 def normalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concat scores divided by their community's best score."""
-    return lk.normalize_scores(ndcc_concat_scores(spark, data_dir)).select("community", "src", "dst", "score")
+    c = circle_community(spark, data_dir)
+    sums = lk.concat_sums(c.members, c.inner)
+    scores, best = lk.scored_pairs(sums, c.graph.edges), lk.best_concat_scores(sums, c.inner)
+    return lk.normalize_scores(scores, best=best).select("community", "src", "dst", "score")
 
 
 NORMALIZE_SCORES_SQL = _CIRCLE_SCORES + """
@@ -227,27 +225,28 @@ class HeldOut:
     rows: DataFrame
 
 
+def split_community_edges(c: Community, train_pct: int = 90, seed: int = 42) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The internal edges with their side, materialised, then the training and the held-out ones."""
+    split = cut_lineage(lk.split_edges(c.inner, train_pct, seed))
+    train, test = [split.where(F.col("split") == side).select("community", "src", "dst") for side in ("train", "test")]
+    return split, train, test
+
+
 def held_out_scores(c: Community, train_pct: int = 90, seed: int = 42) -> HeldOut:
     """Split each community's edges, score candidates by concat NDCC on the training part.
 
     ``rows`` holds ``(community, src, dst, label, score)`` for every candidate
     (same-label pair that is not a training edge) with a positive raw score;
     scores are divided by the community's best, and label 1 marks test edges.
+    One join with all internal edges drops the training edges and marks the others.
     """
-    split = cut_lineage(lk.split_edges(c.inner, train_pct, seed))
-    train = split.where(F.col("split") == "train").select("community", "src", "dst")
-    test = split.where(F.col("split") == "test").select("community", "src", "dst")
-    weights = lk.community_weights(c.members, train)
-    sums = lk.neighbour_weight_sums(c.members, train, weights).select("id", "s")
-    pairs = lk.candidate_pairs(c.members, train)
-    scored = (pairs.join(sums.select(F.col("id").alias("src"), F.col("s").alias("_ss")), "src")
-              .join(sums.select(F.col("id").alias("dst"), F.col("s").alias("_sd")), "dst")
-              .select("community", "src", "dst", (F.col("_ss") + F.col("_sd")).alias("score"))
-              .where(F.col("score") > 0))
-    normalised = lk.normalize_scores(scored)
-    truth = test.select("src", "dst", F.lit(1).alias("_t"))
-    rows = normalised.join(truth, ["src", "dst"], "left").select(
-        "community", "src", "dst", F.coalesce("_t", F.lit(0)).cast("int").alias("label"), "score")
+    split, train, test = split_community_edges(c, train_pct, seed)
+    sums = lk.concat_sums(c.members, train)
+    pairs = lk.pairs_within_groups(sums, ["community"], value="s").where(F.col("score") > 0)
+    known = split.select("src", "dst", (F.col("split") == "test").alias("_held"))
+    candidates = pairs.join(known, ["src", "dst"], "left").where(F.coalesce("_held", F.lit(True)))
+    rows = lk.normalize_scores(candidates, best=lk.best_concat_scores(sums, train)).select(
+        "community", "src", "dst", F.when(F.col("_held"), 1).otherwise(0).alias("label"), "score")
     return HeldOut(train, test, rows)
 
 
@@ -295,10 +294,13 @@ LINK_PREDICTION_ROWS_SQL = _HELD_OUT + "SELECT community, src, dst, label, score
 
 def score_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised score of every held-out friendship of a community, 0 when unscored."""
-    h = _held_out(spark, data_dir)
-    scores = h.rows.select("src", "dst", F.col("score").alias("_s"))
-    return h.test.join(scores, ["src", "dst"], "left").select(
-        "community", "src", "dst", F.coalesce("_s", F.lit(0.0)).alias("score"))
+    c = circle_community(spark, data_dir)
+    _, train, test = split_community_edges(c)
+    sums = lk.concat_sums(c.members, train)
+    source, target = [sums.select(F.col("id").alias(end), F.col("s").alias(f"_{end}")) for end in ("src", "dst")]
+    scored = test.join(source, "src").join(target, "dst").join(lk.best_concat_scores(sums, train), "community", "left")
+    total = F.col("_src") + F.col("_dst")
+    return scored.select("community", "src", "dst", F.when(total > 0, total / F.col("best")).otherwise(0.0).alias("score"))
 
 
 SCORE_HELD_OUT_SQL = _HELD_OUT + """
@@ -369,9 +371,7 @@ def common_auc(c: Community, train_pct: int = 90, seed: int = 42) -> DataFrame:
     bucket is counted: candidates are the ``s (s - 1) / 2`` same-label pairs
     minus the training edges, and positives are the test edges.
     """
-    split = cut_lineage(lk.split_edges(c.inner, train_pct, seed))
-    train = split.where(F.col("split") == "train").select("community", "src", "dst")
-    test = split.where(F.col("split") == "test").select("community", "src", "dst")
+    _, train, test = split_community_edges(c, train_pct, seed)
     weights = lk.community_weights(c.members, train)
     scored = lk.common_neighbour_scores(train, weights, train)
     truth = test.select("src", "dst", F.lit(1).alias("_t"))
