@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 
 from sociable.llm.texts import read_table
 from sociable.llm.token_store import text_ids, tokenizer_json
+from sociable.session import cut_lineage
 
 #: Lengths that share a slice when sums run from the longest length down.
 SLICE = 4096
@@ -42,7 +43,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``length``. Null lengths don't count. The sums run inside slices of neighbouring lengths and then over the
     slices, so that no task holds all lengths.
     """
-    rows = lengths.where(F.col("length").isNotNull()).groupBy("length").agg(F.count("*").alias("n_docs"))
+    # Materialised, since the rows, the slices and the total below would each encode all texts again.
+    rows = cut_lineage(lengths.where(F.col("length").isNotNull()).groupBy("length").agg(F.count("*").alias("n_docs")))
     rows = rows.withColumn("n_tokens", F.col("length") * F.col("n_docs")).withColumn("slice", F.floor(F.col("length") / SLICE))
     down = Window.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy("slice").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, 0)
