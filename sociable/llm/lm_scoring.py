@@ -6,9 +6,15 @@ product with a word's own vector is that word's score. It is trained by
 noise-contrastive estimation on every training text: each task improves the
 shared parameters on its own texts, and the results are averaged by weight.
 
-The frequent words are predicted one by one. All others share one class of the
-model, within which a word counts as its smoothed frequency, so the
-probabilities of all words that can occur, unseen ones together, add up to one.
+Every word that occurs often enough has vectors of its own, so the model grows
+with its training texts. Rarer words share vectors in bins, by their hash; there
+are as many bins as their tokens can teach. Within a bin a word counts as its
+smoothed frequency, so the probabilities of all words that can occur, unseen
+ones together, add up to one.
+
+The most frequent words are predicted in one step, the others in two: first a
+branch, then a word among those of the branch. Both steps add up to one over
+about as many outcomes as the square root of the number of words.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -40,101 +47,168 @@ def encode(texts: Iterable[str | None], places: dict[bytes, int]) -> tuple[list[
     return tokens, np.fromiter(flat, np.int64, sum(map(len, tokens)))
 
 
-def _summed(places: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """The sums of the rows of ``values`` by place."""
-    return np.stack([np.bincount(places, column, n) for column in values.T], axis=1)
+def in_bins(tokens: list[list[bytes]], places: np.ndarray, own: int, bins: int) -> np.ndarray:
+    """The model's word for each token: its place if that is below ``own``, or else one of the ``bins`` after those."""
+    words, rare = places.copy(), np.flatnonzero((places < 0) | (places >= own))
+    if len(rare):
+        flat = list(chain.from_iterable(tokens))
+        words[rare] = [own + crc32(flat[i]) % bins for i in rare.tolist()]
+    return words
+
+
+def _log_totals(scores: np.ndarray) -> np.ndarray:
+    """The log of the summed exponentials of each row; ``scores`` is used up."""
+    top = scores.max(axis=1, keepdims=True)
+    scores -= top
+    return np.log(np.exp(scores, out=scores).sum(axis=1)) + top[:, 0]
 
 
 @dataclass
 class LogBilinear:
-    """Parameters over the frequent words, by falling count, and last the class of all other words.
+    """Parameters over words, of which the first ``single`` are predicted in one step and the others by their branches.
 
-    ``rows`` holds all that training changes, in rows of ``rank + 1`` numbers: the words' vectors as contexts, and one
-    for the start of a text, each with a level; the matrices of the two places; the words' vectors as targets, each
-    with its own score. Levels let training treat the scores as log-probabilities; normalising takes them out again.
+    ``rows`` holds all that training changes, in rows of ``rank + 2`` numbers: the words' vectors as contexts, and one
+    for the start of a text, each with a level for either step; the matrices of the two places; the vectors of the first
+    step's outcomes and of the second's as targets, each with its own score. Levels let training treat the scores as
+    log-probabilities; normalising takes them out again.
     """
 
     rows: np.ndarray
     noise: np.ndarray
+    single: int
 
     def __post_init__(self):
-        n, rank = len(self.noise), self.rows.shape[1] - 1
-        self.context, self.level = self.rows[: n + 1, :rank], self.rows[: n + 1, rank]
-        self.turns = self.rows[n + 1 : -n, :rank].reshape(2, rank, rank)
-        self.target, self.bias = self.rows[-n:, :rank], self.rows[-n:, rank]
+        n, rank = len(self.noise), self.rows.shape[1] - 2
+        self.branches = self.branches_for(n, self.single)
+        self.context, self.level = self.rows[: n + 1, :rank], self.rows[: n + 1, rank:]
+        self.turns = self.rows[n + 1 : n + 1 + 2 * rank, :rank].reshape(2, rank, rank)
+        #: Where the targets of each step begin.
+        self.begin = (n + 1 + 2 * rank, n + 1 + 2 * rank + self.single + self.branches)
+        self.first, self.second = self.rows[self.begin[0] : self.begin[1]], self.rows[self.begin[1] :]
+
+    @staticmethod
+    def branches_for(words: int, single: int) -> int:
+        return int(np.ceil(np.sqrt(words - single)))
 
     @classmethod
-    def start(cls, counts: np.ndarray, rank: int = 16, seed: int = 11) -> LogBilinear:
-        """A model that knows the classes' frequencies and no contexts yet."""
+    def start(cls, counts: np.ndarray, rank: int = 16, seed: int = 11, single: int = 250) -> LogBilinear:
+        """A model that knows the words' frequencies and no contexts yet."""
+        n, single = len(counts), min(single, len(counts))
         noise = (counts + 1.0) / (counts + 1.0).sum()
-        context = np.random.default_rng(seed).normal(0, 0.5, (len(counts) + 1, rank))
-        rows = np.zeros((2 * len(counts) + 1 + 2 * rank, rank + 1), np.float32)
-        rows[:, :rank] = np.concatenate([context, np.eye(rank), np.eye(rank) / 2, np.zeros((len(counts), rank))])
-        rows[-len(counts) :, rank] = np.log(noise)
-        return cls(rows, noise)
-
-    def contexts(self, classes: np.ndarray, ends: int) -> tuple[np.ndarray, np.ndarray]:
-        """The classes one and two places before each token; ``ends`` is the class that ends a text."""
+        rows = np.zeros((2 * n + 1 + 2 * rank + cls.branches_for(n, single), rank + 2), np.float32)
+        rows[: n + 1, :rank] = np.random.default_rng(seed).normal(0, 0.5, (n + 1, rank))
+        rows[n + 1 : n + 1 + 2 * rank, :rank] = np.concatenate([np.eye(rank), np.eye(rank) / 2])
+        model = cls(rows, noise, single)
+        for targets, share in zip((model.first, model.second), model.shares()):
+            targets[:, rank] = np.log(share)
+        return model
+
+    def outcomes(self, words: np.ndarray) -> np.ndarray:
+        """What the first step predicts for each word: itself or its branch."""
+        return np.where(words < self.single, words, self.single + (words - self.single) % max(self.branches, 1))
+
+    def shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """How frequent the outcomes of the first step are, and those of the second among themselves."""
+        first = np.bincount(self.outcomes(np.arange(len(self.noise))), self.noise)
+        second = self.noise[self.single :]
+        return first, second / second.sum()
+
+    def contexts(self, words: np.ndarray, ends: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words one and two places before each token; ``ends`` is the word that ends a text."""
         start = len(self.noise)
-        one = np.r_[start, classes[:-1]]
+        one = np.r_[start, words[:-1]]
         one[one == ends] = start
         two = np.r_[start, one[:-1]]
         two[one == start] = start
         return one, two
 
-    def train(self, classes: np.ndarray, ends: int, rng: np.random.Generator, step: np.ndarray,
+    def train(self, words: np.ndarray, ends: int, rng: np.random.Generator, step: np.ndarray,
               rate: float = 0.1, batch: int = 1024, samples: int = 64) -> None:
         """One pass of noise-contrastive estimation over the tokens of whole texts.
 
-        A word that follows the same two words several times is looked at once, with that weight. The tokens of a batch share their noise words, so that all scores are matrix products. ``step`` holds the
-        squared slopes so far, by which the rates fall (Adagrad).
+        A word that follows the same two words several times is looked at once, with that weight. The tokens of a batch
+        share their noise, so that all scores are matrix products. ``step`` holds the squared slopes so far, by which
+        the rates fall (Adagrad); only the rows that a batch touches change.
         """
-        n, rank = self.target.shape
-        one, two = self.contexts(classes, ends)
-        runs, times = np.unique((one * (n + 1) + two) * n + classes, return_counts=True)
-        one, two, classes = runs // n // (n + 1), runs // n % (n + 1), runs % n
-        times = times.astype(np.float32)
-        share = np.log(samples * self.noise).astype(np.float32)
-        order = rng.permutation(len(classes))
-        for at in np.split(order, range(batch, len(order), batch)):
-            words, c1, c2 = classes[at], one[at], two[at]
-            noise = rng.choice(n, samples, p=self.noise)
+        n, rank = len(self.noise), self.context.shape[1]
+        one, two = self.contexts(words, ends)
+        pairs, pair = np.unique(one * (n + 1) + two, return_inverse=True)
+        runs, times = np.unique(pair * n + words, return_counts=True)
+        one, two = np.divmod(pairs[runs // n], n + 1)
+        words, times = runs % n, times.astype(np.float32)
+        shares = self.shares()
+        sums = [np.cumsum(share) for share in shares]
+        logs = [np.log(samples * share).astype(np.float32) for share in shares]
+        turned = np.arange(n + 1, n + 1 + 2 * rank)
+        order = rng.permutation(len(words))
+        for begin in range(0, len(order), batch):
+            at = order[begin : begin + batch]
+            c1, c2 = one[at], two[at]
             r1, r2 = self.context[c1], self.context[c2]
             predicted = r1 @ self.turns[0] + r2 @ self.turns[1]
-            target, level = self.target[words], self.level[c1] + self.level[c2]
-            true = np.einsum("bk,bk->b", predicted, target) + (self.bias - share)[words] + level
-            false = predicted @ self.target[noise].T + (self.bias - share)[noise] + level[:, None]
-            up = times[at] / (1 + np.exp(np.clip(true, -30, 30)))
-            down = -times[at, None] / (1 + np.exp(-np.clip(false, -30, 30)))
-            slope, lift = up[:, None] * target + down @ self.target[noise], up + down.sum(axis=1)
-            pull = np.column_stack([up[:, None] * predicted, up])
-            slopes = np.zeros_like(self.rows)
-            for c, turn in ((c1, self.turns[0]), (c2, self.turns[1])):
-                slopes[: n + 1] += _summed(c, np.column_stack([slope @ turn.T, lift]), n + 1)
-            slopes[n + 1 : -n, :rank] = np.concatenate([r1.T @ slope, r2.T @ slope])
-            slopes[-n:] = _summed(words, pull, n)
-            np.add.at(slopes[-n:], noise, np.column_stack([down.T @ predicted, down.sum(axis=0)]))
-            slopes /= times[at].sum()
-            step += slopes**2
-            self.rows += rate * slopes / np.sqrt(step)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What ``log_probabilities`` adds up: scores by place, context and word, and the log of each context's total.
-
-        A score is a sum over the two places, so the totals over all words are one product of two matrices.
+            slope, lift = np.zeros_like(predicted), np.zeros((len(at), 2), np.float32)
+            rows, slopes = [c1, c2, turned], []
+            later = np.flatnonzero(words[at] >= self.single)
+            for k, (own, outcomes, targets) in enumerate((
+                    (slice(None), self.outcomes(words[at]), self.first), (later, words[at][later] - self.single, self.second))):
+                if not len(outcomes):
+                    continue
+                noise = np.minimum(np.searchsorted(sums[k], rng.random(samples)), len(targets) - 1)
+                context, weight, level = predicted[own], times[at][own], self.level[c1, k][own] + self.level[c2, k][own]
+                target, others = targets[outcomes], targets[noise]
+                true = np.einsum("bk,bk->b", context, target[:, :rank]) + target[:, rank] - logs[k][outcomes] + level
+                false = context @ others[:, :rank].T + (others[:, rank] - logs[k][noise]) + level[:, None]
+                up = weight / (1 + np.exp(np.clip(true, -30, 30)))
+                down = -weight[:, None] / (1 + np.exp(-np.clip(false, -30, 30)))
+                slope[own] += up[:, None] * target[:, :rank] + down @ others[:, :rank]
+                lift[own, k] = up + down.sum(axis=1)
+                rows += [self.begin[k] + outcomes, self.begin[k] + noise]
+                slopes += [np.column_stack([up[:, None] * context, up, np.zeros_like(up)]),
+                           np.column_stack([down.T @ context, down.sum(axis=0), np.zeros(samples, np.float32)])]
+            turns = np.zeros((2 * rank, rank + 2), np.float32)
+            turns[:, :rank] = np.concatenate([r1.T @ slope, r2.T @ slope])
+            slopes = np.concatenate([*(np.column_stack([slope @ turn.T, lift]) for turn in self.turns), turns, *slopes])
+            rows = np.concatenate(rows)
+            by_row = np.argsort(rows)
+            rows = rows[by_row]
+            edges = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+            rows, slopes = rows[edges], np.add.reduceat(slopes[by_row], edges) / times[at].sum()
+            squares = step[rows] + slopes**2
+            step[rows] = squares
+            self.rows[rows] += rate * slopes / np.sqrt(squares)
+
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """What each context adds to the predicted vector, one and two places before the word."""
+        return self.context @ self.turns[0], self.context @ self.turns[1]
+
+    def log_probabilities(self, words: np.ndarray, ends: int, tables: tuple[np.ndarray, np.ndarray],
+                          batch: int = 256) -> np.ndarray:
+        """The natural log of each token's probability after its context, normalised over all words.
+
+        The totals of the first step are computed once for each distinct context, in batches.
         """
-        first = self.context @ self.turns[0] @ self.target.T + self.bias
-        second = self.context @ self.turns[1] @ self.target.T
-        top1, top2 = first.max(axis=1, keepdims=True), second.max(axis=1, keepdims=True)
-        totals = np.log(np.exp(first - top1) @ np.exp(second - top2).T) + top1 + top2.T
-        return first.astype(np.float32), second.astype(np.float32), totals.astype(np.float32)
-
-    def log_probabilities(self, classes: np.ndarray, ends: int,
-                          tables: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-        """The natural log of each token's probability after its context, normalised over all classes."""
-        one, two = self.contexts(classes, ends)
-        first, second, totals = tables
-        return first[one, classes].astype(float) + second[two, classes] - totals[one, two]
+        n, rank = len(self.noise), self.context.shape[1]
+        one, two = self.contexts(words, ends)
+        pairs, pair = np.unique(one * (n + 1) + two, return_inverse=True)
+        one, two = np.divmod(pairs, n + 1)
+        predicted = tables[0][one] + tables[1][two]
+        targets, own = np.ascontiguousarray(self.first[:, :rank].T), self.first[:, rank]
+        totals = np.zeros(len(pairs))
+        for at in range(0, len(pairs), batch):
+            totals[at : at + batch] = _log_totals(predicted[at : at + batch] @ targets + own)
+        outcomes = self.outcomes(words)
+        found = np.einsum("bk,bk->b", predicted[pair], self.first[outcomes, :rank]) + own[outcomes] - totals[pair]
+        later = np.flatnonzero(outcomes >= self.single)
+        later = later[np.argsort(outcomes[later], kind="stable")]
+        edges = np.flatnonzero(np.diff(outcomes[later], prepend=-1))
+        for a, b in zip(edges, [*edges[1:], len(later)]):
+            at, branch = later[a:b], outcomes[later[a]] - self.single
+            members = self.second[branch :: self.branches]
+            for part in np.split(at, range(4 * batch, len(at), 4 * batch)):
+                scores = predicted[pair[part]] @ members[:, :rank].T + members[:, rank]
+                reached = scores[np.arange(len(part)), (words[part] - self.single) // self.branches]
+                found[part] += reached - _log_totals(scores)
+        return found
 
 
 def count_words(docs: DataFrame, held: int = 500_000) -> DataFrame:
@@ -158,49 +232,53 @@ def count_words(docs: DataFrame, held: int = 500_000) -> DataFrame:
 def _averaged(docs: DataFrame, model: LogBilinear, places: dict[bytes, int], passes: int) -> LogBilinear:
     """The mean of the models that the tasks reach from ``model`` on their own texts, by their numbers of tokens.
 
-    Each batch of texts is gone over ``passes`` times.
+    Each batch of texts is gone over ``passes`` times. A row of parameters is the mean over the tasks that changed it.
     """
-    rank = model.target.shape[1]
     shared = docs.sparkSession.sparkContext.broadcast((model, places))
-    columns = [f"p{k}" for k in range(rank + 1)]
+    columns = [f"p{k}" for k in range(model.rows.shape[1])]
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start, known = shared.value
-        own, rest = LogBilinear(start.rows.copy(), start.noise), len(start.noise) - 1
+        own = LogBilinear(start.rows.copy(), start.noise, start.single)
         rng, step, tokens = np.random.default_rng(5), np.full_like(own.rows, 1e-6), 0
         for batch in batches:
-            classes = np.concatenate([encode(texts, known)[1] for texts in in_parts(batch["text"])])
-            classes[classes < 0] = rest
+            words = np.concatenate([
+                in_bins(*encode(texts, known), len(known), len(start.noise) - len(known)) for texts in in_parts(batch["text"])])
             for _ in range(passes):
-                own.train(classes, known[END], rng, step)
-            tokens += len(classes)
-        if tokens:
-            yield pd.DataFrame(own.rows * float(tokens), columns=columns).assign(row=np.arange(len(step)), tokens=tokens)
-
-    schema = ", ".join([*(f"{c} double" for c in columns), "row long", "tokens long"])
+                own.train(words, known[END], rng, step)
+            tokens += len(words)
+        changed = np.flatnonzero((own.rows != start.rows).any(axis=1))
+        for at in range(0, len(changed), 50_000):
+            rows = changed[at : at + 50_000]
+            yield pd.DataFrame(own.rows[rows], columns=columns).assign(row=rows, tokens=tokens)
+
+    schema = ", ".join([*(f"{c} float" for c in columns), "row long", "tokens long"])
     sums = docs.select("text").mapInPandas(train, schema).groupBy("row").agg(
-        *[(F.sum(c) / F.sum("tokens")).alias(c) for c in columns])
-    found = sums.toPandas().sort_values("row")
-    return LogBilinear(found[columns].to_numpy(np.float32), model.noise) if len(found) else model
+        *[(F.sum(F.col(c) * F.col("tokens")) / F.sum("tokens")).cast("float").alias(c) for c in columns])
+    found, rows = sums.toPandas(), model.rows.copy()
+    rows[found["row"].to_numpy(np.int64)] = found[columns].to_numpy(np.float32)
+    return LogBilinear(rows, model.noise, model.single)
 
 
-def score_texts(docs: DataFrame, training: str, classes: int = 1000, rank: int = 16, rounds: int = 1,
-                passes: int = 2, common: int = 1_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, training: str, classes: int = 250, rank: int = 16, rounds: int = 1,
+                passes: int = 2, common: int = 1_000_000, least: int = 100) -> DataFrame:
     """Scores ``text`` of every row of ``docs`` with a model of the rows where the boolean column ``training`` holds.
 
     Returns the other columns of ``docs`` with ``n_tokens`` (the end of the text counts as one), ``n_known`` (tokens
     that occur in training texts), ``train_tokens``, ``base_score`` (log10 under smoothed word frequencies) and
-    ``score`` (log10 under the model, which predicts ``classes`` words and groups by ``rank`` numbers each). Null
-    counts as an empty text. Without training texts all words are unseen.
+    ``score`` (log10 under the model, whose vectors have ``rank`` numbers). Null counts as an empty text. Without
+    training texts all words are unseen.
 
-    Words that make up at least one in ``common`` training tokens, so no more than ``common`` words, go to every
-    task; the others are rare and their counts are joined.
+    The model knows every word that occurs ``least`` times in training texts, and has a bin for every ``least`` tokens
+    of rarer words; it predicts the ``classes`` most frequent words in one step. The words it knows go to every task, as
+    do those that make up at least one in ``common`` training tokens; the counts of the others are joined.
     """
     spark = docs.sparkSession
     taught = docs.where(F.col(training)).select("text")
     counts = cut_lineage(count_words(taught))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = (F.col("n") * common >= total) & (F.octet_length("word") <= LONGEST) | (F.col("word") == F.lit(END))
+    short, end = F.octet_length("word") <= LONGEST, F.col("word") == F.lit(END)
+    frequent = ((F.col("n") >= least) | (F.col("n") * common >= total)) & short | end
     top = counts.where(frequent).toPandas().sort_values(["n", "word"], ascending=[False, True])
     if END not in set(top["word"]):
         top = pd.concat([top, pd.DataFrame({"word": [END], "n": [0]})])
@@ -208,26 +286,31 @@ def score_texts(docs: DataFrame, training: str, classes: int = 1000, rank: int =
     top = pd.concat([top[top["word"] == END], top[top["word"] != END]])
     places = {bytes(word): i for i, word in enumerate(top["word"])}
     known = top["n"].to_numpy(np.int64)
-    own = min(classes - 1, len(known))
-    rest_tokens, rest_words = int(total - known[:own].sum()), int(distinct - np.count_nonzero(known[:own]))
-    model = LogBilinear.start(np.r_[known[:own], rest_tokens].astype(float), rank)
+    own = 1 + int(np.count_nonzero(known[1:] >= least))
+    bins = max(1, int(total - known[:own].sum()) // least)
+    binned = counts.where(~((F.col("n") >= least) & short | end)).groupBy((F.crc32("word") % bins).alias("bin")).agg(
+        F.sum("n").alias("tokens"), F.count("*").alias("words")).toPandas()
+    in_bin = np.zeros((2, bins), np.int64)
+    in_bin[:, binned["bin"].to_numpy(np.int64)] = binned[["tokens", "words"]].to_numpy(np.int64).T
+    model = LogBilinear.start(np.r_[known[:own], in_bin[0]].astype(float), rank, single=min(classes, own))
     predicted = {word: i for word, i in places.items() if i < own}
     for _ in range(rounds):
         model = _averaged(taught, model, predicted, passes)
-    shared = spark.sparkContext.broadcast((model, model.tables(), places, np.log10(known + 1.0), known > 0))
-    in_rest = float(np.log10(rest_tokens + rest_words + 1))
+    # Within a bin, all unseen words together count as one more.
+    totals = np.r_[np.zeros(own), np.log10(in_bin.sum(axis=0) + 1.0)]
+    shared = spark.sparkContext.broadcast((model, model.tables(), places, np.log10(known + 1.0), known > 0, totals))
 
     @pandas_udf("n_tokens long, n_known long, logs double, score double, words array<binary>, times array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, tables, places, logs, seen = shared.value
+        model, tables, places, logs, seen, totals = shared.value
         logs, seen = np.r_[logs, 0.0], np.r_[seen, False]  # the last is for words not in places
         for texts in chain.from_iterable(map(in_parts, batches)):
             tokens, at = encode(texts, places)
             sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
             first = np.cumsum(sizes) - sizes
-            classes = np.where((at < 0) | (at >= own), own, at)
-            scores = model.log_probabilities(classes, places[END], tables) / np.log(10)
-            scores += np.where(classes == own, logs[at] - in_rest, 0)
+            words = in_bins(tokens, at, own, bins)
+            scores = model.log_probabilities(words, places[END], tables) / np.log(10)
+            scores += np.where(words >= own, logs[at] - totals[words], 0)
             rare = [Counter(t for t, i in zip(words, at[a : a + n]) if i < 0) for words, a, n in zip(tokens, first, sizes)]
             add = lambda values: np.add.reduceat(values, first) if len(first) else values
             yield pd.DataFrame({

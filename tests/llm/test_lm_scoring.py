@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from zlib import crc32
@@ -84,3 +85,12 @@ def test_contexts_help_on_unseen_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(4)
     found = score_texts(docs, "training", classes=100, passes=20).where("doc_id % 5 = 0").selectExpr("sum(base_score) b", "sum(score) s").first()
     assert found.s > 0.95 * found.b
+
+
+def test_words_beyond_the_most_frequent_are_told_apart(spark):
+    """Made-up texts in two vocabularies of equally frequent words, of which only a few are predicted in one step."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randrange(100)}" for _ in range(150)), i % 5 != 0) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(4)
+    found = score_texts(docs, "training", classes=20, passes=10).where("doc_id % 5 = 0").selectExpr("sum(base_score) b", "sum(score) s").first()
+    assert found.s > 0.93 * found.b
