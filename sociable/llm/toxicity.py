@@ -2,7 +2,9 @@
 
 Beside a weight, every term has a small vector; the product of two terms'
 vectors adds to the score when both occur. So pairs count that are harmless
-apart, such as an insult and the mention of a group.
+apart, such as an insult and the mention of a group. All terms take part, since
+one that tells nothing by itself may tell with another; hashing them into a fixed
+number of buckets bounds the memory.
 """
 
 from __future__ import annotations
@@ -23,17 +25,18 @@ from sociable.session import cut_lineage
 _WORDS = re.compile(r"\w+")
 #: Beginnings of words are terms too: a stem is known in forms not seen before.
 STEMS = (4, 5, 6)
+BUCKETS = 1 << 18
 
 
 def word_terms(word: str) -> list[int]:
-    """The hashes of a word and of its beginnings."""
-    return [crc32(word.encode())] + [crc32(f"{word[:n]}-".encode()) for n in STEMS if len(word) >= n]
+    """The buckets of a word and of its beginnings."""
+    return [crc32(word.encode()) % BUCKETS] + [crc32(f"{word[:n]}-".encode()) % BUCKETS for n in STEMS if len(word) >= n]
 
 
 def text_terms(text: str | None) -> np.ndarray:
     """The distinct hashed terms of a text."""
     words = set(_WORDS.findall(text.lower())) if text else ()
-    return np.unique(np.array([t for w in words for t in word_terms(w)], np.int64))
+    return np.unique(np.array([t for w in words for t in word_terms(w)], np.int32))
 
 
 def _summed(places: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
@@ -43,9 +46,8 @@ def _summed(places: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 @dataclass
 class FactorizationMachine:
-    """Weights and factors of the terms kept; ``places`` maps a term's hash to its row."""
+    """A weight and factors for each bucket of terms; those of buckets not seen in training are 0."""
 
-    places: dict[int, int]
     bias: float
     weights: np.ndarray
     factors: np.ndarray
@@ -53,20 +55,26 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, texts: list[np.ndarray], toxic: np.ndarray, rank: int = 8, steps: int = 400, batch: int = 256,
-            rate: float = 0.02, decay: float = 0.1, seed: int = 7) -> FactorizationMachine:
+            rate: float = 0.02, decay: float = 10, rare: int = 100, seed: int = 7) -> FactorizationMachine:
         """Learns from the terms of each text and whether it is toxic, by Adam with a falling rate, in ``steps`` batches or a few more.
 
-        With one class alone, every score is that class.
+        A term in few texts learns slowly, at half the rate if it is in ``rare`` of them, or else each text would be known
+        by the words that only it has. With one class alone, every score is that class.
         """
         n1, n0 = int(toxic.sum()), int((~toxic).sum())
         if not n1 or not n0:
-            return cls({}, 20.0 if n1 else -20.0, np.zeros(0), np.zeros((0, rank)))
-        hashes = np.unique(np.concatenate(texts))
-        texts = [np.searchsorted(hashes, own) for own in texts]
+            return cls(20.0 if n1 else -20.0, np.zeros(BUCKETS), np.zeros((BUCKETS, rank)))
+        found = np.zeros(BUCKETS, np.int64)
+        for own in texts:
+            found[own] += 1
+        known = np.flatnonzero(found)
+        place = np.cumsum(found > 0) - 1
+        texts = [place[own] for own in texts]
         rng = np.random.default_rng(seed)
         share = np.where(toxic, 0.5 * len(texts) / n1, 0.5 * len(texts) / n0)  # both classes weigh the same
-        x = np.concatenate([np.zeros((len(hashes) + 1, 1)), rng.normal(0, 0.05, (len(hashes) + 1, rank))], axis=1)
+        x = np.concatenate([np.zeros((len(known) + 1, 1)), rng.normal(0, 0.02, (len(known) + 1, rank))], axis=1)
         x[-1] = 0  # the bias, at column 0
+        rates = rate * np.r_[found[known] / (found[known] + rare), 1.0][:, None]
         m, v = np.zeros_like(x), np.zeros_like(x)
         parts = -(-len(texts) // batch)
         batches = [own for _ in range(0, steps, parts) for own in np.array_split(rng.permutation(len(texts)), parts)]
@@ -84,46 +92,30 @@ class FactorizationMachine:
             m += 0.1 * (slope - m)
             v += 0.001 * (slope**2 - v)
             left = 1 - (step - 1) / len(batches)
-            x -= rate * left * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-        places = {int(h): i for i, h in enumerate(hashes)}
-        return cls(places, float(x[-1, 0]), x[:-1, 0].copy(), x[:-1, 1:].copy())
+            x -= rates * left * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        rows = np.zeros((BUCKETS, rank + 1))
+        rows[known] = x[:-1]
+        return cls(float(x[-1, 0]), rows[:, 0].copy(), rows[:, 1:].copy())
 
     def score(self, text: str | None) -> float:
         """The probability that ``text`` is toxic; null counts as empty."""
         found: set[int] = set()
-        if text and self.places:
+        if text:
             for word in set(_WORDS.findall(text.lower())):
                 known = self.seen.get(word)
                 if known is None:
-                    known = tuple(self.places[t] for t in word_terms(word) if t in self.places)
+                    known = tuple(word_terms(word))
                     if len(self.seen) >= 300_000:
                         self.seen.clear()
                     self.seen[word] = known
-                if known:
-                    found.update(known)
-        at = sorted(found)
+                found.update(known)
+        at = np.array(sorted(found), np.int64)
         factors = self.factors[at]
         pairs = 0.5 * float((factors.sum(axis=0) ** 2 - (factors**2).sum(axis=0)).sum())
         margin = self.bias + float(self.weights[at].sum()) + pairs
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
-def telling_terms(sample: DataFrame, terms: int = 3000, clearness: float = 2.5) -> list[int]:
-    """The up to ``terms`` terms of ``sample`` (``label`` 0 or 1, ``terms``) whose shares in the classes differ most clearly.
-
-    They occur in at least two texts, and the difference is at least ``clearness`` standard errors.
-    """
-    n1, n0 = sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
-    if not n1 or not n0:
-        return []
-    counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum("label").alias("in1"), F.sum(1 - F.col("label")).alias("in0")).where("in1 + in0 > 1")
-    p = (F.col("in1") + F.col("in0") + 1) / (n1 + n0 + 2)
-    z = F.abs(F.col("in1") / n1 - F.col("in0") / n0) / F.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))
-    best = counts.withColumn("z", z).where(F.col("z") >= clearness).orderBy(F.desc("z"), "term").limit(terms)
-    return [row["term"] for row in best.collect()]
-
-
 def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 4000) -> FactorizationMachine:
     """Fits the machine on ``(doc_id, text)`` with the marks ``(doc_id, toxic)`` in ``labels``.
 
@@ -132,12 +124,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 40
     """
     marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("label"))
     hashed = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("h"))
-    terms = pandas_udf(lambda texts: texts.map(text_terms), "array<long>")
+    terms = pandas_udf(lambda texts: texts.map(text_terms), "array<int>")
     sample = sample_texts(docs, hashed.join(marks, "doc_id").select("h", "label"), texts_per_class)
-    sample = cut_lineage(sample.select(F.col("label").cast("int").alias("label"), terms("text").alias("terms")))
-    telling = F.array(*map(F.lit, telling_terms(sample))).cast("array<long>")
-    rows = sample.select("label", F.array_intersect("terms", telling).alias("terms")).toPandas()
-    texts = [np.asarray(t, np.int64) for t in rows["terms"]]
+    rows = sample.select(F.col("label").cast("int").alias("label"), terms("text").alias("terms")).toPandas()
+    texts = [np.asarray(t, np.int32) for t in rows["terms"]]
     return FactorizationMachine.fit(texts, rows["label"].to_numpy(int) > 0)
 
 

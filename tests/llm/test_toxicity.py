@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from sociable.llm.toxicity import FactorizationMachine, document_toxicity, text_terms
+from sociable.llm.toxicity import FactorizationMachine, document_toxicity, learn_toxicity, text_terms
 from tests.llm.conftest import prose
 
 
@@ -24,6 +24,16 @@ def test_learns_pairs_that_weights_alone_miss():
     assert max(machine.score("rain zumpfel"), machine.score("tree quarnix"), machine.score("stone")) < 0.5
 
 
+def test_learns_pairs_of_marks_as_common_in_both_classes(spark):
+    """Made-up texts: toxic if both or neither of two marks occur, each of which half the texts of either class have."""
+    marks = ["", " zumpfel", " quarnix", " zumpfel quarnix"]
+    rows = [(i, prose(i, 40) + marks[i % 4], int(i % 4 in (0, 3))) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = learn_toxicity(docs.where("doc_id < 1000").select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    right = [(machine.score(text) > 0.5) == bool(toxic) for _, text, toxic in rows[1000:]]
+    assert sum(right) >= 0.95 * len(right)
+
+
 def test_held_out_documents(spark, tmp_path):
     """Made-up insults mark the toxic half; two thirds of the labels teach, the rest test."""
     insults = ["you grubble", "what a snorkwit", "filthy grubble"]
