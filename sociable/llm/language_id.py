@@ -52,7 +52,10 @@ def _cells(codes: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """The learned languages, the filter's cells, and each language's share of false positives."""
+    """The learned languages, the filter's cells, and each language's share of false positives.
+
+    ``cells`` has a row of 64-bit numbers for every 64 languages.
+    """
 
     languages: list[str]
     cells: np.ndarray
@@ -61,21 +64,20 @@ class LanguageFilters:
     @classmethod
     def build(cls, languages: list[str], language: np.ndarray, codes: np.ndarray) -> LanguageFilters:
         """``language[i]`` (a position in ``languages``) has the n-gram ``codes[i]``."""
-        cells = np.zeros(1 << CELL_BITS, np.uint64)
-        bits = np.uint64(1) << language.astype(np.uint64)
+        cells = np.zeros((-(-len(languages) // 64), 1 << CELL_BITS), np.uint64)
+        bits = np.uint64(1) << (language % 64).astype(np.uint64)
         for at in _cells(codes.astype(np.uint32)):
-            np.bitwise_or.at(cells, at, bits)
-        filled = np.array([np.count_nonzero(cells >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))])
-        return cls(languages, cells, (filled / len(cells)) ** len(HASHES))
+            np.bitwise_or.at(cells, (language // 64, at), bits)
+        filled = np.array([np.count_nonzero(cells[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(languages))])
+        return cls(languages, cells, (filled / (1 << CELL_BITS)) ** len(HASHES))
 
     def shares(self, text: str) -> np.ndarray:
         """For each language, the share of the text's n-grams that it holds, corrected for false positives."""
         codes = grams(text)
-        masks = np.full(len(codes), -1, np.int64).view(np.uint64)
-        for at in _cells(codes):
-            masks &= self.cells[at]
+        places = list(_cells(codes))
+        masks = [np.bitwise_and.reduce([row[at] for at in places]) for row in self.cells]
         hits = np.concatenate([
-            np.bincount((masks >> np.uint64(8 * i) & np.uint64(255)).astype(np.uint8), minlength=256) @ _BITS
+            np.bincount((masks[i // 8] >> np.uint64(8 * (i % 8)) & np.uint64(255)).astype(np.uint8), minlength=256) @ _BITS
             for i in range((len(self.languages) + 7) // 8)
         ])[: len(self.languages)]
         return np.clip((hits / len(codes) - self.false_share) / (1 - self.false_share), 0, 1)
@@ -102,9 +104,8 @@ def learn_filters(docs: DataFrame, texts_per_language: int = 3000, contrast: flo
                   min_count: int = 3) -> LanguageFilters:
     """Learns the filters from ``(text, lang)``; rows where either is null teach nothing.
 
-    The n-grams come from about ``texts_per_language`` distinct texts of each of
-    the 64 languages with most n-grams. A language has an n-gram if it shows it ``min_count``
-    times and at no less than ``contrast`` of the rate of the language where it
+    The n-grams come from about ``texts_per_language`` distinct texts of each
+    language. A language has an n-gram if it shows it ``min_count`` times and at no less than ``contrast`` of the rate of the language where it
     is most frequent, so that a few foreign lines in its texts do no harm.
     """
     classes = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("h"), F.col("lang").alias("label"))
@@ -116,8 +117,7 @@ def learn_filters(docs: DataFrame, texts_per_language: int = 3000, contrast: flo
              .withColumn("best", F.max("rate").over(Window.partitionBy("code")))
              .where((F.col("rate") >= contrast * F.col("best")) & (F.col("n") >= min_count))
              .select("label", "code").toPandas())
-    languages = sorted(found["label"].value_counts().index[:64])
-    found = found[found["label"].isin(languages)]
+    languages = sorted(found["label"].unique())
     place = {language: i for i, language in enumerate(languages)}
     return LanguageFilters.build(languages, found["label"].map(place).to_numpy(np.int64), found["code"].to_numpy(np.int64))
 

@@ -52,15 +52,12 @@ def sample_texts(docs: DataFrame, classes: DataFrame, per_class: int) -> DataFra
     ``classes`` has ``(h, label)``, where ``h`` is the ``xxhash64`` of a text in
     ``docs``; of several labels the largest counts. A text is taken if its hash
     lies below the share its class needs, so copies count once, reruns agree,
-    and the sample is bounded whatever the size of the table. The 256 most
-    frequent classes are taken.
+    and the sample is bounded by the number of classes, not by the size of the table.
     """
     known = cut_lineage(classes.where(F.col("label").isNotNull()).groupBy("h").agg(F.max("label").alias("label")))
-    sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(256).collect()
-    if not sizes:
-        return known.select("label", F.lit("").alias("text"))
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["label"], min(1.0, per_class / r["count"]))])
-    chosen = known.where(F.col("h") / float(2**64) + 0.5 <= share[F.col("label")])
+    sizes = known.groupBy("label").agg(F.count("*").alias("size"))
+    chosen = known.join(F.broadcast(sizes), "label").where(
+        F.col("h") / float(2**64) + 0.5 <= F.least(F.lit(1.0), per_class / F.col("size"))).select("h", "label")
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("h"), "text")
     return (texts.join(F.broadcast(chosen), "h").groupBy("h")
             .agg(F.first("text").alias("text"), F.first("label").alias("label")).select("label", "text"))

@@ -38,3 +38,15 @@ def test_odd_and_empty_tables(spark, odd_dir, odd_documents, empty_dir):
     found = document_languages(spark, odd_dir).collect()
     assert len(found) == odd_documents.count() and {r.lang_pred for r in found} <= {"en", "de", UNKNOWN}
     assert document_languages(spark, empty_dir).count() == 0
+
+
+def test_hundreds_of_languages_are_learned(spark):
+    """Made-up languages, each with ten words of its own."""
+    rows = []
+    for i in range(300):
+        rng = random.Random(i)
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(10)]
+        rows += [(" ".join(rng.choices(words, k=30)), f"l{i:03}") for _ in range(4)]
+    filters = learn_filters(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(filters.languages) == 300
+    assert all(filters.identify(text)[0] == language for text, language in rows)
