@@ -149,8 +149,9 @@ def search_shards(shards: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     Returns ``(query_id, rank, vec_id, score)`` with the Euclidean distance in double precision; ties go to the
     smaller id. One row with the query's own id and vector is left out. Queries travel to the shards in blocks.
     """
-    blocks = (queries.withColumn("dim", F.size("vector"))
-              .withColumn("block", F.floor(F.col("query_id") / F.lit(100 * QUERY_BLOCK)))
+    queries = queries.withColumn("dim", F.size("vector"))
+    sizes = queries.groupBy("dim").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
+    blocks = (queries.join(sizes, "dim").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
               .groupBy("dim", "block").agg(F.collect_list(F.struct("query_id", "vector")).alias("queries")))
     layout = shards.select("dim", "shards").distinct()
     visits = blocks.join(F.broadcast(layout), "dim").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
@@ -162,17 +163,18 @@ def search_shards(shards: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
                 vectors = np.frombuffer(visit.vectors, np.float32).reshape(-1, visit.dim)
                 links = np.frombuffer(visit.links, "<i4").reshape(len(vectors), -1)
                 wanted = np.stack([q["vector"] for q in visit.queries]).astype(np.float32)
-                found = beam_search(vectors, links, wanted, max(QUERY_BEAM, 2 * k))[0][:, : k + 1]
+                found = beam_search(vectors, links, wanted, max(QUERY_BEAM, 2 * k))[0]
                 out = []
                 for query, vector, places in zip(visit.queries, wanted.astype(float), found):
                     places = places[places >= 0]
                     exact = np.sqrt(((vectors[places].astype(float) - vector) ** 2).sum(axis=1))
+                    # The ids of equally near vectors decide, so all of the last distance that counts are looked at.
+                    near = exact <= np.sort(exact)[: k + 1][-1]
                     own = int(query["query_id"])
-                    for place, score in zip(places, exact):
-                        ids = [int(i) for i in visit.ids[place]]
-                        if score == 0 and own in ids:
-                            ids.remove(own)
-                        out += [(own, i, float(score)) for i in ids]
+                    each = sorted((score, int(i)) for place, score in zip(places[near], exact[near].tolist()) for i in visit.ids[place])
+                    if (0.0, own) in each:
+                        each.remove((0.0, own))
+                    out += [(own, i, score) for score, i in each[:k]]
                 yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     found = visits.mapInPandas(search, "query_id long, vec_id long, score double")

@@ -10,7 +10,7 @@ from zlib import crc32
 
 import pytest
 
-from sociable.llm import importance_resampling
+from sociable.llm import texts
 from sociable.llm.importance_resampling import resample
 from tests.llm.conftest import prose
 
@@ -41,7 +41,7 @@ def plain_draw(rows, target, percent, longest, buckets, min_words, seed):
 
 @pytest.mark.parametrize("longest", [1, 3])
 def test_matches_plain_counting(spark, odd_documents, monkeypatch, longest):
-    monkeypatch.setattr(importance_resampling, "PART_BYTES", 5000)
+    monkeypatch.setattr(texts, "PART_BYTES", 5000)
     rows = [(r.doc_id, r.text) for r in odd_documents.collect()]
     target = [prose(3, 200), None, "", "Ä é ß 日本語"]
     docs = spark.createDataFrame(rows, "id long, text string").repartition(3)
@@ -52,8 +52,8 @@ def test_matches_plain_counting(spark, odd_documents, monkeypatch, longest):
 
 def test_draws_what_resembles_the_target(spark):
     """Made-up documents in two vocabularies; the target uses one of them."""
-    texts = [prose(i, 60) if i % 2 else prose(i, 60).replace("a", "o").replace("e", "u") for i in range(400)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    both = [prose(i, 60) if i % 2 else prose(i, 60).replace("a", "o").replace("e", "u") for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(both)), "id long, text string")
     drawn = resample(docs, spark.createDataFrame([(prose(1000, 2000),)], "text string"), percent=20, longest=1).where("rank is not null")
     ids = [r.id for r in drawn.collect()]
     assert len(ids) == 80 and sum(i % 2 for i in ids) >= 60

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
-from sociable.llm.toxicity import FactorizationMachine, document_toxicity, learn_toxicity, text_terms
+from sociable.llm.toxicity import BUCKETS, FactorizationMachine, document_toxicity, learn_toxicity, text_terms, word_terms
 from tests.llm.conftest import prose
 
 
@@ -34,6 +35,16 @@ def test_learns_pairs_of_marks_as_common_in_both_classes(spark):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_score_is_the_sum_over_all_terms_and_pairs():
+    rng = np.random.default_rng(1)
+    machine = FactorizationMachine(-0.3, rng.normal(0, 0.1, BUCKETS), rng.normal(0, 0.1, (BUCKETS, 3)))
+    for text in (None, "", "one", "Straße One one two", prose(4, 60)):
+        terms = sorted({t for word in (text or "").lower().replace(".", " ").split() for t in word_terms(word)})
+        margin = -0.3 + sum(machine.weights[t] for t in terms)
+        margin += sum(machine.factors[a] @ machine.factors[b] for i, a in enumerate(terms) for b in terms[:i])
+        assert machine.score(text) == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
 def test_held_out_documents(spark, tmp_path):
     """Made-up insults mark the toxic half; two thirds of the labels teach, the rest test."""
     insults = ["you grubble", "what a snorkwit", "filthy grubble"]

@@ -55,3 +55,11 @@ def test_fewer_candidates_than_wanted(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 2.0]), (2, [1.0, 2.0])], "vec_id long, embedding array<double>")
     found = nearest_neighbours(table, F.col("vec_id") == 0, k=10).collect()
     assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 2, 0.0), (2, 1, 1.0)]
+
+
+def test_equally_near_vectors_count_by_id(spark):
+    """64 different vectors lie at distance 1 from the query, and ids don't follow the order of rows."""
+    rows = [(0, [4.0] * 64)] + [((37 * i) % 64 + 1, [4.0 + (i == k) for k in range(64)]) for i in range(64)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") == 0, k=10).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == [(i, i, 1.0) for i in range(1, 11)]
