@@ -39,7 +39,8 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, bea
     norms, rows = (vectors**2).sum(axis=1), np.arange(q)[:, None]
     seen = np.zeros((q, n + 1), bool)
     seen[:, n] = True  # -1 stands for no vector
-    entries = np.unique(np.linspace(0, n - 1, min(n, 8)).astype(int))
+    # Starting from a full beam costs one product of matrices, and finds vectors that no edge leads to in small shards.
+    entries = np.unique(np.linspace(0, n - 1, min(n, beam)).astype(int))
     seen[:, entries] = True
     places = np.full((q, beam), -1)
     scores = np.full((q, beam), np.inf, np.float32)
