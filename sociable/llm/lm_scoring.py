@@ -6,11 +6,11 @@ product with a word's own vector is that word's score. It is trained by
 noise-contrastive estimation on every training text: each task improves the
 shared parameters on its own texts, and the results are averaged by weight.
 
-Every word that occurs often enough has vectors of its own, so the model grows
-with its training texts. Rarer words share vectors in bins, by their hash; there
-are as many bins as their tokens can teach. Within a bin a word counts as its
-smoothed frequency, so the probabilities of all words that can occur, unseen
-ones together, add up to one.
+The most frequent words have vectors of their own. All others share vectors in
+bins, by their hash, so that every word takes part, but the size of the model
+doesn't depend on that of the corpus. Within a bin a word counts as its smoothed
+frequency, for which all words are counted; so the probabilities of all words
+that can occur, unseen ones together, add up to one.
 
 The most frequent words are predicted in one step, the others in two: first a
 branch, then a word among those of the branch. Both steps add up to one over
@@ -36,8 +36,6 @@ from sociable.session import cut_lineage
 
 #: Ends a text and counts as a token; it can't be a word, since words hold no line feed.
 END = b"\n"
-#: Words longer than this, in bytes, are looked up by a join however frequent they are.
-LONGEST = 64
 
 
 def encode(texts: Iterable[str | None], places: dict[bytes, int]) -> tuple[list[list[bytes]], np.ndarray]:
@@ -57,10 +55,9 @@ def in_bins(tokens: list[list[bytes]], places: np.ndarray, own: int, bins: int)
 
 
 def _log_totals(scores: np.ndarray) -> np.ndarray:
-    """The log of the summed exponentials of each row; ``scores`` is used up."""
-    top = scores.max(axis=1, keepdims=True)
-    scores -= top
-    return np.log(np.exp(scores, out=scores).sum(axis=1)) + top[:, 0]
+    """The log of the summed exponentials of each row; ``scores``, which are near log-probabilities, are used up."""
+    np.clip(scores, -80, 80, out=scores)
+    return np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 @dataclass
@@ -123,7 +120,7 @@ class LogBilinear:
         return one, two
 
     def train(self, words: np.ndarray, ends: int, rng: np.random.Generator, step: np.ndarray,
-              rate: float = 0.1, batch: int = 1024, samples: int = 64) -> None:
+              rate: float = 0.1, batch: int = 1024, samples: int = 16) -> None:
         """One pass of noise-contrastive estimation over the tokens of whole texts.
 
         A word that follows the same two words several times is looked at once, with that weight. The tokens of a batch
@@ -232,7 +229,7 @@ def count_words(docs: DataFrame, held: int = 500_000) -> DataFrame:
 def _averaged(docs: DataFrame, model: LogBilinear, places: dict[bytes, int], passes: int) -> LogBilinear:
     """The mean of the models that the tasks reach from ``model`` on their own texts, by their numbers of tokens.
 
-    Each batch of texts is gone over ``passes`` times. A row of parameters is the mean over the tasks that changed it.
+    Each part of a task's texts is gone over ``passes`` times. A row of parameters is the mean over the tasks that changed it.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model, places))
     columns = [f"p{k}" for k in range(model.rows.shape[1])]
@@ -242,11 +239,11 @@ def _averaged(docs: DataFrame, model: LogBilinear, places: dict[bytes, int], pas
         own = LogBilinear(start.rows.copy(), start.noise, start.single)
         rng, step, tokens = np.random.default_rng(5), np.full_like(own.rows, 1e-6), 0
         for batch in batches:
-            words = np.concatenate([
-                in_bins(*encode(texts, known), len(known), len(start.noise) - len(known)) for texts in in_parts(batch["text"])])
-            for _ in range(passes):
-                own.train(words, known[END], rng, step)
-            tokens += len(words)
+            for texts in in_parts(batch["text"]):
+                words = in_bins(*encode(texts, known), len(known), len(start.noise) - len(known))
+                for _ in range(passes):
+                    own.train(words, known[END], rng, step)
+                tokens += len(words)
         changed = np.flatnonzero((own.rows != start.rows).any(axis=1))
         for at in range(0, len(changed), 50_000):
             rows = changed[at : at + 50_000]
@@ -260,8 +257,8 @@ def _averaged(docs: DataFrame, model: LogBilinear, places: dict[bytes, int], pas
     return LogBilinear(rows, model.noise, model.single)
 
 
-def score_texts(docs: DataFrame, training: str, classes: int = 250, rank: int = 16, rounds: int = 1,
-                passes: int = 2, common: int = 1_000_000, least: int = 100) -> DataFrame:
+def score_texts(docs: DataFrame, training: str, classes: int = 100, rank: int = 16, rounds: int = 1,
+                passes: int = 1, common: int = 1_000_000, words: int = 4096, bins: int = 12288) -> DataFrame:
     """Scores ``text`` of every row of ``docs`` with a model of the rows where the boolean column ``training`` holds.
 
     Returns the other columns of ``docs`` with ``n_tokens`` (the end of the text counts as one), ``n_known`` (tokens
@@ -269,29 +266,28 @@ def score_texts(docs: DataFrame, training: str, classes: int = 250, rank: int =
     ``score`` (log10 under the model, whose vectors have ``rank`` numbers). Null counts as an empty text. Without
     training texts all words are unseen.
 
-    The model knows every word that occurs ``least`` times in training texts, and has a bin for every ``least`` tokens
-    of rarer words; it predicts the ``classes`` most frequent words in one step. The words it knows go to every task, as
-    do those that make up at least one in ``common`` training tokens; the counts of the others are joined.
+    The model knows the ``words`` most frequent words of the training texts and has ``bins`` for the others; it predicts the
+    ``classes`` most frequent words in one step. Words that make up at least one in ``common`` training tokens go to every
+    task, so there are ``common`` of them at most; the counts of the others are joined. Long texts are trained on and
+    scored a few at a time.
     """
     spark = docs.sparkSession
     taught = docs.where(F.col(training)).select("text")
     counts = cut_lineage(count_words(taught))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    short, end = F.octet_length("word") <= LONGEST, F.col("word") == F.lit(END)
-    frequent = ((F.col("n") >= least) | (F.col("n") * common >= total)) & short | end
+    frequent = (F.col("n") * common >= total) | (F.col("word") == F.lit(END))
     top = counts.where(frequent).toPandas().sort_values(["n", "word"], ascending=[False, True])
     if END not in set(top["word"]):
         top = pd.concat([top, pd.DataFrame({"word": [END], "n": [0]})])
     # The end of a text is always predicted by itself, like the most frequent words.
     top = pd.concat([top[top["word"] == END], top[top["word"] != END]])
     places = {bytes(word): i for i, word in enumerate(top["word"])}
-    known = top["n"].to_numpy(np.int64)
-    own = 1 + int(np.count_nonzero(known[1:] >= least))
-    bins = max(1, int(total - known[:own].sum()) // least)
-    binned = counts.where(~((F.col("n") >= least) & short | end)).groupBy((F.crc32("word") % bins).alias("bin")).agg(
-        F.sum("n").alias("tokens"), F.count("*").alias("words")).toPandas()
+    known, own = top["n"].to_numpy(np.int64), min(words, len(top))
+    binned = counts.groupBy((F.crc32("word") % bins).alias("bin")).agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).toPandas()
     in_bin = np.zeros((2, bins), np.int64)
     in_bin[:, binned["bin"].to_numpy(np.int64)] = binned[["tokens", "words"]].to_numpy(np.int64).T
+    for word, n in zip(top["word"][:own], known[:own].tolist()):  # these have vectors of their own
+        in_bin[:, crc32(word) % bins] -= (n, int(n > 0))
     model = LogBilinear.start(np.r_[known[:own], in_bin[0]].astype(float), rank, single=min(classes, own))
     predicted = {word: i for word, i in places.items() if i < own}
     for _ in range(rounds):

@@ -48,8 +48,8 @@ def test_rare_words_count_the_same_by_the_join(spark, odd_documents):
     from pyspark.sql import functions as F
 
     docs = odd_documents.select("doc_id", "text", F.lit(True).alias("training"))
-    few = score_texts(docs, "training", common=50, classes=20, rounds=1).collect()
-    many = score_texts(docs, "training", common=10**6, classes=20, rounds=1).collect()
+    few = score_texts(docs, "training", common=50, classes=20, rounds=1, words=5).collect()
+    many = score_texts(docs, "training", common=10**6, classes=20, rounds=1, words=5).collect()
     key = lambda r: (str(r.doc_id), r.n_tokens)
     for a, b in zip(sorted(few, key=key), sorted(many, key=key)):
         assert (a.doc_id, a.n_tokens, a.n_known) == (b.doc_id, b.n_tokens, b.n_known)
