@@ -26,22 +26,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sociable.llm.texts import read_table
+from sociable.llm.texts import arrow_parts, read_table
 from sociable.operators.ordering import global_rank
 from sociable.session import cut_lineage
 
 #: What separates words once A-Z are in lower case: ASCII characters other than digits and letters.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Bytes of text that are looked at together, one text at least.
-PART_BYTES = 8_000_000
-
-
-def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in parts of about ``PART_BYTES``, with nulls as empty texts."""
-    texts = pc.fill_null(texts, "")
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // PART_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
-    return (texts[a:b] for a, b in zip(edges, edges[1:]) if a < b)
 
 
 def hashed_features(texts: pa.Array, longest: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,7 +63,7 @@ def bucket_counts(texts: DataFrame, longest: int, buckets: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for part in in_parts(batch.column(0)):
+            for part in arrow_parts(batch.column(0)):
                 for _, found in hashed_features(part, longest, buckets):
                     total += np.bincount(found, minlength=buckets)
         used = np.flatnonzero(total)
@@ -114,7 +104,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, longest: int
 
     @F.arrow_udf("struct<n_words: long, n_features: long, weight: long>")
     def weights(texts: pa.Array) -> pa.Array:
-        parts = [weigh(part, shared.value, longest) for part in in_parts(texts)]
+        parts = [weigh(part, shared.value, longest) for part in arrow_parts(texts)]
         columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *(p[k] for p in parts)])) for k in range(3)]
         return pa.StructArray.from_arrays(columns, ["n_words", "n_features", "weight"])
 

@@ -20,13 +20,16 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sociable.llm.texts import arrow_parts
 from sociable.session import cut_lineage
 
 #: A word, once A-Z are in lower case.
@@ -42,22 +45,23 @@ STEPS = sorted(d for d in product((-1, 0, 1), repeat=GROUPS)
                if sum(map(abs, d)) <= 2 and abs(sum(d)) <= 1 and d >= (0,) * GROUPS)
 
 
-def count_words(texts: DataFrame, held: int = 300_000) -> DataFrame:
+def count_words(texts: DataFrame, held: int = 200_000) -> DataFrame:
     """How often each run of letters occurs in the column ``text``, as ``(word, n)``; counted in each task first."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sent(counts: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                if text:
-                    counts.update(_LETTERS.findall(text.encode("utf-8").lower().decode("utf-8")))
-                if len(counts) > held:
-                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        if counts:
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        for part in chain.from_iterable(arrow_parts(batch.column(0)) for batch in batches):
+            for text in pc.ascii_lower(part).to_pylist():
+                counts.update(_LETTERS.findall(text))
+            if len(counts) > held:
+                yield sent(counts)
+                counts.clear()
+        yield sent(counts)
 
-    return texts.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def letter_columns(codes: np.ndarray) -> np.ndarray:
@@ -94,8 +98,23 @@ def near_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return i[right], j[right]
 
 
+def best_of(own: np.ndarray, other: np.ndarray, owners: np.ndarray, others: np.ndarray, ns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each row of ``owners`` among ``own``: the number of its partners ``other``, and the most frequent by ``ns``.
+
+    The words are sorted, so places stand for their order.
+    """
+    if len(own):
+        order = np.lexsort((other, -ns[other], own))
+        own, other = own[order], other[order]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        text = lambda rows: pa.array([row.tobytes().decode("utf-32-le") for row in rows])
+        yield pa.RecordBatch.from_arrays([
+            text(owners[own[first]]), pa.array(np.diff(first, append=len(own))), text(others[other[first]]), pa.array(ns[other[first]]),
+        ], ["word", "n_near", "best", "best_n"])
+
+
 def _blocks(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(cell, part, words, ns)`` with the sorted words of each block, and the number of ``parts`` of each ``cell``."""
+    """``(cell, part, words, ns)`` with the sorted words of each block in a row, and the number of ``parts`` of each ``cell``."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -110,7 +129,7 @@ def _blocks(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     sizes = cut_lineage(dealt.groupBy("cell").agg(F.ceil(n).cast("int").alias("parts")))
     blocks = dealt.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("word"), "parts").cast("int"))
     blocks = blocks.groupBy("cell", "part").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("w"))
-    return cut_lineage(blocks.select("cell", "part", F.col("w.word").alias("words"), F.col("w.n").alias("ns"))), sizes
+    return cut_lineage(blocks.select("cell", "part", F.array_join("w.word", "").alias("words"), F.col("w.n").alias("ns"))), sizes
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -124,24 +143,19 @@ def near_words(words: DataFrame) -> DataFrame:
     pairs = left.join(blocks, ["cell", "part"]).where((F.col("cell") != F.col("own_cell")) | (F.col("part") >= F.col("own_part")))
     pairs = pairs.select((F.struct("cell", "part") == F.struct("own_cell", "own_part")).alias("same"), "own_words", "own_ns", "words", "ns")
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        points = lambda words: np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in batch.itertuples():
-                i, j = near_pairs(points(pair.own_words), points(pair.words))
-                sides = [(i, j, pair.own_words, pair.words, pair.ns)]
-                if not pair.same:  # there, both directions are among the pairs already
-                    sides.append((j, i, pair.words, pair.own_words, pair.own_ns))
-                for own, other, owners, others, ns in sides:
-                    if len(own):
-                        order = np.lexsort((other, -ns[other], own))  # words are sorted, so places stand for their order
-                        own, other = own[order], other[order]
-                        first = np.flatnonzero(np.diff(own, prepend=-1))
-                        yield pd.DataFrame({
-                            "word": owners[own[first]], "n_near": np.diff(first, append=len(own)),
-                            "best": others[other[first]], "best_n": ns[other[first]]})
-
-    found = pairs.mapInPandas(compare, "word string, n_near long, best string, best_n long")
+            for k in range(batch.num_rows):  # one pair of blocks at a time, so that few words are in memory
+                same, own_text, own_ns, text, ns = (column[k] for column in batch.columns)
+                own_ns, ns = own_ns.values.to_numpy(), ns.values.to_numpy()
+                owners, others = (np.frombuffer(t.as_py().encode("utf-32-le"), "<u4").reshape(len(n), -1)
+                                  for t, n in ((own_text, own_ns), (text, ns)))
+                i, j = near_pairs(owners, others)
+                yield from best_of(i, j, owners, others, ns)
+                if not same.as_py():  # there, both directions are among the pairs already
+                    yield from best_of(j, i, others, owners, own_ns)
+
+    found = pairs.mapInArrow(compare, "word string, n_near long, best string, best_n long")
     return found.groupBy("word").agg(
         F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("best_n")).alias("less"), "best")).alias("b")).select(
         "word", "n_near", "b.best", (-F.col("b.less")).alias("best_n"))

@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from sociable.session import cut_lineage
 #: The white space between words, and a word, as regular expressions.
 GAP = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+#: Bytes of text in Arrow arrays that are looked at together.
+PART_BYTES = 8_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +45,14 @@ def in_parts(texts: pd.Series, characters: int = 2_000_000) -> Iterator[pd.Serie
     return (texts.iloc[a:b] for a, b in zip(edges, edges[1:]) if a < b)
 
 
+def arrow_parts(texts: pa.Array, size: int | None = None) -> Iterator[pa.Array]:
+    """``texts`` in parts of about ``size`` bytes, one text at least, with nulls as empty texts."""
+    texts = pc.fill_null(texts, "")
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // (size or PART_BYTES)
+    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+    return (texts[a:b] for a, b in zip(edges, edges[1:]) if a < b)
+
+
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves ``fold`` when divided by ``folds``; false for a null id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
