@@ -1,9 +1,10 @@
 """Batch jobs that write their results: ingestion, merges, exports and the end-to-end runs.
 
-Each job takes an input folder and writes under ``output_dir(spark, name)``
-(``spark.sociable.output.dir`` or the shared checkpoint folder): batch results
-in a new ``run_dir`` folder per run, the merged member and trust-event tables
-in one persistent folder that only gains new numbered sub-folders. The
+Each job takes an input folder and writes to ``output_dir(spark, name, data_dir)``
+(below ``spark.sociable.output.dir`` or the shared checkpoint folder). There the
+results of a batch job replace those of its earlier runs, see
+:func:`~sociable.sources.sinks.replacing`; the merged member and trust-event
+tables only gain new numbered sub-folders. The
 ``*_job``-style entry points return the DataFrame the job publishes, read back
 from what was written where the job persists a table.
 """
@@ -32,7 +33,7 @@ from sociable.plans.common_sql import (
     with_ctes,
 )
 from sociable.plans.links import LINK_PREDICTION_ROWS_SQL, Community, held_out_scores, labelled_graph
-from sociable.session import cut_lineage, output_dir, run_dir
+from sociable.session import cut_lineage, output_dir
 from sociable.sources import sinks
 from sociable.sources.circles import circle_labels
 from sociable.sources.friends import (
@@ -58,7 +59,7 @@ class IngestReport:
 def ingest_friend_lines(lines: DataFrame, out: str) -> IngestReport:
     """Writes valid lines as edges to ``out/edges`` and invalid ones to ``out/quarantine``.
 
-    Both folders must be new; :func:`friend_edge_ingest` takes a new run folder each time.
+    Neither folder may exist yet.
     """
     classified = classify_lines(lines)
     classified.where("valid").select("source_file", "line_no", "src", "dst") \
@@ -72,10 +73,15 @@ def ingest_friend_lines(lines: DataFrame, out: str) -> IngestReport:
     return report
 
 
+def _replacing(spark: SparkSession, name: str, data_dir: str):
+    """A folder for the results of one run of job ``name`` on ``data_dir``, replacing those of the run before."""
+    return sinks.replacing(spark, output_dir(spark, name, data_dir))
+
+
 def friend_edge_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean edge table of the friend edge list; invalid lines are quarantined."""
-    out = run_dir(spark, "friend_edge_ingest", data_dir)
-    ingest_friend_lines(read_table(spark, data_dir, "friend_lines"), out)
+    with _replacing(spark, "friend_edge_ingest", data_dir) as out:
+        ingest_friend_lines(read_table(spark, data_dir, "friend_lines"), out)
     return spark.read.parquet(f"{out}/edges")
 
 
@@ -84,7 +90,8 @@ def merge_member_profiles(batch: DataFrame, table: str) -> DataFrame:
 
     The table keeps the highest version of every member, deleted ones
     included, so that a late lower version can never resurrect or overwrite
-    a member; the published rows drop deleted members and clean role and age.
+    a member. The published table at ``<table>_live`` has no deleted members,
+    and clean roles and ages.
     """
     spark = batch.sparkSession
     snaps = sinks.Snapshots(spark, table)
@@ -92,7 +99,7 @@ def merge_member_profiles(batch: DataFrame, table: str) -> DataFrame:
     current = snaps.read()
     combined = incoming if current is None else current.unionByName(incoming)
     state = snaps.commit(latest_versions(combined))
-    return normalize_profiles(state)
+    return sinks.Snapshots(spark, table.rstrip("/") + "_live").commit(normalize_profiles(state))
 
 
 def member_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,14 +159,16 @@ def trust_ranking_run(events: DataFrame, out: str, paid: int = 50, trusted: floa
 
 def trust_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid, trusted and leaderboard members of the trust events; writes the two lists."""
-    return trust_ranking_run(read_table(spark, data_dir, "trust_events"), run_dir(spark, "trust_ranking", data_dir))
+    with _replacing(spark, "trust_ranking", data_dir) as out:
+        return trust_ranking_run(read_table(spark, data_dir, "trust_events"), out)
 
 
 def most_trusted_written(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` most trusted members, also written as '(id,in_degree)' lines."""
     te = trust_edges(read_table(spark, data_dir, "trust_events"))
     top = cut_lineage(ranking.top_k(agg.in_degrees(te), k, "in_degree", rank=None))
-    sinks.write_lines(sinks.label_lines(top, "id", "in_degree"), run_dir(spark, "need_pay", data_dir))
+    with _replacing(spark, "need_pay", data_dir) as out:
+        sinks.write_lines(sinks.label_lines(top, "id", "in_degree"), out)
     return top
 
 
@@ -167,7 +176,8 @@ def trust_leaderboard_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard ids, also written as text lines."""
     te = cut_lineage(trust_edges(read_table(spark, data_dir, "trust_events")).select("src", "dst"))
     board = cut_lineage(ranking.leaderboard(cut_lineage(ranking.trusted_activity(te))).select("id"))
-    sinks.write_lines(board.select(F.col("id").cast("string").alias("line")), run_dir(spark, "leaderboard", data_dir))
+    with _replacing(spark, "leaderboard", data_dir) as out:
+        sinks.write_lines(board.select(F.col("id").cast("string").alias("line")), out)
     return board
 
 
@@ -182,8 +192,8 @@ def edge_shards(lines: DataFrame, width: int = 100) -> DataFrame:
 def write_edge_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge list split into shards of 100 source ids, written as a partitioned folder."""
     shards = edge_shards(read_table(spark, data_dir, "friend_lines"))
-    path = run_dir(spark, "edge_shards", data_dir)
-    sinks.write_edge_shards(shards, path)
+    with _replacing(spark, "edge_shards", data_dir) as path:
+        sinks.write_edge_shards(shards, path)
     return spark.read.option("sep", " ").schema("src bigint, dst bigint, shard bigint").csv(path) \
         .select("shard", "src", "dst")
 
@@ -197,8 +207,8 @@ def circle_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_circle_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """'(id,label)' lines for every friend-graph vertex, label 0 when it has no circle."""
-    path = run_dir(spark, "circle_labels", data_dir)
-    sinks.write_lines(circle_label_lines(spark, data_dir), path)
+    with _replacing(spark, "circle_labels", data_dir) as path:
+        sinks.write_lines(circle_label_lines(spark, data_dir), path)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
@@ -219,7 +229,8 @@ def write_community_vertex_files(spark: SparkSession, data_dir: str) -> DataFram
     large = cd.large_communities(c.graph.vertices, c.members)
     vertex_lines, _ = community_files(c, large)
     vertex_lines = cut_lineage(vertex_lines)
-    sinks.write_partitioned_lines(vertex_lines, run_dir(spark, "community_vertices", data_dir), "community")
+    with _replacing(spark, "community_vertices", data_dir) as out:
+        sinks.write_partitioned_lines(vertex_lines, out, "community")
     return vertex_lines
 
 
@@ -229,7 +240,8 @@ def write_community_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     large = cd.large_communities(c.graph.vertices, c.members)
     _, edge_lines = community_files(c, large)
     edge_lines = cut_lineage(edge_lines)
-    sinks.write_partitioned_lines(edge_lines, run_dir(spark, "community_edges", data_dir), "community")
+    with _replacing(spark, "community_edges", data_dir) as out:
+        sinks.write_partitioned_lines(edge_lines, out, "community")
     return edge_lines
 
 
@@ -241,14 +253,16 @@ def write_gexf(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", F.coalesce("community", F.lit(0)).cast("string").alias("label"))
     rows = sinks.gexf_rows(nodes, fg.edges.withColumn("label", F.lit("1")))
     rows = cut_lineage(rows)
-    sinks.write_gexf(rows, run_dir(spark, "friend_graph.gexf", data_dir))
+    with _replacing(spark, "friend_graph.gexf", data_dir) as out:
+        sinks.write_gexf(rows, out)
     return rows
 
 
 def write_roc_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """'label score' lines of the held-out link-prediction rows."""
     rows = cut_lineage(link_plans.link_prediction_rows(spark, data_dir).select("label", "score"))
-    sinks.write_scores(rows, run_dir(spark, "roc_lines", data_dir))
+    with _replacing(spark, "roc_lines", data_dir) as out:
+        sinks.write_scores(rows, out)
     return rows
 
 
@@ -266,7 +280,8 @@ def graph_export_run(lines: DataFrame, out: str) -> DataFrame:
 
 def graph_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole edge-list graph re-exported without loops: vertex labels (all 0) and a GEXF file."""
-    return graph_export_run(read_table(spark, data_dir, "friend_lines"), run_dir(spark, "graph_export", data_dir))
+    with _replacing(spark, "graph_export", data_dir) as out:
+        return graph_export_run(read_table(spark, data_dir, "friend_lines"), out)
 
 
 # ---------------------------------------------------------------- end-to-end jobs
@@ -312,9 +327,8 @@ def community_detection_run(lines: DataFrame, out: str, coverage: float = 0.8) -
 
 def community_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Community labels of the whole friend graph; modularity, large communities and GEXF are written."""
-    run = community_detection_run(read_table(spark, data_dir, "friend_lines"),
-                                  run_dir(spark, "community_detection", data_dir))
-    return run.labels
+    with _replacing(spark, "community_detection", data_dir) as out:
+        return community_detection_run(read_table(spark, data_dir, "friend_lines"), out).labels
 
 
 def link_prediction_run(c: Community, out: str, train_pct: int = 90, seed: int = 42) -> tuple[DataFrame, DataFrame]:
@@ -332,9 +346,9 @@ def link_prediction_run(c: Community, out: str, train_pct: int = 90, seed: int =
 
 def link_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled, normalised candidate scores of the held-out split; AUC per community is written."""
-    out = run_dir(spark, "link_prediction", data_dir)
-    rows, areas = link_prediction_run(link_plans.circle_community(spark, data_dir), out)
-    areas.write.parquet(f"{out}/auc")
+    with _replacing(spark, "link_prediction", data_dir) as out:
+        rows, areas = link_prediction_run(link_plans.circle_community(spark, data_dir), out)
+        areas.write.parquet(f"{out}/auc")
     return rows
 
 
@@ -368,8 +382,8 @@ def friend_recommendation_run(lines: DataFrame, k: int = 10, coverage: float = 0
 def friend_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best non-friends per member inside its detected community, by concat NDCC."""
     recs = friend_recommendation_run(read_table(spark, data_dir, "friend_lines"))
-    out = run_dir(spark, "friend_recommendations", data_dir)
-    recs.write.parquet(out)
+    with _replacing(spark, "friend_recommendations", data_dir) as out:
+        recs.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -385,11 +399,6 @@ def recommend_friends_detected(spark: SparkSession, data_dir: str, k: int = 10,
                                      large_only=True)
 
 
-def detection_summary(labels: DataFrame) -> DataFrame:
-    """Vertices per stage of a detection run."""
-    return labels.groupBy("stage").agg(F.count("*").alias("vertices"))
-
-
 # ---------------------------------------------------------------- reference SQL of the written results
 
 FRIEND_EDGE_INGEST_SQL = with_ctes(FRIEND_EDGES_CTE) + "SELECT source_file, line_no, src, dst FROM fe"
@@ -458,5 +467,6 @@ GRAPH_EXPORT_JOB_SQL = with_ctes(FRIEND_GRAPH_CTE) + "SELECT id, CAST(0 AS BIGIN
 def split_friend_edges_written(spark: SparkSession, data_dir: str, train_pct: int = 90, seed: int = 42) -> DataFrame:
     """Seeded train/test split of every friend edge, written as one folder partitioned by side."""
     split = cut_lineage(link_plans.split_friend_edges(spark, data_dir, train_pct, seed))
-    split.write.partitionBy("split").parquet(run_dir(spark, "friend_edge_split", data_dir))
+    with _replacing(spark, "friend_edge_split", data_dir) as out:
+        split.write.partitionBy("split").parquet(out)
     return split

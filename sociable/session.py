@@ -70,11 +70,20 @@ def run_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     return f"{output_dir(spark, name, source)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, measured: bool = False) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 
     Used between the rounds of iterative operators so that plans stay small and
-    a lost executor only recomputes work since the last cut.
+    a lost executor only recomputes work since the last cut. The planner goes on
+    with its estimate of the size of ``df``. Joined round after round, estimates
+    multiply into numbers so long that planning takes minutes; loops with such
+    joins ask for the ``measured`` size instead.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if not measured:
+        return df.checkpoint(eager=True)
+    held = df.persist()
+    held.count()
+    cut = held.select("*").checkpoint(eager=True)
+    held.unpersist()
+    return cut

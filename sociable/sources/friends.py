@@ -45,11 +45,6 @@ def friend_edges(lines: DataFrame, keep_origin: bool = False) -> DataFrame:
     return parsed.select(*cols)
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """Every invalid line with its file, line number and raw text."""
-    return classify_lines(lines).where(~F.col("valid")).select("source_file", "line_no", "line")
-
-
 def edge_vertices(edges: DataFrame) -> DataFrame:
     """Distinct ids appearing as ``src`` or ``dst``."""
     return endpoint_ids(edges)

@@ -1,8 +1,10 @@
 """Writers for job results: text lines, partitioned folders, GEXF and keyed tables.
 
-No writer replaces anything: a target folder must not exist yet (Spark's
-default save mode), so a rerun writes to a new folder and never duplicates
-or removes earlier output. Keyed tables that must survive across runs are stored
+No writer removes files: a target folder must not exist yet (Spark's default
+save mode). A job's results live at one fixed path, where each run adds a
+numbered folder (see :func:`replacing`); readers ask :func:`current_result` for
+the newest complete one, so a run replaces the one before as soon as it ends,
+and a run that fails replaces nothing. Keyed tables that must survive across runs are stored
 as append-only batch folders (see :class:`KeyedLog`), as numbered
 snapshots (see :class:`Snapshots`) or as change sets with periodic compaction
 (see :class:`LatestRows`).
@@ -10,6 +12,9 @@ snapshots (see :class:`Snapshots`) or as change sets with periodic compaction
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -126,6 +131,24 @@ def _numbered_children(spark: SparkSession, path: str, prefix: str, complete_onl
     return sorted(out)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder below ``path`` for one run's results, which replace the earlier ones when the block ends without an error."""
+    run = f"{path.rstrip('/')}/run={_next_number(spark, path, ('run=',))}"
+    yield run
+    fs, done = _hadoop_fs(spark, f"{run}/_SUCCESS")
+    if not fs.exists(done):  # a run that writes several folders has none of its own yet
+        fs.create(done).close()
+
+
+def current_result(spark: SparkSession, path: str) -> str:
+    """The folder with the results of the newest complete run at ``path``."""
+    runs = _numbered_children(spark, path, "run=")
+    if not runs:
+        raise FileNotFoundError(f"no complete run at {path}")
+    return f"{path.rstrip('/')}/run={runs[-1]}"
+
+
 class Snapshots:
     """A table stored as numbered complete snapshots ``<path>/snapshot=N``; the highest is current."""
 
