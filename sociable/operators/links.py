@@ -28,6 +28,8 @@ DEFAULT_BLOCK = 2048
 #: Neighbouring ranks of a community that members are joined with at once.
 RANKS_PER_BLOCK = 64
 SCORE_DIGITS = 9
+#: Sums that agree to this many decimals are equal; they differ by no more than the order of adding.
+LEVEL_DIGITS = 13
 
 
 # ---------------------------------------------------------------- pairs
@@ -117,9 +119,9 @@ def labelled_vertices(vertices: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def community_weights(members: DataFrame, inner: DataFrame) -> DataFrame:
-    """``(id, community, degree, triangles, clustering, weight)`` inside each member's community."""
+    """``(id, community, degree, triangles, clustering, weight)`` inside each member's community, materialised."""
     feats = vertex_features(members.select("id"), inner.select("src", "dst"))
-    return ndcc_weights(feats).join(members, "id")
+    return cut_lineage(ndcc_weights(feats).join(members, "id"))
 
 
 def neighbour_weight_sums(members: DataFrame, inner: DataFrame, weights: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def candidate_pairs(members: DataFrame, edges: DataFrame, block_size: int = DEFA
 
 def concat_sums(members: DataFrame, inner: DataFrame) -> DataFrame:
     """``(id, community, s, degree)``: every member's neighbour-weight sum and internal degree, materialised."""
-    weights = cut_lineage(community_weights(members, inner))
+    weights = community_weights(members, inner)
     sums = neighbour_weight_sums(members, inner, weights)
     return cut_lineage(sums.join(weights.select("id", "degree"), "id"))
 
@@ -238,28 +240,78 @@ def leading_candidates(sums: DataFrame, edges: DataFrame, extra: int, by: Column
     them. Ranks are joined in blocks, so that a member with many friends is a
     few rows more, not a long array. Scores of 0 are left out.
     """
-    ranked = _rank_within_community(sums, by).select(
-        "community", F.floor((F.col("_pos") - 1) / RANKS_PER_BLOCK).alias("_block"), "_pos",
-        F.col("id").alias("candidate"), F.col("s").alias("_sc"))
-    last = F.col("degree") + F.lit(extra)
-    users = sums.select(F.col("id").alias("user"), "community", F.col("s").alias("_su"), last.alias("_last"),
-                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((last - 1) / RANKS_PER_BLOCK))).alias("_block"))
+    ranked = _rank_within_community(sums, by)
+    return _candidates(_members_between(_first_ranks(sums, extra), ranked), edges)
+
+
+def _first_ranks(sums: DataFrame, extra: int) -> DataFrame:
+    """``(user, community, _su, _from, _to)``: the ranks 1 to ``degree + extra`` for every member."""
+    return sums.select(F.col("id").alias("user"), "community", F.col("s").alias("_su"),
+                       F.lit(1).cast("bigint").alias("_from"), (F.col("degree") + F.lit(extra)).cast("bigint").alias("_to"))
+
+
+def _members_between(ranges: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Joins each range of ranks ``_from`` to ``_to`` with the members of the community that hold them."""
+    first, last = [F.floor((F.col(end) - 1) / RANKS_PER_BLOCK) for end in ("_from", "_to")]
+    blocks = ranked.select("community", F.floor((F.col("_pos") - 1) / RANKS_PER_BLOCK).alias("_block"), "_pos",
+                           F.col("id").alias("candidate"), F.col("s").alias("_sc"))
+    return (ranges.withColumn("_block", F.explode(F.sequence(first, last))).join(blocks, ["community", "_block"])
+            .where(F.col("_pos").between(F.col("_from"), F.col("_to"))))
+
+
+def _candidates(picks: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(user, candidate, community, score)`` of the picked pairs that are neither friends nor the same member nor at 0."""
     friends = adjacency(edges.select("src", "dst")).select(F.col("id").alias("user"), F.col("nbr").alias("candidate"))
-    picks = users.join(ranked, ["community", "_block"]).where(
-        (F.col("_pos") <= F.col("_last")) & (F.col("user") != F.col("candidate")))
-    return (picks.join(friends, ["user", "candidate"], "left_anti")
+    return (picks.where(F.col("user") != F.col("candidate")).join(friends, ["user", "candidate"], "left_anti")
             .select("user", "candidate", "community", (F.col("_su") + F.col("_sc")).alias("score"))
             .where(F.col("score") > 0))
 
 
+def _near_ties(ranges: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Ranges of ranks after ``_to`` whose members may tie with an earlier one once scores are rounded.
+
+    A level is a set of members with equal sums, in order of id. Levels less
+    than one rounding step apart can round to one score; then the smaller ids of
+    the lower level come first. A member needs no more of a level than its first
+    ``_to`` members. Few levels are that close, so few ranges are added.
+    """
+    level = F.round("s", LEVEL_DIGITS)
+    levels = cut_lineage(ranked.groupBy("community", level.alias("_level")).agg(
+        F.min("_pos").alias("_first"), F.max("_pos").alias("_end")))
+    cell = F.floor(F.col("_level") * 10 ** SCORE_DIGITS)
+    high = levels.select("community", F.col("_level").alias("_high"), F.col("_first").alias("_high_first"),
+                         F.col("_end").alias("_high_end"), F.explode(F.array(cell, cell - 1, cell - 2)).alias("_cell"))
+    close = high.join(levels.withColumn("_cell", cell), ["community", "_cell"]).where(
+        (F.col("_level") < F.col("_high")) & (F.col("_high") - F.col("_level") < 1.5 * 10 ** -SCORE_DIGITS))
+    below = close.select("community", F.col("_high_first").alias("_cut_first"), F.col("_high_end").alias("_cut_end"), "_first", "_end")
+    same = close.select("community", F.col("_first").alias("_cut_first"), F.col("_end").alias("_cut_end"), "_first", "_end").distinct()
+    last = F.floor((F.col("_to") - 1) / RANKS_PER_BLOCK)
+    cuts = below.unionByName(same).withColumn("_block", F.explode(F.sequence(
+        F.floor((F.col("_cut_first") - 1) / RANKS_PER_BLOCK), F.floor((F.col("_cut_end") - 1) / RANKS_PER_BLOCK))))
+    met = ranges.withColumn("_block", last).join(cuts, ["community", "_block"]).where(
+        F.col("_to").between(F.col("_cut_first"), F.col("_cut_end")))
+    start = F.greatest(F.col("_first"), F.col("_to") + 1)
+    end = F.least(F.col("_end"), F.col("_first") + F.col("_to") - 1)
+    return met.select("user", "community", "_su", start.alias("_from"), end.alias("_to")).where(F.col("_from") <= F.col("_to"))
+
+
 def recommend_concat(members: DataFrame, edges: DataFrame, inner: DataFrame, k: int = 10) -> DataFrame:
-    """Each member's ``k`` best non-friends of its community by ``S(user) + S(candidate)``.
+    """Each member's ``k`` best non-friends of its community by ``S(user) + S(candidate)``."""
+    return recommend_by_sums(concat_sums(members, inner), edges, k)
+
+
+def recommend_by_sums(sums: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
+    """Each member's ``k`` best non-friends by the sum of both members' ``s``, from ``(id, community, s, degree)``.
 
-    Since ``S(user)`` is fixed per user, the best candidates are among the
-    first ``k + 1 + internal degree`` members of the community ranked by ``S``
-    (the user itself and its friends are the only ones skipped).
+    Since ``s`` of the user is fixed, its best candidates are among the first
+    ``k + 1 + degree`` members of the community ranked by ``s`` (the user itself
+    and its friends are the only ones skipped), or among the members whose ``s``
+    is so close that the rounded scores tie.
     """
-    return rank_per_user(leading_candidates(concat_sums(members, inner), edges, k + 1, F.round("s", SCORE_DIGITS)), k)
+    ranked = cut_lineage(_rank_within_community(sums, F.round("s", LEVEL_DIGITS)))
+    first = _first_ranks(sums, k + 1)
+    ranges = first.unionByName(_near_ties(first, ranked))
+    return rank_per_user(_candidates(_members_between(ranges, ranked), edges), k)
 
 
 def _rank_within_community(sums: DataFrame, by: Column) -> DataFrame:

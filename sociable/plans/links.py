@@ -259,7 +259,7 @@ def link_prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out(spark, data_dir).rows
 
 
-_HELD_OUT_CTE = """
+HELD_OUT_CTE = """
 mem_ AS (SELECT fgv.id, cl.community FROM fgv JOIN cl USING (id)),
 ie_ AS (SELECT a.community, fg.src, fg.dst,
                ('0x' || substr(md5(concat_ws(':', 42, fg.src, fg.dst)), 1, 8))::BIGINT % 100 AS b
@@ -287,7 +287,7 @@ rows_ AS (SELECT r.community, r.src, r.dst, CAST(CASE WHEN ts_.src IS NULL THEN
           FROM raw_ r LEFT JOIN ts_ ON ts_.src = r.src AND ts_.dst = r.dst)
 """
 
-_HELD_OUT = with_ctes(FRIEND_GRAPH_CTE, CIRCLE_LABELS_CTE, _HELD_OUT_CTE)
+_HELD_OUT = with_ctes(FRIEND_GRAPH_CTE, CIRCLE_LABELS_CTE, HELD_OUT_CTE)
 
 LINK_PREDICTION_ROWS_SQL = _HELD_OUT + "SELECT community, src, dst, label, score FROM rows_"
 
@@ -395,7 +395,7 @@ def link_prediction_common_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_auc(circle_community(spark, data_dir))
 
 
-LINK_PREDICTION_COMMON_AUC_SQL = with_ctes(FRIEND_GRAPH_CTE, CIRCLE_LABELS_CTE, _HELD_OUT_CTE) + """,
+LINK_PREDICTION_COMMON_AUC_SQL = with_ctes(FRIEND_GRAPH_CTE, CIRCLE_LABELS_CTE, HELD_OUT_CTE) + """,
 cs_ AS (SELECT least(x.nbr, y.nbr) AS src, greatest(x.nbr, y.nbr) AS dst, sum(tw_.w) AS score
         FROM tadj_ x JOIN tadj_ y ON x.id = y.id AND x.nbr < y.nbr JOIN tw_ ON tw_.id = x.id
         GROUP BY least(x.nbr, y.nbr), greatest(x.nbr, y.nbr)),

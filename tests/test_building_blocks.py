@@ -208,3 +208,20 @@ def test_label_agreement_against_brute_force(spark):
         else:
             want[c] = (len(members), None, 0, 0.0)
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_recommendations_with_nearly_equal_sums(spark, seed):
+    """Sums a fraction of a rounding step apart: many scores tie only once they are rounded."""
+    rnd = random.Random(seed)
+    s = {i: (rnd.choice([0.0, 0.5, 0.7]) + rnd.randrange(12) * 2.3e-10 if i % 9 else 0.0) for i in range(150)}
+    friends = {tuple(sorted(rnd.sample(range(150), 2))) for _ in range(200)}
+    degree = {i: sum(i in pair and pair[0] % 2 == pair[1] % 2 for pair in friends) for i in s}
+    sums = spark.createDataFrame([(i, i % 2, s[i], degree[i]) for i in s], "id long, community long, s double, degree long")
+    found = lk.recommend_by_sums(sums, spark.createDataFrame(sorted(friends), "src long, dst long"), 4).collect()
+    want = []
+    for u in s:
+        others = [v for v in s if v != u and v % 2 == u % 2 and tuple(sorted((u, v))) not in friends and s[u] + s[v] > 0]
+        others.sort(key=lambda v: (-round(s[u] + s[v], 9), v))
+        want += [(u, v, rank) for rank, v in enumerate(others[:4], 1)]
+    assert sorted((r.user, r.candidate, r["rank"]) for r in found) == sorted(want)
