@@ -44,6 +44,20 @@ def test_line_validity_and_weights(spark):
             assert i not in weighted
 
 
+def test_edge_shards_are_not_listed_again(spark, sf0001):
+    """There can be hundreds of thousands of shard folders; the rows that the job returns come without reading them."""
+    shards = jobs.write_edge_shards(spark, sf0001)
+    assert not shards.inputFiles()
+    assert shards.count() > 0
+
+
+def test_a_line_is_searched_not_split(spark):
+    lines = spark.createDataFrame([("f.txt", 1, "10\r 20\t-7,8")], "source_file string, line_no bigint, line string")
+    parsed = classify_lines(lines)
+    assert "split(" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert parsed.select("valid", "src", "dst", "third").first() == (True, 10, 20, -7)
+
+
 def test_gexf_parses_and_escapes(spark, tmp_path):
     nodes = spark.createDataFrame([(1, 'a<"&b'), (2, "plain"), (3, "3")], "id bigint, label string")
     edges = spark.createDataFrame([(1, 2, "x"), (2, 3, "y>z"), (1, 2, "x")], "src bigint, dst bigint, label string")
