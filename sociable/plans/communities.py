@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sociable.operators import community as cd
 from sociable.operators import graph as gr
-from sociable.operators.aggregates import adjacency
+from sociable.operators.aggregates import adjacency, degrees
 from sociable.operators.links import internal_edges
 from sociable.operators.ranking import half_up
 from sociable.operators.ordering import global_rank
@@ -89,24 +89,32 @@ SELECT circle_id, members FROM rk_ WHERE r <= (SELECT floor(count(*) * 0.1 + 0.5
 
 def circle_overlap_with_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per circle: current members, friendships inside, friendships leaving, and density."""
-    fg = _fg(spark, data_dir)
+    edges = cut_lineage(_fg(spark, data_dir).edges)
     circles = read_table(spark, data_dir, "circles").select("circle_id")
-    cur = current_circle_members(read_table(spark, data_dir, "circle_members"))
-    members = cur.groupBy("circle_id").agg(F.count("*").alias("members"))
-    # every (circle, edge) with at least one end in the circle, with the number of ends inside
-    ends = (adjacency(fg.edges).join(cur.select(F.col("member_id").alias("id"), "circle_id"), "id")
-            .select("circle_id", F.least("id", "nbr").alias("u"), F.greatest("id", "nbr").alias("v")))
-    per_edge = ends.groupBy("circle_id", "u", "v").agg(F.count("*").alias("inside"))
-    tally = per_edge.groupBy("circle_id").agg(
-        F.count_if(F.col("inside") == 2).alias("internal"),
-        F.count_if(F.col("inside") == 1).alias("boundary"),
-    )
-    out = circles.join(members, "circle_id", "left").join(tally, "circle_id", "left")
-    m = F.coalesce("members", F.lit(0)).cast("bigint")
-    internal = F.coalesce("internal", F.lit(0)).cast("bigint")
+    return circle_overlap(edges, circles, cut_lineage(current_circle_members(read_table(spark, data_dir, "circle_members"))))
+
+
+def circle_overlap(edges: DataFrame, circles: DataFrame, inside: DataFrame) -> DataFrame:
+    """``(circle_id, members, internal, boundary, density)`` for each of ``circles``.
+
+    ``edges`` are the simple friendships and ``inside`` the distinct ``(circle_id, member_id)``. Of two friends the one in
+    fewer circles is followed into them, so a member with very many friends and circles doesn't bring all of one together
+    with all of the other. The friendships that leave a circle are what its members' degrees hold beyond the internal ones.
+    """
+    held = inside.groupBy("member_id").agg(F.count("*").alias("held"))
+    end = lambda name: held.select(F.col("member_id").alias(name), F.col("held").alias(f"_{name}"))
+    pairs = edges.select("src", "dst").join(end("src"), "src").join(end("dst"), "dst")
+    fewer = F.col("_src") <= F.col("_dst")
+    pairs = pairs.select(F.when(fewer, F.col("src")).otherwise(F.col("dst")).alias("member_id"),
+                         F.when(fewer, F.col("dst")).otherwise(F.col("src")).alias("friend"))
+    internal = (pairs.join(inside, "member_id").select("circle_id", F.col("friend").alias("member_id"))
+                .join(inside, ["circle_id", "member_id"]).groupBy("circle_id").agg(F.count("*").alias("internal")))
+    ends = inside.join(degrees(edges, "k").withColumnRenamed("id", "member_id"), "member_id", "left")
+    members = ends.groupBy("circle_id").agg(F.count("*").alias("members"), F.sum("k").alias("ends"))
+    out = circles.join(members, "circle_id", "left").join(internal, "circle_id", "left")
+    m, internal, ends = [F.coalesce(c, F.lit(0)).cast("bigint") for c in ("members", "internal", "ends")]
     return out.select(
-        "circle_id", m.alias("members"), internal.alias("internal"),
-        F.coalesce("boundary", F.lit(0)).cast("bigint").alias("boundary"),
+        "circle_id", m.alias("members"), internal.alias("internal"), (ends - 2 * internal).alias("boundary"),
         F.when(m >= 2, internal.cast("double") / (m * (m - 1) / F.lit(2.0))).alias("density"),
     )
 
