@@ -19,16 +19,36 @@ from sociable.sources.tables import TABLES, read_table
 log = logging.getLogger("sociable")
 
 
-def recommend_circles(users: DataFrame, friendships: DataFrame, circles: DataFrame, inside: DataFrame, k: int = 10) -> DataFrame:
+def recommend_circles(users: DataFrame, friendships: DataFrame, circles: DataFrame, inside: DataFrame, k: int = 10,
+                      many: int = 100) -> DataFrame:
     """``(user, circle_id, friends, rank)``: the ``k`` circles that most friends of each user are in, but not the user.
 
     ``users`` has ``id``, ``friendships`` each pair once, ``circles`` ``circle_id``, and ``inside`` distinct ``(circle_id,
-    member_id)``. Friends are counted before rows are shuffled by user, and only ``k`` rows of a task and user are ranked.
+    member_id)``. Members of more than ``many`` circles are busy. Bringing all their friends together with all their circles
+    would take the product of both, so only those circles of theirs are looked at that can be among a user's best: circles
+    that other friends are in too, and the first of the circles ranked by these busy friends alone.
     """
     known = cut_lineage(inside.join(circles.select("circle_id"), "circle_id", "left_semi"))
     around = adjacency(friendships).select(F.col("id").alias("user"), F.col("nbr").alias("member_id"))
-    around = around.join(users.select(F.col("id").alias("user")), "user", "left_semi")
-    counts = around.join(known, "member_id").groupBy("user", "circle_id").agg(F.count("*").alias("friends"))
+    around = cut_lineage(around.join(users.select(F.col("id").alias("user")), "user", "left_semi"))
+    held = known.groupBy("member_id").agg(F.count("*").alias("held"))
+    busy = cut_lineage(held.where(F.col("held") > many).select("member_id"))
+    busy_circles = known.join(busy, "member_id", "left_semi")
+    busy_friends = cut_lineage(around.join(busy, "member_id", "left_semi"))
+    near = cut_lineage(around.join(known.join(busy, "member_id", "left_anti"), "member_id").groupBy("user", "circle_id").agg(
+        F.count("*").alias("friends")))
+    also = near.select("user", "circle_id").join(busy_circles, "circle_id").join(busy_friends, ["user", "member_id"], "left_semi")
+    near = near.unionByName(also.select("user", "circle_id", F.lit(1).cast("bigint").alias("friends"))).groupBy(
+        "user", "circle_id").agg(F.sum("friends").alias("friends"))
+    # Users with the same busy friends share one ranking. A user's own circles are all that can be missing from its first places.
+    sets = cut_lineage(busy_friends.groupBy("user").agg(F.sort_array(F.collect_set("member_id")).alias("busy")))
+    shared = sets.select("busy").distinct().select("busy", F.explode("busy").alias("member_id")).join(busy_circles, "member_id")
+    place = F.row_number().over(Window.partitionBy("busy").orderBy(F.desc("friends"), F.asc("circle_id")))
+    shared = shared.groupBy("busy", "circle_id").agg(F.count("*").alias("friends")).withColumn("place", place)
+    places = F.sequence(F.lit(1), (k + F.coalesce("held", F.lit(0))).cast("int"))
+    first = sets.join(held.withColumnRenamed("member_id", "user"), "user", "left").select("user", "busy", F.explode(places).alias("place"))
+    counts = near.unionByName(first.join(shared, ["busy", "place"]).select("user", "circle_id", "friends")).groupBy(
+        "user", "circle_id").agg(F.max("friends").alias("friends"))
     counts = counts.join(known.select(F.col("member_id").alias("user"), "circle_id"), ["user", "circle_id"], "left_anti")
     order = Window.partitionBy("user").orderBy(F.desc("friends"), F.asc("circle_id"))
     return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user", "circle_id", "friends", "rank")

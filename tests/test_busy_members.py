@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from sociable.plans.communities import circle_overlap
+from sociable.plans.memberships import recommend_circles
 
 
 def join_rows(df) -> list[int]:
@@ -39,3 +43,34 @@ def test_overlap_of_a_hub_with_its_circles(spark):
     overlap = circle_overlap(edges, circles, inside)
     assert join_rows(overlap)[0] <= 1000
     assert {tuple(row)[1:] for row in overlap.collect()} == {(2, 1, 299, 1.0)}
+
+
+def test_circles_of_a_hub_for_its_friends(spark):
+    edges, circles, inside = hub(spark)
+    users = spark.range(1, 301)
+    found = recommend_circles(users, edges, circles, inside)
+    assert join_rows(found)[0] <= 5000
+    lists = {}
+    for row in found.collect():
+        lists.setdefault(row.user, []).append((row["rank"], row.circle_id, row.friends))
+    for user in range(1, 301):
+        assert sorted(lists[user]) == [(i + 1, c, 1) for i, c in enumerate([c for c in range(1, 12) if c != user][:10])]
+
+
+def test_recommended_circles_with_any_number_of_busy_members(spark):
+    draw = random.Random(5)
+    edges = {tuple(sorted(draw.sample(range(40), 2))) for _ in range(150)}
+    inside = {(draw.randrange(30), int(40 * draw.random() ** 2)) for _ in range(200)}
+    friends = {}
+    for a, b in edges:
+        friends.setdefault(a, set()).add(b)
+        friends.setdefault(b, set()).add(a)
+    expected = set()
+    for user, near in friends.items():
+        counts = Counter(c for c, member in inside if member in near and (c, user) not in inside)
+        best = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:4]
+        expected |= {(user, c, n, i + 1) for i, (c, n) in enumerate(best)}
+    tables = (spark.range(40), spark.createDataFrame(sorted(edges), "src bigint, dst bigint"), spark.range(30).toDF("circle_id"),
+              spark.createDataFrame(sorted(inside), "circle_id bigint, member_id bigint"))
+    for many in (0, 6, 100):
+        assert {tuple(row) for row in recommend_circles(*tables, k=4, many=many).collect()} == expected
