@@ -409,14 +409,22 @@ FROM kept_ k LEFT JOIN act_ a USING (month, id) LEFT JOIN ra_ r USING (month, id
 
 def role_trust_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trust events counted by the roles of truster and trusted member."""
-    g = _graph(spark, data_dir)
-    t = gr.triplets(g)
+    return role_summary(_graph(spark, data_dir))
+
+
+def role_summary(g: gr.Graph) -> DataFrame:
+    """``(src_role, dst_role, events, pairs, distrusts)`` of the edges of ``g``, whose vertices have a ``role``.
+
+    Edges are counted by pair, then by the trusters' role, before the trusted member's role is looked up. A member whom
+    very many trust is then a few rows, not one task's work.
+    """
     distrust = (normalize_label("label") == F.lit("distrusts")).cast("int")
-    return t.groupBy(F.col("src_attr.role").alias("src_role"), F.col("dst_attr.role").alias("dst_role")).agg(
-        F.count("*").alias("events"),
-        F.count_distinct("src", "dst").alias("pairs"),
-        F.coalesce(F.sum(distrust), F.lit(0)).cast("bigint").alias("distrusts"),
-    )
+    pairs = g.edges.groupBy("src", "dst").agg(F.count("*").alias("events"), F.sum(distrust).alias("distrusts"))
+    role = lambda end: g.vertices.select(F.col("id").alias(end), F.col("role").alias(f"{end}_role"))
+    received = pairs.join(role("src"), "src", "left").groupBy("dst", "src_role").agg(
+        F.sum("events").alias("events"), F.count("*").alias("pairs"), F.sum("distrusts").alias("distrusts"))
+    return received.join(role("dst"), "dst", "left").groupBy("src_role", "dst_role").agg(
+        F.sum("events").alias("events"), F.sum("pairs").alias("pairs"), F.coalesce(F.sum("distrusts"), F.lit(0)).alias("distrusts"))
 
 
 ROLE_TRUST_SUMMARY_SQL = with_ctes(TRUST_VERTICES_CTE) + r"""

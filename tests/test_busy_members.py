@@ -7,8 +7,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sociable.operators.graph import Graph
 from sociable.plans.communities import circle_overlap
 from sociable.plans.memberships import recommend_circles
+from sociable.plans.trust import role_summary
 
 
 def join_rows(df) -> list[int]:
@@ -74,3 +76,17 @@ def test_recommended_circles_with_any_number_of_busy_members(spark):
               spark.createDataFrame(sorted(inside), "circle_id bigint, member_id bigint"))
     for many in (0, 6, 100):
         assert {tuple(row) for row in recommend_circles(*tables, k=4, many=many).collect()} == expected
+
+
+def trusted_by_all(spark, size: int = 1000) -> Graph:
+    """Made up: member 0 is trusted three times by each of the others."""
+    vertices = spark.range(size + 1).select("id", F.lit("staff").alias("role"), (F.col("id") % 2 * 10 + 20).cast("int").alias("age"))
+    edges = spark.range(3 * size).select((F.col("id") % size + 1).alias("src"), F.lit(0).cast("bigint").alias("dst"), F.lit("Trusts").alias("label"))
+    return Graph(vertices, edges)
+
+
+def test_roles_are_counted_before_a_trusted_member_is_looked_up(spark):
+    summary = role_summary(trusted_by_all(spark))
+    rows = join_rows(summary)
+    assert rows[0] <= 1000 and rows[1] <= 10
+    assert [tuple(row) for row in summary.collect()] == [("staff", "staff", 3000, 1000, 0)]
