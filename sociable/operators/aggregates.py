@@ -127,9 +127,12 @@ def aggregate_messages(
 def neighbor_mean(g: Graph, col: str, name: str = "mean") -> DataFrame:
     """Mean of ``col`` over the sources of every vertex's in-edges; 0.0 when none.
 
-    Null source values are not sent. Every vertex has a row.
+    Null source values are not sent. Every vertex has a row. Edges are joined
+    with their sources only and averaged before the shuffle, so a vertex with
+    very many in-edges is no single task's work.
     """
-    means = aggregate_messages(g, F.avg, to_dst=F.col(f"src_attr.{col}"))
+    values = g.vertices.select(F.col("id").alias("src"), F.col(col).alias("msg")).where(F.col("msg").isNotNull())
+    means = g.edges.select("src", "dst").join(values, "src").groupBy(F.col("dst").alias("id")).agg(F.avg("msg").alias("msg"))
     return g.vertices.select("id").join(means, "id", "left").select(
         "id", F.coalesce(F.col("msg").cast("double"), F.lit(0.0)).alias(name)
     )

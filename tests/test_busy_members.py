@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sociable.operators.aggregates import neighbor_mean
 from sociable.operators.graph import Graph
 from sociable.plans.communities import circle_overlap
 from sociable.plans.memberships import recommend_circles
@@ -90,3 +91,9 @@ def test_roles_are_counted_before_a_trusted_member_is_looked_up(spark):
     rows = join_rows(summary)
     assert rows[0] <= 1000 and rows[1] <= 10
     assert [tuple(row) for row in summary.collect()] == [("staff", "staff", 3000, 1000, 0)]
+
+
+def test_mean_age_joins_edges_with_their_sources_only(spark):
+    means = neighbor_mean(trusted_by_all(spark), "age")
+    assert sum(rows >= 3000 for rows in join_rows(means)) == 1
+    assert means.where("id = 0").first()["mean"] == 25.0
