@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from sociable.operators import influence
 from sociable.operators.influence import pagerank
 from sociable.plans import memberships, standing, visits
 from sociable.session import output_dir
@@ -64,3 +65,18 @@ def test_one_shard_alone_is_the_same(spark, sf0001):
     assert alone.count() > 0
     lines = spark.read.text(current_result(spark, output_dir(spark, "shard_communities", sf0001)))
     assert lines.count() == alone.count()
+
+
+def test_scores_move_between_rounds_but_edges_stay(spark, monkeypatch):
+    rounds, cut = [], influence.cut_lineage
+
+    def watched(df, measured=False):
+        if measured:
+            rounds.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut(df, measured)
+
+    monkeypatch.setattr(influence, "cut_lineage", watched)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "src bigint, dst bigint")
+    scores = influence.pagerank(spark.range(1, 5), edges, tolerance=0.5)
+    assert rounds and all("InMemoryRelation" in plan for plan in rounds)
+    assert abs(scores.agg({"score": "sum"}).first()[0] - 1) < 1e-9
