@@ -8,6 +8,7 @@ import xml.etree.ElementTree as ET
 from pyspark.sql import functions as F
 
 from sociable.operators import community as cd
+from sociable.operators import evaluation
 from sociable.plans import jobs
 from sociable.plans import links as link_plans
 from sociable.sources.friends import friend_graph
@@ -96,3 +97,20 @@ def test_detected_link_prediction_auc_covers_detected_communities(spark):
     detected = {r["community"] for r in cd.detect_communities(fg.vertices, fg.edges).collect() if r["community"]}
     assert {r["community"] for r in got} <= detected
     assert all(r["positives"] > 0 and r["negatives"] > 0 and 0.0 <= r["auc"] <= 1.0 for r in got)
+
+
+def test_auc_is_the_same_when_pairs_are_counted_in_small_blocks(spark, monkeypatch):
+    """Members of several blocks, scores compared in several parts, and members at 0 with and without held-out edges."""
+    monkeypatch.setattr(evaluation, "PAIR_BLOCK", 7)
+    monkeypatch.setattr(evaluation, "LEVELS_AT_ONCE", 2)
+    sums = [(i, i % 2, float(i % 9) / 8) for i in range(60)]
+    pairs = [(a, b) for a in range(60) for b in range(a + 1, 60) if a % 2 == b % 2]
+    known = {(a, b): (a * b) % 3 == 0 for a, b in pairs if (a + 3 * b) % 5 == 0}
+    got = evaluation.auc_of_sums(
+        spark.createDataFrame(sums, "id long, community long, s double"),
+        spark.createDataFrame([(a % 2, a, b, held) for (a, b), held in known.items()], "community long, src long, dst long, held boolean"),
+        spark.createDataFrame([(0, 2.0), (1, 1.75)], "community long, best double"))
+    rows = [(a % 2, int((a, b) in known), (sums[a][2] + sums[b][2]) / (2.0, 1.75)[a % 2])
+            for a, b in pairs if known.get((a, b), True) and sums[a][2] + sums[b][2] > 0]
+    want = evaluation.auc(spark.createDataFrame(rows, "community long, label int, score double"))
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == 2
