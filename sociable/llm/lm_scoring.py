@@ -57,7 +57,7 @@ def in_bins(tokens: list[list[bytes]], places: np.ndarray, own: int, bins: int)
 def _log_totals(scores: np.ndarray) -> np.ndarray:
     """The log of the summed exponentials of each row; ``scores``, which are near log-probabilities, are used up."""
     np.clip(scores, -80, 80, out=scores)
-    return np.log(np.exp(scores, out=scores).sum(axis=1))
+    return np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], scores.dtype))
 
 
 @dataclass
@@ -77,7 +77,7 @@ class LogBilinear:
     def __post_init__(self):
         n, rank = len(self.noise), self.rows.shape[1] - 2
         self.branches = self.branches_for(n, self.single)
-        self.context, self.level = self.rows[: n + 1, :rank], self.rows[: n + 1, rank:]
+        self.context = self.rows[: n + 1, :rank]
         self.turns = self.rows[n + 1 : n + 1 + 2 * rank, :rank].reshape(2, rank, rank)
         #: Where the targets of each step begin.
         self.begin = (n + 1 + 2 * rank, n + 1 + 2 * rank + self.single + self.branches)
@@ -141,7 +141,8 @@ class LogBilinear:
         for begin in range(0, len(order), batch):
             at = order[begin : begin + batch]
             c1, c2 = one[at], two[at]
-            r1, r2 = self.context[c1], self.context[c2]
+            seen1, seen2 = self.rows.take(c1, axis=0), self.rows.take(c2, axis=0)
+            r1, r2, levels = seen1[:, :rank], seen2[:, :rank], seen1[:, rank:] + seen2[:, rank:]
             predicted = r1 @ self.turns[0] + r2 @ self.turns[1]
             slope, lift = np.zeros_like(predicted), np.zeros((len(at), 2), np.float32)
             rows, slopes = [c1, c2, turned], []
@@ -151,8 +152,8 @@ class LogBilinear:
                 if not len(outcomes):
                     continue
                 noise = np.minimum(np.searchsorted(sums[k], rng.random(samples)), len(targets) - 1)
-                context, weight, level = predicted[own], times[at][own], self.level[c1, k][own] + self.level[c2, k][own]
-                target, others = targets[outcomes], targets[noise]
+                context, weight, level = predicted[own], times[at][own], levels[own, k]
+                target, others = targets.take(outcomes, axis=0), targets.take(noise, axis=0)
                 true = np.einsum("bk,bk->b", context, target[:, :rank]) + target[:, rank] - logs[k][outcomes] + level
                 false = context @ others[:, :rank].T + (others[:, rank] - logs[k][noise]) + level[:, None]
                 up = weight / (1 + np.exp(np.clip(true, -30, 30)))
@@ -169,14 +170,22 @@ class LogBilinear:
             by_row = np.argsort(rows)
             rows = rows[by_row]
             edges = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-            rows, slopes = rows[edges], np.add.reduceat(slopes[by_row], edges) / times[at].sum()
-            squares = step[rows] + slopes**2
+            rows, slopes = rows[edges], np.add.reduceat(slopes.take(by_row, axis=0), edges)
+            slopes /= times[at].sum()
+            squares = step.take(rows, axis=0)
+            squares += slopes * slopes
             step[rows] = squares
-            self.rows[rows] += rate * slopes / np.sqrt(squares)
+            slopes *= rate
+            slopes /= np.sqrt(squares, out=squares)
+            self.rows[rows] += slopes
 
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """What each context adds to the predicted vector, one and two places before the word."""
-        return self.context @ self.turns[0], self.context @ self.turns[1]
+        """What each context adds to the predicted vector, one and two places before the word.
+
+        The vector ends with a 1, so that its product with a target and the target's own score is the whole score.
+        """
+        last = np.zeros((len(self.context), 1), np.float32)
+        return np.hstack([self.context @ self.turns[0], last + 1]), np.hstack([self.context @ self.turns[1], last])
 
     def log_probabilities(self, words: np.ndarray, ends: int, tables: tuple[np.ndarray, np.ndarray],
                           batch: int = 256) -> np.ndarray:
@@ -188,21 +197,21 @@ class LogBilinear:
         one, two = self.contexts(words, ends)
         pairs, pair = np.unique(one * (n + 1) + two, return_inverse=True)
         one, two = np.divmod(pairs, n + 1)
-        predicted = tables[0][one] + tables[1][two]
-        targets, own = np.ascontiguousarray(self.first[:, :rank].T), self.first[:, rank]
+        predicted = tables[0].take(one, axis=0) + tables[1].take(two, axis=0)
+        targets, second = np.ascontiguousarray(self.first[:, : rank + 1].T), self.second[:, : rank + 1]
         totals = np.zeros(len(pairs))
         for at in range(0, len(pairs), batch):
-            totals[at : at + batch] = _log_totals(predicted[at : at + batch] @ targets + own)
+            totals[at : at + batch] = _log_totals(predicted[at : at + batch] @ targets)
         outcomes = self.outcomes(words)
-        found = np.einsum("bk,bk->b", predicted[pair], self.first[outcomes, :rank]) + own[outcomes] - totals[pair]
+        found = np.einsum("bk,bk->b", predicted.take(pair, axis=0), self.first.take(outcomes, axis=0)[:, : rank + 1]) - totals[pair]
         later = np.flatnonzero(outcomes >= self.single)
         later = later[np.argsort(outcomes[later], kind="stable")]
         edges = np.flatnonzero(np.diff(outcomes[later], prepend=-1))
         for a, b in zip(edges, [*edges[1:], len(later)]):
             at, branch = later[a:b], outcomes[later[a]] - self.single
-            members = self.second[branch :: self.branches]
+            members = np.ascontiguousarray(second[branch :: self.branches].T)
             for part in np.split(at, range(4 * batch, len(at), 4 * batch)):
-                scores = predicted[pair[part]] @ members[:, :rank].T + members[:, rank]
+                scores = predicted.take(pair[part], axis=0) @ members
                 reached = scores[np.arange(len(part)), (words[part] - self.single) // self.branches]
                 found[part] += reached - _log_totals(scores)
         return found

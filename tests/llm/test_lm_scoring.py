@@ -94,3 +94,11 @@ def test_words_beyond_the_most_frequent_are_told_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(4)
     found = score_texts(docs, "training", classes=20, passes=10).where("doc_id % 5 = 0").selectExpr("sum(base_score) b", "sum(score) s").first()
     assert found.s > 0.93 * found.b
+
+
+def test_one_product_gives_the_whole_score_of_a_target():
+    model = LogBilinear.start(np.arange(300, 0, -1).astype(float), rank=4, single=20)
+    model.train(np.random.default_rng(3).integers(0, 300, 5000), 0, np.random.default_rng(4), np.full_like(model.rows, 1e-6))
+    one, two = model.tables()
+    apart = model.context[7] @ model.turns[0] + model.context[9] @ model.turns[1]
+    assert np.allclose((one[7] + two[9]) @ model.first[:, :5].T, apart @ model.first[:, :4].T + model.first[:, 4], atol=1e-5)
