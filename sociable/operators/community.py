@@ -277,11 +277,17 @@ def assign_by_gain(adj: DataFrame, deg: DataFrame, labels: DataFrame, m: int,
         return assign_in_visit_order(adj, deg, labels, m)
     if schedule != "synchronous":
         raise ValueError(f"unknown schedule {schedule!r}")
-    current = labels.select("id", "community")
-    placed = current.limit(0)
+    given = labels.select("id", "community")
+    placed = given.limit(0)
+    # What a vertex still to be placed sees; a round changes it only where vertices were placed.
+    around = cut_lineage(
+        deg.where(F.col("k") > 1).select(F.col("id").alias("v"), F.col("k").alias("kv")).join(given.select(F.col("id").alias("v")), "v", "left_anti")
+        .join(adj.select(F.col("id").alias("v"), F.col("nbr").alias("u")), "v")
+        .join(deg.select(F.col("id").alias("u"), F.col("k").alias("ku")), "u")
+        .join(given.withColumnRenamed("id", "u"), "u", "left"), measured=True)
     rounds = 0
     while True:
-        moves = cut_lineage(best_moves(modularity_gains(adj, deg, current, m)))
+        moves = cut_lineage(_best_around(around, m), measured=True)
         if moves.isEmpty():
             break
         rounds += 1
@@ -294,12 +300,25 @@ def assign_by_gain(adj: DataFrame, deg: DataFrame, labels: DataFrame, m: int,
                     .join(first.select(F.col("x").alias("u"), F.col("first").alias("at_u")), "u")
                     .where((F.col("order") == F.col("at_v")) & (F.col("order") == F.col("at_u"))))
         pairs = accepted.select(F.explode(F.array("v", "u")).alias("id"), F.col("v").alias("community"))
-        placed = cut_lineage(placed.unionByName(joins).unionByName(pairs))
-        current = labels.select("id", "community").unionByName(placed)
+        new = cut_lineage(joins.unionByName(pairs), measured=True)
+        placed = placed.unionByName(new)
+        around = cut_lineage(
+            around.join(new.select(F.col("id").alias("v")), "v", "left_anti")
+            .join(new.select(F.col("id").alias("u"), F.col("community").alias("_new")), "u", "left")
+            .select("v", "kv", "u", "ku", F.coalesce("community", "_new").alias("community")), measured=True)
     log.info("synchronous greedy phase: %d rounds", rounds)
     return placed.select("id", "community", F.lit("greedy").alias("stage"))
 
 
+def _best_around(around: DataFrame, m: int) -> DataFrame:
+    """``(v, u, community)``: what :func:`best_moves` picks, from the neighbours ``(v, kv, u, ku, community)`` of each vertex."""
+    options = around.groupBy("v", "kv", "community").agg(F.count("*").alias("inside"), F.min(F.struct("ku", "u")).alias("near"))
+    e = F.when(F.col("community").isNull(), F.lit(1)).otherwise(F.col("inside"))
+    key = F.struct((F.col("near.ku") * F.col("kv") - 2 * m * e).alias("loss"), F.col("community").isNull().alias("fresh"),
+                   F.col("community"), F.col("near.u").alias("u"))
+    return options.groupBy("v").agg(F.min(key).alias("b")).select("v", "b.u", "b.community")
+
+
 # ---------------------------------------------------------------- phase 3
 
 def attach_leaves(vertices: DataFrame, adj: DataFrame, deg: DataFrame, labels: DataFrame,

@@ -312,8 +312,8 @@ JOIN fdeg ku ON ku.id = mv_.u JOIN fdeg kv ON kv.id = mv_.v
 def greedy_assignment(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
     """Labels after the hub phase and the greedy moves: ``(id, community, stage)``."""
     fg, deg, n, m = _fg_parts(spark, data_dir)
-    adj = adjacency(fg.edges)
-    seeded = cd.seed_hubs(adj, deg, n, m, coverage)
+    adj, deg = cut_lineage(adjacency(fg.edges)), cut_lineage(deg)
+    seeded = cut_lineage(cd.seed_hubs(adj, deg, n, m, coverage))
     greedy = cd.assign_by_gain(adj, deg, seeded.select("id", "community"), m)
     return seeded.unionByName(greedy)
 

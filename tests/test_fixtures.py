@@ -124,6 +124,16 @@ def test_no_pair_is_missed_on_a_long_path(spark):
     assert {r["id"] for r in placed} >= set(range(1, 399))
 
 
+def test_greedy_rounds_keep_the_planner_informed(spark):
+    """Estimates that multiply from round to round end in plans that take longer than the moves."""
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 400)], "src long, dst long")
+    vertices = spark.range(1, 401)
+    none = vertices.select("id", F.col("id").alias("community")).limit(0)
+    placed = cd.assign_by_gain(adjacency(edges), cd.graph_degrees(vertices, edges), none, 399)
+    assert placed.count() >= 398
+    assert int(str(placed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
+
+
 def test_vertex_zero_can_found_a_community(spark):
     edges = spark.createDataFrame([(0, i) for i in range(1, 12)], "src bigint, dst bigint")
     found = cd.detect_communities(spark.range(12).select("id"), edges).collect()
