@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from sociable.operators import refinement
 from sociable.plans.refinement import refined_communities
+from sociable.sources import friends
 from tests.test_visits import one_at_a_time
 
 
@@ -52,3 +54,24 @@ def test_keeps_both_promises(spark, tmp_path, seed):
     assert (report.before, report.after) == pytest.approx((modularity(edges, start), modularity(edges, label)))
     assert report.after > report.before
     assert unsettled(edges, label) <= 0.001 * len(vertices)
+
+
+def test_rounds_leave_the_edges_where_they_are(spark, monkeypatch):
+    """Each round looks at all edges, which are dealt and sorted once; only what is known about their ends moves."""
+    seen = []
+    monkeypatch.setattr(refinement, "best_moves", lambda links, *more, real=refinement.best_moves: seen.append((links, links.is_cached)) or real(links, *more))
+    pairs = [(a, b) for g in range(0, 40, 8) for a in range(g, g + 8) for b in range(a + 1, g + 8)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    vertices = spark.range(40)
+    labels = {r.id: r.community for r in refinement.refine(vertices, edges, vertices.selectExpr("id", "id % 3 as community")).collect()}
+    assert len(labels) == 40 and not unsettled(pairs, labels)
+    assert len(seen) > 1 and all(links is seen[0][0] and held for links, held in seen)
+
+
+def test_lines_are_parsed_once(spark, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(friends, "cut_lineage", lambda df, real=friends.cut_lineage: parsed.append("regexp_extract" in df._jdf.queryExecution().analyzed().toString()) or real(df))
+    lines = spark.createDataFrame([("f", 1, "1 2"), ("f", 2, "2 1"), ("f", 3, "3 3"), ("f", 4, "x")], "source_file string, line_no long, line string")
+    graph = friends.held_friend_graph(lines)
+    assert sorted(r.id for r in graph.vertices.collect()) == [1, 2, 3] and [tuple(r) for r in graph.edges.collect()] == [(1, 2)]
+    assert parsed == [True, False, False]
