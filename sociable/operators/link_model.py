@@ -32,12 +32,13 @@ def shared_friends(members: DataFrame, known: DataFrame) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.count("*").alias("shared"), F.sum("part").alias("rarity"))
 
 
-def pair_features(members: DataFrame, known: DataFrame) -> DataFrame:
+def pair_features(members: DataFrame, known: DataFrame, value: str | None = None) -> DataFrame:
     """``(community, src, dst, friends, usable)`` and :data:`FEATURES` for all pairs of each community.
 
     ``members`` is ``(id, community)``, ``known`` the friendships ``(src, dst)``
     with ``src < dst``, also those between communities. ``friends`` marks known
     friendships. ``usable`` is false where a member has no known friendship at all.
+    With ``value``, a column of ``members`` with one number each, pairs also have ``score``: the sum of both numbers.
     """
     known = known.select("src", "dst")
     deg = degrees(known, "k")
@@ -48,11 +49,10 @@ def pair_features(members: DataFrame, known: DataFrame) -> DataFrame:
     sums = near.groupBy("id").agg(F.sum(F.lit(1.0) / F.col("k")).alias("pull"), F.sum(same).alias("inner"))
     facts = cut_lineage(members.join(deg, "id", "left").join(sums, "id", "left").na.fill(0, ["k", "pull", "inner"]))
     groups = facts.groupBy("community").agg(F.count_if(F.col("k") > 0).alias("n"), F.sum("inner").alias("ends"))
-    source, target = [facts.select(F.col("id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("k", "pull", "inner")])
-                      for end in ("src", "dst")]
-    pairs = (pairs_within_groups(members, ["community"]).join(source, "src").join(target, "dst").join(groups, "community")
-             .join(known.withColumn("_known", F.lit(1)), ["src", "dst"], "left")
-             .join(shared_friends(members, known), ["src", "dst"], "left"))
+    # Pairs are many: what is known about members and communities comes with them, and they are joined once only.
+    noted = shared_friends(members, known).join(known.withColumn("_known", F.lit(1)), ["src", "dst"], "full")
+    pairs = pairs_within_groups(facts.join(groups, "community"), ["community", "n", "ends"], value=value, facts=["k", "pull", "inner"])
+    pairs = pairs.join(noted, ["src", "dst"], "left")
     own = F.coalesce("_known", F.lit(0))
     degree = [F.col(f"{end}_k") - own for end in ("src", "dst")]
     inner = [F.col(f"{end}_inner") - own for end in ("src", "dst")]
@@ -66,7 +66,8 @@ def pair_features(members: DataFrame, known: DataFrame) -> DataFrame:
         F.log1p(F.greatest(pull, F.lit(0.0))).alias("popularity"),
         F.log1p(F.least(*degree)).alias("degree_low"), F.log1p(F.greatest(*degree)).alias("degree_high"),
         F.log1p(F.least(*inner)).alias("inner_low"), F.log1p(F.greatest(*inner)).alias("inner_high"),
-        F.log1p("n").alias("size"), F.log((F.col("ends") / 2 - own + 1) / possible).alias("density"))
+        F.log1p("n").alias("size"), F.log((F.col("ends") / 2 - own + 1) / possible).alias("density"),
+        *(["score"] if value else []))
 
 
 def train_link_model(pairs: DataFrame, strangers: int = 20, seed: int = 42) -> PipelineModel | None:

@@ -16,6 +16,8 @@ or the neighbourhood of a hub.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +37,13 @@ LEVEL_DIGITS = 13
 # ---------------------------------------------------------------- pairs
 
 def pairs_within_groups(items: DataFrame, group: list[str], item: str = "id",
-                        block_size: int = DEFAULT_BLOCK, value: str | None = None) -> DataFrame:
+                        block_size: int = DEFAULT_BLOCK, value: str | None = None, facts: Sequence[str] = ()) -> DataFrame:
     """All unordered pairs ``(group..., src, dst)``, ``src < dst``, of distinct items in one group.
 
     With ``value``, a column with one number per item, pairs also have
-    ``score``: the sum of both items' numbers.
+    ``score``: the sum of both items' numbers. ``facts`` are columns of the items
+    that pairs have as ``src_<name>`` and ``dst_<name>``; they travel with the
+    items, so that the large set of pairs needn't be joined with them.
 
     A group of ``s`` items is hashed into ``b = ceil(s / block_size)`` blocks;
     every item is copied once per block pair it takes part in, and each block
@@ -47,20 +51,23 @@ def pairs_within_groups(items: DataFrame, group: list[str], item: str = "id",
     squared while the output is exactly all pairs.
     """
     values = [F.col(value).alias("_v")] if value else []
-    base = items.select(*group, F.col(item).alias("_item"), *values).distinct()
+    held = [F.struct(*facts).alias("_f")] if facts else []
+    base = items.select(*group, F.col(item).alias("_item"), *values, *held).distinct()
     sizes = base.groupBy(*group).agg(F.count("*").alias("_size"))
     blocks = sizes.select(*group, F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_size)))
                           .cast("int").alias("_nb"))
     keyed = base.join(blocks, group).withColumn(
         "_blk", F.pmod(F.xxhash64("_item"), F.col("_nb")).cast("int"))
-    left = keyed.select(*group, F.col("_item").alias("_a"), *[F.col("_v").alias("_va") for _ in values], F.col("_blk").alias("_bi"),
+    left = keyed.select(*group, F.col("_item").alias("_a"), *[F.col("_v").alias("_va") for _ in values], *[F.col("_f").alias("_fa") for _ in held], F.col("_blk").alias("_bi"),
                         F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_bj"))
-    right = keyed.select(*group, F.col("_item").alias("_b"), *[F.col("_v").alias("_vb") for _ in values], F.col("_blk").alias("_bj"),
+    right = keyed.select(*group, F.col("_item").alias("_b"), *[F.col("_v").alias("_vb") for _ in values], *[F.col("_f").alias("_fb") for _ in held], F.col("_blk").alias("_bj"),
                          F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bi"))
     joined = left.join(right, [*group, "_bi", "_bj"])
     joined = joined.where((F.col("_bi") < F.col("_bj")) | (F.col("_a") < F.col("_b")))
     return joined.select(*group, F.least("_a", "_b").alias("src"), F.greatest("_a", "_b").alias("dst"),
-                         *[(F.col("_va") + F.col("_vb")).alias("score") for _ in values])
+                         *[(F.col("_va") + F.col("_vb")).alias("score") for _ in values],
+                         *[F.when(F.col("_a") < F.col("_b"), F.col(f"{low}.{name}")).otherwise(F.col(f"{high}.{name}")).alias(f"{end}_{name}")
+                           for end, low, high in (("src", "_fa", "_fb"), ("dst", "_fb", "_fa")) for name in facts])
 
 
 # ---------------------------------------------------------------- features

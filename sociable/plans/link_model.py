@@ -21,30 +21,29 @@ log = logging.getLogger("sociable")
 def link_model_run(c: Community, out: str, train_pct: int = 90, seed: int = 42) -> DataFrame:
     """``(community, src, dst, label, probability)`` for every pair of a community that is not a training friendship.
 
-    Writes the scores to ``out/scores``, the model to ``out/model`` (absent if
+    Writes the scores, NDCC's beside the model's, to ``out/scores``, the model to ``out/model`` (absent if
     there was nothing to learn from) and to ``out/auc`` the areas under the ROC
     curve of model and NDCC over all pairs together.
     """
     split = cut_lineage(lk.split_edges(c.graph.edges, train_pct, seed).select("src", "dst", "split"))
     train = split.where(F.col("split") == "train").select("src", "dst")
     held = split.where(F.col("split") == "test").select("src", "dst", F.lit(1).alias("_held"))
-    pairs = cut_lineage(pair_features(c.members, train))
+    sums = lk.concat_sums(c.members, lk.internal_edges(train, c.members)).select("id", "s")
+    pairs = cut_lineage(pair_features(c.members.join(sums, "id"), train, "s"))
     model = train_link_model(pairs, seed=seed)
     if model is not None:
         model.save(f"{out}/model")
     scored = link_probability(model, pairs.where(~F.col("friends"))).join(held, ["src", "dst"], "left")
-    scored.select("community", "src", "dst", F.coalesce("_held", F.lit(0)).alias("label"), "probability").write.parquet(f"{out}/scores")
+    columns = ["community", "src", "dst", F.coalesce("_held", F.lit(0)).alias("label"), "probability"]
+    scored.select(*columns, F.col("score").alias("ndcc")).write.parquet(f"{out}/scores")
     rows = c.members.sparkSession.read.parquet(f"{out}/scores")
-    sums = lk.concat_sums(c.members, lk.internal_edges(train, c.members))
-    source, target = [sums.select(F.col("id").alias(end), F.col("s").alias(f"_{end}")) for end in ("src", "dst")]
-    ndcc = rows.join(source, "src").join(target, "dst").withColumn("score", F.col("_src") + F.col("_dst"))
     areas = None
-    for name, labelled in {"model": rows.withColumn("score", F.col("probability")), "ndcc": ndcc}.items():
-        area = ev.auc(labelled.select(F.lit(0).alias("community"), "label", "score")).select(
+    for name, score in {"model": "probability", "ndcc": "ndcc"}.items():
+        area = ev.auc(rows.select(F.lit(0).alias("community"), "label", F.col(score).alias("score"))).select(
             F.lit(name).alias("method"), "positives", "negatives", "auc")
         areas = area if areas is None else areas.unionByName(area)
     areas.write.parquet(f"{out}/auc")
-    return rows
+    return rows.drop("ndcc")
 
 
 def link_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:

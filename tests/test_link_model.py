@@ -51,3 +51,15 @@ def test_nothing_to_learn_from(spark):
     model = train_link_model(pairs)
     assert model is None
     assert [r.probability for r in link_probability(model, pairs).collect()] == [0.0] * 3
+
+
+def test_pairs_are_joined_once(spark):
+    """What is known about members travels with them; only what is known about pairs is joined with the pairs."""
+    members = spark.createDataFrame([(i, i % 2, i / 4) for i in range(12)], "id long, community long, s double")
+    known = spark.createDataFrame([(0, 2), (0, 4), (2, 4), (1, 3), (3, 4)], "src long, dst long")
+    pairs = pair_features(members, known, "s")
+    assert {(r.src, r.dst): r.score for r in pairs.collect()} == {(a, b): (a + b) / 4 for a, b in itertools.combinations(range(12), 2) if (a - b) % 2 == 0}
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = {i: len(line) - len(line.lstrip(" :+-")) for i, line in enumerate(plan) if "Join " in line}
+    made = next(i for i in depth if "_bi" in plan[i])
+    assert len([i for i in depth if i < made and depth[i] < depth[made]]) == 1
