@@ -18,7 +18,7 @@ from sociable.operators import evaluation as ev
 from sociable.operators import links as lk
 from sociable.plans.common_sql import CIRCLE_LABELS_CTE, FRIEND_GRAPH_CTE, with_ctes
 from sociable.sources.circles import circle_labels
-from sociable.sources.friends import friend_graph
+from sociable.sources.friends import friend_graph, held_friend_graph
 from sociable.sources.tables import read_table
 from sociable.operators.graph import Graph
 from sociable.session import cut_lineage
@@ -44,8 +44,7 @@ def circle_community(spark: SparkSession, data_dir: str) -> Community:
     Scoring reads the graph several times across lineage cuts; without this
     every cut would parse and deduplicate the raw lines again.
     """
-    fg = friend_graph(read_table(spark, data_dir, "friend_lines"))
-    fg = Graph(cut_lineage(fg.vertices), cut_lineage(fg.edges))
+    fg = held_friend_graph(read_table(spark, data_dir, "friend_lines"))
     labels = cut_lineage(circle_labels(read_table(spark, data_dir, "circle_members")))
     return labelled_graph(fg, labels)
 
@@ -360,8 +359,7 @@ def detected_link_prediction_auc(spark: SparkSession, data_dir: str, coverage: f
     the two groupings can be compared by how well they predict held-out
     friendships. As in the original flow, detection sees the held-out edges.
     """
-    fg = friend_graph(read_table(spark, data_dir, "friend_lines"))
-    fg = Graph(cut_lineage(fg.vertices), cut_lineage(fg.edges))
+    fg = held_friend_graph(read_table(spark, data_dir, "friend_lines"))
     detected = cut_lineage(cd.detect_communities(fg.vertices, fg.edges, coverage))
     labels = detected.where(F.col("community") != 0).select("id", "community")
     return held_out_auc(fg, labels, train_pct, seed)
